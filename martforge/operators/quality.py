@@ -169,33 +169,51 @@ def _dec(v) -> Decimal:
     return v if isinstance(v, Decimal) else Decimal(repr(float(v)))
 
 
-def _bound(value, dtype: T.DataType) -> Column:
-    """A bound as a literal comparable with the column in the column's own type."""
-    if isinstance(dtype, T.DecimalType):
-        return F.lit(_dec(value))
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        if float(value) == int(float(value)):
-            return F.lit(int(float(value))).cast("long")
-        return F.lit(float(value))
-    return F.lit(float(value))
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def _s(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _dbl(v) -> Column:
-    return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+def _dbl(v) -> str:
+    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def _declit(v) -> str:
+    """A decimal SQL literal in plain notation."""
+    return f"{_dec(v):f}BD"
+
+
+def _bound(value, dtype: T.DataType) -> str:
+    """A bound as a SQL literal comparable with the column in the column's own type."""
+    if isinstance(dtype, T.DecimalType):
+        return _declit(value)
+    if isinstance(dtype, _INTEGRAL) and float(value) == int(float(value)):
+        return f"{int(float(value))}L"
+    return _dbl(value)
 
 
 class _Plan:
-    """Collects aggregate columns and the report rows built from them."""
+    """Collects aggregate expressions and the report rows built from them, as SQL text.
+
+    Building the plan as text keeps it to one round trip per expression,
+    however many rules a table has.
+    """
 
     def __init__(self, schema: T.StructType):
         self.schema = schema
-        self.aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-        self.rows: list[Column] = []
+        self.aggs: list[str] = ["count(1) AS __rows"]
+        self.rows: list[str] = []
 
-    def metric(self, expr: Column) -> Column:
+    def metric(self, expr: str) -> str:
         name = f"__m{len(self.aggs)}"
-        self.aggs.append(expr.alias(name))
-        return F.col(name)
+        self.aggs.append(f"{expr} AS {name}")
+        return name
 
     def dtype(self, column: str) -> T.DataType:
         try:
@@ -203,77 +221,64 @@ class _Plan:
         except KeyError:
             raise ValueError(f"column {column!r} is not in the checked table") from None
 
-    def row(self, rule: Rule, check: str, subject: str, observed: Column,
-            lower, upper, passed: Column) -> None:
+    def row(self, rule: Rule, check: str, subject: str, observed: str, lower, upper, passed: str) -> None:
+        rid = "CAST(NULL AS BIGINT)" if rule.rule_id is None else f"CAST({int(rule.rule_id)} AS BIGINT)"
         self.rows.append(
-            F.struct(
-                F.lit(rule.rule_id).cast("long").alias("rule_id"),
-                F.lit(check).alias("check"),
-                F.lit(subject).alias("subject"),
-                observed.cast("double").alias("observed"),
-                _dbl(lower).alias("lower"),
-                _dbl(upper).alias("upper"),
-                F.col("__rows").alias("row_count"),
-                F.coalesce(passed, F.lit(False)).alias("passed"),
-                F.lit(bool(rule.critical)).alias("critical"),
-            )
+            "named_struct("
+            f"'rule_id', {rid}, 'check', {_s(check)}, 'subject', {_s(subject)}, "
+            f"'observed', CAST({observed} AS DOUBLE), 'lower', {_dbl(lower)}, 'upper', {_dbl(upper)}, "
+            f"'row_count', __rows, 'passed', coalesce({passed}, false), "
+            f"'critical', {'true' if rule.critical else 'false'})"
         )
 
 
 def _add_rule(plan: _Plan, rule: Rule) -> None:
-    rows = F.col("__rows")
     if rule.check == "null_percentage":
         thr = _dec(rule.threshold)
         for c in rule.columns:
             plan.dtype(c)
-            nulls = plan.metric(F.count_if(F.col(c).isNull()))
-            observed = F.when(rows == 0, F.lit(0.0)).otherwise(
-                F.try_divide(nulls.cast("double") * F.lit(100.0), rows.cast("double"))
-            )
-            passed = (rows == 0) | (
-                nulls.cast("decimal(38,0)") * F.lit(100) <= F.lit(thr) * rows.cast("decimal(38,0)")
+            n = plan.metric(f"count_if({_q(c)} IS NULL)")
+            observed = (
+                f"CASE WHEN __rows = 0 THEN 0.0D "
+                f"ELSE try_divide(CAST({n} AS DOUBLE) * 100.0D, CAST(__rows AS DOUBLE)) END"
             )
+            passed = f"(__rows = 0 OR CAST({n} AS DECIMAL(38,0)) * 100 <= {_declit(thr)} * CAST(__rows AS DECIMAL(38,0)))"
             plan.row(rule, "null_percentage", c, observed, None, rule.threshold, passed)
     elif rule.check == "null_keys":
         for c in rule.columns:
             plan.dtype(c)
-        any_null = None
-        for c in rule.columns:
-            cond = F.col(c).isNull()
-            any_null = cond if any_null is None else any_null | cond
-        bad = plan.metric(F.count_if(any_null))
-        plan.row(rule, "null_keys", ",".join(rule.columns), bad, None, 0, bad == 0)
+        bad = plan.metric("count_if(" + " OR ".join(f"{_q(c)} IS NULL" for c in rule.columns) + ")")
+        plan.row(rule, "null_keys", ",".join(rule.columns), bad, None, 0, f"{bad} = 0")
     else:
         for c in rule.columns:
             dt = plan.dtype(c)
-            col = F.col(c)
+            col = _q(c)
             lo, hi = rule.min_value, rule.max_value
             if lo is not None or hi is not None:
-                cond = None
+                conds = []
                 if lo is not None:
-                    cond = col < _bound(lo, dt)
+                    conds.append(f"{col} < {_bound(lo, dt)}")
                 if hi is not None:
-                    above = col > _bound(hi, dt)
-                    cond = above if cond is None else cond | above
-                bad = plan.metric(F.count_if(cond))
-                plan.row(rule, "range", c, bad, None, 0, bad == 0)
+                    conds.append(f"{col} > {_bound(hi, dt)}")
+                bad = plan.metric("count_if(" + " OR ".join(conds) + ")")
+                plan.row(rule, "range", c, bad, None, 0, f"{bad} = 0")
             if rule.sum_value is not None:
                 if isinstance(dt, T.DecimalType):
-                    total = plan.metric(F.sum(col))
-                    passed = F.abs(total - F.lit(_dec(rule.sum_value))) <= F.lit(rule.sum_tolerance)
-                elif isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-                    total = plan.metric(F.sum(col.cast("decimal(38,0)")))
-                    passed = F.abs(total - F.lit(_dec(rule.sum_value))) <= F.lit(rule.sum_tolerance)
+                    total = plan.metric(f"sum({col})")
+                    passed = f"abs({total} - {_declit(rule.sum_value)}) <= {_declit(rule.sum_tolerance)}"
+                elif isinstance(dt, _INTEGRAL):
+                    total = plan.metric(f"sum(CAST({col} AS DECIMAL(38,0)))")
+                    passed = f"abs({total} - {_declit(rule.sum_value)}) <= {_declit(rule.sum_tolerance)}"
                 else:
-                    total = plan.metric(F.sum(col.cast("double")))
-                    passed = F.abs(total - F.lit(float(rule.sum_value))) <= F.lit(float(rule.sum_tolerance))
+                    total = plan.metric(f"sum(CAST({col} AS DOUBLE))")
+                    passed = f"abs({total} - {_dbl(rule.sum_value)}) <= {_dbl(rule.sum_tolerance)}"
                 plan.row(rule, "sum", c, total, rule.sum_value, rule.sum_value, passed)
             if lo is not None:
-                m = plan.metric(F.min(col))
-                plan.row(rule, "min", c, m, lo, None, m.isNull() | (m >= _bound(lo, dt)))
+                m = plan.metric(f"min({col})")
+                plan.row(rule, "min", c, m, lo, None, f"({m} IS NULL OR {m} >= {_bound(lo, dt)})")
             if hi is not None:
-                m = plan.metric(F.max(col))
-                plan.row(rule, "max", c, m, None, hi, m.isNull() | (m <= _bound(hi, dt)))
+                m = plan.metric(f"max({col})")
+                plan.row(rule, "max", c, m, None, hi, f"({m} IS NULL OR {m} <= {_bound(hi, dt)})")
 
 
 def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
@@ -290,8 +295,9 @@ def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Da
     plan = _Plan(df.schema)
     for rule in rules:
         _add_rule(plan, rule)
-    metrics = df.groupBy(*by).agg(*plan.aggs) if by else df.agg(*plan.aggs)
-    return metrics.select(*by, F.inline(F.array(*plan.rows)))
+    aggs = [F.expr(a) for a in plan.aggs]
+    metrics = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return metrics.selectExpr(*[_q(b) for b in by], "inline(array(" + ", ".join(plan.rows) + "))")
 
 
 def verdict(report: DataFrame) -> bool:

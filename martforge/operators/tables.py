@@ -174,7 +174,16 @@ def table_type(spark: SparkSession, name: str) -> str:
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    """Partition columns of a catalog table, from its recorded definition."""
+    rows = spark.sql(f"DESCRIBE TABLE {name}").collect()
+    out, in_parts = [], False
+    for r in rows:
+        col = (r[0] or "").strip()
+        if col == "# Partition Information":
+            in_parts = True
+        elif in_parts and col and not col.startswith("#"):
+            out.append(col)
+    return out
 
 
 @contextmanager
@@ -264,7 +273,7 @@ def replace_partitions(df: DataFrame, name: str) -> None:
     the table's order first).  An empty ``df`` changes nothing.
     """
     spark = df.sparkSession
-    order = [c.name for c in spark.catalog.listColumns(name)]
+    order = spark.table(name).columns
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*order).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)

@@ -65,8 +65,8 @@ class DailyMart:
         self.source_id = source_id
         self.extra_rules = extra_rules or {}
         self._rules_cache: dict[str, list[quality.Rule]] = {}
-        self.log = StageLog(spark, self.name("ops.stage_log"))
-        self.reports = self.name("ops.gate_reports")
+        self.log = StageLog(spark, self.name(f"ops.{self.mart}_stage_log"))
+        self.reports = self.name(f"ops.{self.mart}_gate_reports")
 
     # ---------------------------------------------------------------- names
     def name(self, logical: str) -> str:
@@ -93,18 +93,22 @@ class DailyMart:
         return self._rules_cache[logical_table]
 
     def gate(self, gate: str, checked: DataFrame, logical_table: str, load_date) -> list:
-        rows, ok = run_gate(checked, self.rules_for(logical_table), gate, load_date, self.reports)
+        rows, ok = run_gate(checked, self.rules_for(logical_table), gate, load_date, self.reports, self.log_key)
         if not ok:
             raise GateFailed(gate, load_date, rows)
         return rows
 
+    def _same_shape(self, table: str, rows: DataFrame) -> bool:
+        """Whether an existing table has the columns ``rows`` would append."""
+        return sorted(self.spark.table(table).columns) == sorted(rows.columns)
+
     # ---------------------------------------------------------------- running
     def reset(self) -> None:
         """Drop every table this mart owns (a fresh load of a new source)."""
         for t in self.owned_tables:
             drop_table(self.spark, self.name(t))
-        for t in ("ops.stage_log", "ops.gate_reports"):
-            drop_table(self.spark, self.name(t))
+        drop_table(self.spark, self.log.table)
+        drop_table(self.spark, self.reports)
 
     def finished_by_date(self) -> dict[dt.date, set[str]]:
         """Successful stages per load date, read from the log in one query."""
@@ -126,24 +130,29 @@ class DailyMart:
             raise ValueError(f"the {self.mart} mart has no stage {stage}")
         d = _as_date(load_date)
         try:
-            getattr(self, stage)(d)
-        except GateFailed:
-            self.log.record(self.log_key, d, stage, "FAILED")
-            raise
+            result = getattr(self, stage)(d)
         except Exception:
             self.log.record(self.log_key, d, stage, "FAILED")
             raise
-        self.log.record(self.log_key, d, stage, "SUCCESS")
+        counts = result if isinstance(result, dict) else None
+        self.log.record(self.log_key, d, stage, "SUCCESS", counts)
 
     def run_day(self, load_date, force: bool = False, done: set[str] | None = None,
-                stop_before: str | None = None) -> DayOutcome:
-        """Run a date's chain, skipping stages already recorded (unless ``force``)."""
+                stop_before: str | None = None, until: str | None = None) -> DayOutcome:
+        """Run a date's chain, skipping stages already recorded (unless ``force``).
+
+        ``stop_before`` ends the chain before a stage; ``until`` after one.
+        """
         d = _as_date(load_date)
         out = DayOutcome(d)
         if done is None:
             done = set() if force else self.finished_by_date().get(d, set())
+        stop = canonical_stage(stop_before) if stop_before else None
+        last = canonical_stage(until) if until else None
         for stage in self.stages:
-            if stop_before is not None and stage == canonical_stage(stop_before):
+            if stop is not None and stage == stop:
+                break
+            if last is not None and out.ran + out.skipped and (out.ran + out.skipped)[-1] == last:
                 break
             if stage in done and not force:
                 out.skipped.append(stage)
@@ -156,10 +165,32 @@ class DailyMart:
             out.ran.append(stage)
         return out
 
+    def gate_report(self, load_date, gate: str) -> DataFrame:
+        """The report a gate recorded for a date (its first run, should it have run again)."""
+        from pyspark.sql import Window
+
+        if not table_exists(self.spark, self.reports):
+            return self.spark.createDataFrame([], quality.REPORT_SCHEMA)
+        rep = self.spark.table(self.reports).where(
+            (F.col("mart") == self.log_key)
+            & (F.col("load_date") == F.lit(_as_date(load_date)))
+            & (F.col("gate") == gate)
+        )
+        first = F.min("recorded_at").over(Window.partitionBy("load_date", "gate"))
+        return (
+            rep.withColumn("__first", first)
+            .where(F.col("recorded_at") == F.col("__first"))
+            .select(*quality.REPORT_COLUMNS)
+        )
+
     def run(self, dates: Iterable, force: bool = False) -> list[DayOutcome]:
         """Load dates in ascending order; a new source starts from empty tables."""
         dates = sorted(_as_date(d) for d in dates)
         done = self.finished_by_date()
         if not done and not force:
             self.reset()
+        # Dates a one-pass backfill already brought in are not loaded again.
+        backfilled = [d for d, stages in done.items() if "backfill" in stages]
+        if backfilled:
+            dates = [d for d in dates if d > max(backfilled)]
         return [self.run_day(d, force=force, done=done.get(d, set())) for d in dates]

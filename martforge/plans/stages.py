@@ -206,6 +206,7 @@ STAGE_LOG_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("rows_written", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -227,14 +228,24 @@ class StageLog:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGE_LOG_SCHEMA.fields)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}) USING parquet")
 
-    def record(self, mart: str, load_date, stage: str, status: str = "SUCCESS", rows: int | None = None):
+    def record(self, mart: str, load_date, stage: str, status: str = "SUCCESS",
+               counts: Mapping[str, int] | None = None):
+        """Record a stage's outcome; ``counts`` may carry row counts, ``rows`` is rows written."""
         self._ensure()
-        rows_sql = "CAST(:rows AS BIGINT)" if rows is not None else "CAST(NULL AS BIGINT)"
+        counts = dict(counts or {})
         args = {"mart": mart, "d": _as_date(load_date), "stage": stage, "status": status}
-        if rows is not None:
-            args["rows"] = int(rows)
+        rows_sql = "CAST(NULL AS BIGINT)"
+        if counts.get("rows") is not None:
+            rows_sql = "CAST(:rows AS BIGINT)"
+            args["rows"] = int(counts["rows"])
+        pairs = []
+        for i, (k, v) in enumerate(sorted(counts.items())):
+            args[f"k{i}"] = str(k)
+            args[f"v{i}"] = int(v)
+            pairs.append(f":k{i}, CAST(:v{i} AS BIGINT)")
+        map_sql = f"map({', '.join(pairs)})" if pairs else "CAST(NULL AS MAP<STRING, BIGINT>)"
         self.spark.sql(
-            f"INSERT INTO {self.table} VALUES (:mart, :d, :stage, :status, {rows_sql}, localtimestamp())",
+            f"INSERT INTO {self.table} VALUES (:mart, :d, :stage, :status, {rows_sql}, localtimestamp(), {map_sql})",
             args=args,
         )
 
@@ -270,8 +281,13 @@ def _as_date(value) -> dt.date:
 # ------------------------------------------------------------------ gates
 
 GATE_REPORT_SCHEMA = T.StructType(
-    [T.StructField("load_date", T.DateType()), T.StructField("gate", T.StringType())]
+    [
+        T.StructField("mart", T.StringType()),
+        T.StructField("load_date", T.DateType()),
+        T.StructField("gate", T.StringType()),
+    ]
     + list(quality.REPORT_SCHEMA.fields)
+    + [T.StructField("recorded_at", T.TimestampNTZType())]
 )
 
 
@@ -281,6 +297,7 @@ def run_gate(
     gate: str,
     load_date,
     report_table: str | None = None,
+    mart: str = "",
 ) -> tuple[list, bool]:
     """Measure ``checked`` with ``rules`` in one scan and append the report.
 
@@ -292,7 +309,8 @@ def run_gate(
     rows = report.collect()
     if report_table is not None and rows:
         d = _as_date(load_date)
-        data = [(d, gate, *[r[c] for c in quality.REPORT_COLUMNS]) for r in rows]
+        now = dt.datetime.now()
+        data = [(mart, d, gate, *[r[c] for c in quality.REPORT_COLUMNS], now) for r in rows]
         frame = spark.createDataFrame(data, GATE_REPORT_SCHEMA).coalesce(1)
         if table_exists(spark, report_table):
             frame.write.insertInto(report_table)

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import code
@@ -72,6 +72,15 @@ def stage_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def observed(obs: Observation, key: str, fallback) -> int:
+    """A metric observed during a write; Spark records none when the plan was empty."""
+    try:
+        value = obs.get.get(key)
+    except Exception:
+        value = None
+    return int(value) if value is not None else int(fallback())
+
+
 class TransactionsMart(DailyMart):
     mart = "transactions"
     stages = (
@@ -139,31 +148,49 @@ class TransactionsMart(DailyMart):
     def stage_preload(self, d: dt.date) -> DataFrame:
         rows = self.feed.where(F.col("load_date") == F.lit(d))
         layout = Layout(partition_by=("load_date",))
-        if truncate_table(self.spark, self.preload_table):
+        if truncate_table(self.spark, self.preload_table) and self._same_shape(self.preload_table, rows):
             write_table(rows, self.preload_table, layout, mode="append")
         else:
             write_table(rows, self.preload_table, layout)
-        return self.spark.table(self.preload_table).select(*FEED_COLUMNS)
+        return {}
 
-    def stage_calc_stg(self, d: dt.date) -> DataFrame:
+    def stage_calc_stg(self, d: dt.date) -> dict:
         lines = self.spark.table(self.preload_table).where(F.col("load_date") == F.lit(d))
-        bad = lines.where(F.col(KEY).isNull()).select(*FEED_COLUMNS)
+        # Counts are observed while the tables are written: no extra pass.
+        q_obs = Observation("quarantined")
+        bad = (
+            lines.where(F.col(KEY).isNull())
+            .select(*FEED_COLUMNS)
+            .dropDuplicates(["source_file", "line_no"])
+            .observe(q_obs, F.count(F.lit(1)).alias("n"))
+        )
         if table_exists(self.spark, self.quarantine_table):
             replace_partitions(bad, self.quarantine_table)
         else:
             write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
-        staged = stage_rows(lines.where(F.col(KEY).isNotNull()))
+        s_obs = Observation("staged")
+        staged = stage_rows(lines.where(F.col(KEY).isNotNull())).observe(s_obs, F.count(F.lit(1)).alias("n"))
         write_table(staged, self.stg_table, self.keyed)
-        return self.spark.table(self.stg_table).select(*TXN_COLUMNS)
+        n = observed(s_obs, "n", lambda: self.spark.table(self.stg_table).count())
+        q = observed(
+            q_obs, "n",
+            lambda: self.spark.table(self.quarantine_table).where(F.col("load_date") == F.lit(d)).count(),
+        )
+        return {"rows": n, "staged": n, "quarantined": q}
 
     def stage_check_stg(self, d: dt.date) -> list:
         return self.gate("stage_check_stg", self.spark.table(self.stg_table), "stg.transactions", d)
 
     def stage_calc_inc(self, d: dt.date) -> DataFrame:
         staged = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
-        inc = changes.increment(staged, self.target(), [KEY], COMPARED)
+        obs = Observation("increment")
+        inc = changes.increment(staged, self.target(), [KEY], COMPARED).observe(
+            obs, F.count_if(F.col("op") == "I").alias("i"), F.count_if(F.col("op") == "U").alias("u")
+        )
         write_table(inc, self.inc_table, self.keyed)
-        return self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
+        i = observed(obs, "i", lambda: self.spark.table(self.inc_table).where(F.col("op") == "I").count())
+        u = observed(obs, "u", lambda: self.spark.table(self.inc_table).where(F.col("op") == "U").count())
+        return {"rows": i + u, "inserted": i, "updated": u}
 
     def stage_check_inc(self, d: dt.date) -> list:
         return self.gate("stage_check_inc", self.spark.table(self.inc_table), "inc.transactions", d)
@@ -177,7 +204,7 @@ class TransactionsMart(DailyMart):
             inc = self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
             new = changes.upsert(self.target(), inc, [KEY])
             publish(new, self.target_table, self._target_copy_layout(), tag=tag)
-        return self.spark.table(self.target_table).select(*TXN_COLUMNS)
+        return {}
 
     def final_check(self, d: dt.date) -> list:
         return self.gate("final_check", self.spark.table(self.target_table), "dm.transactions", d)
@@ -242,3 +269,160 @@ def history_of_changes(staged: DataFrame) -> DataFrame:
         F.when(first, F.lit("I")).when(null_safe_differs(prev), F.lit("U")),
     )
     return marked.where(F.col("op").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the mart's tables, over the delivered tables.  With
+# passing gates, the target after date X holds each transaction's latest
+# staged row up to X, with the load date of its last change.
+
+STAGED_CTE = """staged AS (
+  SELECT transaction_id, account_id, customer_id, merchant_id, counterparty_account_id, txn_ts,
+         upper(trim(txn_type)) AS txn_type, amount, upper(trim(currency)) AS currency, fee, status, channel,
+         description, load_date
+  FROM txn_feed WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, load_date
+                             ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1)"""
+
+_DIFFERS = " OR ".join(
+    f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in COMPARED
+)
+
+
+def target_cte(name: str, through: str) -> str:
+    """A CTE ``name`` with the target as the daily chain leaves it after date ``through``."""
+    return f"""{name}_chg AS (
+  SELECT *, row_number() OVER w = 1 OR {_DIFFERS} AS changed
+  FROM staged WHERE load_date <= DATE '{through}'
+  WINDOW w AS (PARTITION BY transaction_id ORDER BY load_date)),
+{name} AS (
+  SELECT {", ".join(TXN_COLUMNS)} FROM {name}_chg WHERE changed
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_date DESC) = 1)"""
+
+
+TXN_MART_LOAD_SQL = f"WITH {STAGED_CTE},\n{target_cte('target', '9999-12-31')}\nSELECT * FROM target"
+
+TXN_PRELOAD_SQL = "SELECT * FROM txn_feed WHERE load_date = DATE '2026-10-01'"
+
+TXN_CALC_STG_SQL = f"WITH {STAGED_CTE}\nSELECT * FROM staged WHERE load_date = DATE '2026-10-01'"
+
+TXN_MOVE_TO_TARGET_SQL = f"WITH {STAGED_CTE},\n{target_cte('target', '2026-10-01')}\nSELECT * FROM target"
+
+_INC_DIFFERS = " OR ".join(f"s.{c} IS DISTINCT FROM t.{c}" for c in COMPARED)
+
+INCREMENT_CTE = f"""inc AS (
+  SELECT s.*, CASE WHEN t.transaction_id IS NULL THEN 'I' WHEN {_INC_DIFFERS} THEN 'U' END AS op
+  FROM staged s LEFT JOIN before t ON s.transaction_id = t.transaction_id
+  WHERE s.load_date = DATE '2026-10-01')"""
+
+TXN_CALC_INC_SQL = (
+    f"WITH {STAGED_CTE},\n{target_cte('before', '2026-09-30')},\n{INCREMENT_CTE}\n"
+    "SELECT * FROM inc WHERE op IS NOT NULL"
+)
+
+TXN_GATE_FAILURE_KEEPS_TARGET_SQL = f"""WITH {STAGED_CTE},
+{target_cte('before', '2026-09-30')},
+{target_cte('after', '2026-10-01')},
+fails AS (SELECT count(*) > 0 AS f FROM staged WHERE load_date = DATE '2026-10-01' AND amount > 1000)
+SELECT * FROM before WHERE (SELECT f FROM fails)
+UNION ALL
+SELECT * FROM after WHERE NOT (SELECT f FROM fails)"""
+
+TXN_STREAM_LATEST_SQL = """WITH cur AS (
+  SELECT * FROM txn_feed WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id
+          ORDER BY load_date DESC, ingested_at DESC, source_file DESC, line_no DESC) = 1)
+SELECT transaction_id, account_id, customer_id, merchant_id, counterparty_account_id, txn_ts,
+       upper(trim(txn_type)) AS txn_type, amount, upper(trim(currency)) AS currency, fee, status, channel,
+       description, load_date
+FROM cur"""
+
+
+def _report_rows(rule_id: int, check: str, subject: str, observed: str, lower: str, upper: str,
+                 passed: str, critical: bool, source: str) -> str:
+    return (
+        f"SELECT CAST({rule_id} AS BIGINT) AS rule_id, '{check}' AS \"check\", '{subject}' AS subject, "
+        f"CAST({observed} AS DOUBLE) AS observed, CAST({lower} AS DOUBLE) AS lower, CAST({upper} AS DOUBLE) AS upper, "
+        f"count(*) AS row_count, coalesce({passed}, false) AS passed, {str(critical).lower()} AS critical FROM {source}"
+    )
+
+
+def _share(c: str) -> str:
+    return f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) END"
+
+
+def _share_ok(c: str, thr: float) -> str:
+    return f"count(*) = 0 OR count(*) FILTER (WHERE {c} IS NULL) * 100 <= {thr} * count(*)"
+
+
+def _nulls(cols: str) -> str:
+    return "count(*) FILTER (WHERE " + " OR ".join(f"{c} IS NULL" for c in cols.split(",")) + ")"
+
+
+# The stored rules of the transactions mart, measured on D = 2026-10-01.
+STG_GATE_ROWS = [
+    (101, "null_keys", "transaction_id", _nulls("transaction_id"), "NULL", "0", f"{_nulls('transaction_id')} = 0", True),
+    *[
+        (102, "null_percentage", c, _share(c), "NULL", "5.0", _share_ok(c, 5.0), False)
+        for c in ("customer_id", "amount", "currency")
+    ],
+    (103, "null_percentage", "channel", _share("channel"), "NULL", "1.0", _share_ok("channel", 1.0), False),
+    (104, "range", "amount", "count(*) FILTER (WHERE amount < -100000 OR amount > 100000)", "NULL", "0",
+     "count(*) FILTER (WHERE amount < -100000 OR amount > 100000) = 0", False),
+    (104, "min", "amount", "min(amount)", "-100000", "NULL", "min(amount) IS NULL OR min(amount) >= -100000", False),
+    (104, "max", "amount", "max(amount)", "NULL", "100000", "max(amount) IS NULL OR max(amount) <= 100000", False),
+    (105, "range", "fee", "count(*) FILTER (WHERE fee < 0 OR fee > 500)", "NULL", "0",
+     "count(*) FILTER (WHERE fee < 0 OR fee > 500) = 0", False),
+    (105, "min", "fee", "min(fee)", "0", "NULL", "min(fee) IS NULL OR min(fee) >= 0", False),
+    (105, "max", "fee", "max(fee)", "NULL", "500", "max(fee) IS NULL OR max(fee) <= 500", False),
+]
+INC_GATE_ROWS = [
+    (106, "null_keys", "transaction_id", _nulls("transaction_id"), "NULL", "0", f"{_nulls('transaction_id')} = 0", True),
+    (107, "null_keys", "account_id,customer_id", _nulls("account_id,customer_id"), "NULL", "0",
+     f"{_nulls('account_id,customer_id')} = 0", False),
+    (108, "range", "amount", "count(*) FILTER (WHERE amount > 1000000)", "NULL", "0",
+     "count(*) FILTER (WHERE amount > 1000000) = 0", False),
+    (108, "max", "amount", "max(amount)", "NULL", "1000000", "max(amount) IS NULL OR max(amount) <= 1000000", False),
+]
+FINAL_GATE_ROWS = [
+    (109, "null_keys", "transaction_id", _nulls("transaction_id"), "NULL", "0", f"{_nulls('transaction_id')} = 0", True),
+    (110, "null_percentage", "customer_id", _share("customer_id"), "NULL", "2.0", _share_ok("customer_id", 2.0), False),
+]
+
+
+def _gate_sql(rows, source: str) -> str:
+    return "\nUNION ALL\n".join(_report_rows(*r, source) for r in rows)
+
+
+TXN_CHECK_STG_SQL = (
+    f"WITH {STAGED_CTE},\nday AS (SELECT * FROM staged WHERE load_date = DATE '2026-10-01')\n"
+    + _gate_sql(STG_GATE_ROWS, "day")
+)
+
+TXN_CHECK_INC_SQL = (
+    f"WITH {STAGED_CTE},\n{target_cte('before', '2026-09-30')},\n{INCREMENT_CTE},\n"
+    "day AS (SELECT * FROM inc WHERE op IS NOT NULL)\n" + _gate_sql(INC_GATE_ROWS, "day")
+)
+
+TXN_FINAL_CHECK_SQL = (
+    f"WITH {STAGED_CTE},\n{target_cte('after', '2026-10-01')}\n" + _gate_sql(FINAL_GATE_ROWS, "after")
+)
+
+LOAD_CHANGE_SUMMARY_SQL = f"""WITH {STAGED_CTE},
+chg AS (SELECT transaction_id, load_date,
+               row_number() OVER w = 1 AS first, row_number() OVER w > 1 AND ({_DIFFERS}) AS upd
+        FROM staged WINDOW w AS (PARTITION BY transaction_id ORDER BY load_date)),
+per AS (SELECT load_date, count(*) AS staged, count(*) FILTER (WHERE first) AS inserted,
+               count(*) FILTER (WHERE upd) AS updated
+        FROM chg GROUP BY load_date),
+q AS (SELECT load_date, count(*) AS quarantined
+      FROM (SELECT DISTINCT source_file, line_no, load_date FROM txn_feed WHERE transaction_id IS NULL) GROUP BY 1)
+SELECT p.load_date, p.staged, p.inserted, p.updated, p.staged - p.inserted - p.updated AS unchanged,
+       coalesce(q.quarantined, 0) AS quarantined,
+       CAST(sum(p.inserted) OVER (ORDER BY p.load_date) AS BIGINT) AS target_rows
+FROM per p LEFT JOIN q ON p.load_date = q.load_date"""
+
+SQL_TEMPLATE_RUN_SQL = f"""WITH {STAGED_CTE},
+{target_cte('target', '9999-12-31')}
+SELECT date_trunc('day', txn_ts) AS d, count(*) AS n FROM target
+WHERE txn_ts >= TIMESTAMP '2026-10-01 00:00:00' GROUP BY 1"""
