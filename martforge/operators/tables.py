@@ -221,7 +221,7 @@ def truncate_table(spark: SparkSession, name: str) -> bool:
                 )
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
     else:
-        empty = spark.table(name).limit(0)
+        empty = spark.createDataFrame([], spark.table(name).schema)
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             empty.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)

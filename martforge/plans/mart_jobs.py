@@ -132,8 +132,14 @@ def txn_rerun_day(spark, folder, day="2026-11-30"):
 def txn_gate_failure_keeps_target(spark, folder, day=TXN_DAY, max_amount=1000.0):
     """Load a date with an extra critical staging rule; a failure must leave the target as it was."""
     extra = {"stg.transactions": [quality.numeric("amount", max=max_amount, critical=True, rule_id=9001)]}
+    base = transactions_mart(spark, folder, prefix="gatefail")
+    d = _as_date(day)
+    done = base.finished_by_date()
+    if "backfill" not in done.get(d - dt.timedelta(days=1), set()):
+        base.backfill(d - dt.timedelta(days=1))
+        done = {}
     m = transactions_mart(spark, folder, prefix="gatefail", extra_rules=extra)
-    prepare_day(m, day)
+    m.run_day(d, done=done.get(d, set()))
     return _target(m)
 
 
@@ -276,3 +282,19 @@ def cust_calc_hist(spark, folder, day=CUST_DAY):
 def cust_final_check(spark, folder, day=CUST_DAY):
     m = _cust_day(spark, folder, "final_check", day)
     return m.gate_report(day, "final_check")
+
+
+def txn_backfill(spark, folder):
+    """Rebuild the transactions target for every load date in one pass (a bulk reload)."""
+    m = transactions_mart(spark, folder, prefix="bulk")
+    dates = m.load_dates()
+    m.backfill(dates[-1])
+    return _target(m)
+
+
+def cust_backfill(spark, folder):
+    """Rebuild the customers' target and history for every extract date in one pass."""
+    m = customers_mart(spark, folder, prefix="cbulk")
+    dates = m.load_dates()
+    m.backfill(dates[-1])
+    return spark.table(m.hist_table).select(*cust_mod.HISTORY_COLUMNS)
