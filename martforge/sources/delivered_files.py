@@ -38,7 +38,9 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     """Read every delivery file under ``path``: (typed rows, unparseable lines).
 
     Lines that fail to parse against ``schema`` are returned separately with
-    their raw text in ``_corrupt_line``.
+    their raw text in ``_corrupt_line``.  Write them (or select other columns
+    with it): Spark refuses a plan that reads the raw-line column alone, such
+    as a bare ``count()``.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (
