@@ -5,22 +5,27 @@ pre-write redistribution, directory partitioning, hash bucketing and an
 external location.  The maintenance helpers truncate, drop, recover
 partitions, look up locations and replace single partitions.
 
-``publish`` replaces a table without ever leaving it missing: the new content
-is written to a work table first, and the target is overwritten from that
-finished copy.  A load that dies during the final copy is completed from the
-work table on restart (see :func:`finish_publish`).
+``publish_version`` replaces a table by writing the new content once, as a
+new version folder registered as a work table, and then re-pointing the table
+at it with ``ALTER TABLE ... SET LOCATION``: the switch is a catalog update, so
+the table is never missing or half-written, and the data is written once.  A
+load that stops before the switch completes it on restart from the finished
+work table (:func:`finish_version`).  ``publish`` is the same idea for tables
+that cannot be re-pointed (directory-partitioned ones): write the work table,
+then copy it over the target.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.workspace import ensure_schema_of, split_name
+from martforge.workspace import ensure_schema_of, files_path, split_name
 
 _UNSET = {"", "_", "none", "null"}
 
@@ -316,3 +321,49 @@ def finish_publish(spark: SparkSession, name: str, layout: Layout = Layout()) ->
     work = work_table_name(name)
     write_table(spark.table(work), name, layout)
     drop_table(spark, work)
+
+
+def write_version(df: DataFrame, name: str, layout: Layout = Layout(), tag: str | None = None) -> str:
+    """First half of :func:`publish_version`: write ``df`` as a new version folder.
+
+    The folder is registered as the (external) work table of ``name`` and
+    tagged; the target is untouched.  Returns the folder.
+    """
+    spark = df.sparkSession
+    work = work_table_name(name)
+    drop_table(spark, work)  # an unfinished earlier attempt; external, so its files stay
+    schema, table = split_name(name)
+    folder = files_path(spark, "versions", schema or "default", table, uuid.uuid4().hex)
+    write_table(df, work, replace(layout, location=folder))
+    if tag is not None:
+        spark.sql(f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}')")
+    return folder
+
+
+def finish_version(spark: SparkSession, name: str) -> None:
+    """Point ``name`` at its finished work table's folder, then forget the work table."""
+    work = work_table_name(name)
+    folder = table_location(spark, work)
+    ensure_schema_of(spark, name)
+    if table_exists(spark, name) and table_type(spark, name) == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        drop_table(spark, name)
+        spark.sql(f"CREATE TABLE {name} LIKE {work} LOCATION '{folder}'")
+    drop_table(spark, work)
+
+
+def publish_version(df: DataFrame, name: str, layout: Layout = Layout(), tag: str | None = None) -> None:
+    """Replace ``name`` with ``df``: one write of a new version, then an atomic re-point.
+
+    ``df`` may read the current ``name``.  Directory-partitioned layouts are
+    not re-pointable (partitions keep their own locations) and go through
+    :func:`publish` instead.  Earlier version folders stay where they are for
+    readers still holding them; a retention job may remove them.
+    """
+    if layout.partition_by:
+        publish(df, name, layout, tag)
+        return
+    write_version(df, name, layout, tag)
+    finish_version(df.sparkSession, name)

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from martforge.operators import changes
 from martforge.operators.tables import (
     Layout,
-    finish_publish,
+    finish_version,
     pending_publish,
-    publish,
+    publish_version,
     replace_partitions,
     table_exists,
     truncate_table,
@@ -174,16 +174,16 @@ class CustomersMart(DailyMart):
     def stage_MTP(self, d):
         tag = f"{self.log_key}|{d.isoformat()}"
         if pending_publish(self.spark, self.target_table, tag):
-            finish_publish(self.spark, self.target_table, self.keyed_copy)
+            finish_version(self.spark, self.target_table)
         else:
             inc = self.spark.table(self.inc_table).select(*STAGED_COLUMNS, "op")
-            publish(changes.upsert(self.target(), inc, [KEY]), self.target_table, self.keyed_copy, tag=tag)
+            publish_version(changes.upsert(self.target(), inc, [KEY]), self.target_table, self.keyed_copy, tag=tag)
         return self.spark.table(self.target_table).select(*STAGED_COLUMNS)
 
     def stage_hist(self, d):
         tag = f"{self.log_key}|{d.isoformat()}"
         if pending_publish(self.spark, self.hist_table, tag):
-            finish_publish(self.spark, self.hist_table, self.keyed_copy)
+            finish_version(self.spark, self.hist_table)
             return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
         hist = self.history()
         if hist is not None:
@@ -191,7 +191,7 @@ class CustomersMart(DailyMart):
             if latest is not None and d < latest:
                 raise ValueError(f"load date {d} is earlier than the history's latest valid_from {latest}")
         new = changes.extend_history(hist, self.target(), [KEY], ATTRIBUTES, d)
-        publish(new.select(*HISTORY_COLUMNS), self.hist_table, self.keyed, tag=tag)
+        publish_version(new.select(*HISTORY_COLUMNS), self.hist_table, self.keyed, tag=tag)
         return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
 
     def final_check(self, d):
@@ -225,8 +225,8 @@ class CustomersMart(DailyMart):
             "left_semi",
         )
         self.reset()
-        publish(opened.select(*STAGED_COLUMNS), self.target_table, self.keyed)
-        publish(hist, self.hist_table, self.keyed)
+        publish_version(opened.select(*STAGED_COLUMNS), self.target_table, self.keyed)
+        publish_version(hist, self.hist_table, self.keyed)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
 
 

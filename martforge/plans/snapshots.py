@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import code
 from martforge.operators import quality
-from martforge.operators.tables import Layout, publish, truncate_table, write_table
+from martforge.operators.tables import Layout, publish_version, truncate_table, write_table
 from martforge.operators.versions import latest_per_key
 from martforge.plans.stages import GateFailed, run_gate
 
@@ -38,7 +38,7 @@ def _gated_replace(
     checked = spark.table(stg_table)
     rows, ok = run_gate(checked, rules, "stage_check_stg", load_date, reports)
     if ok:
-        publish(spark.table(stg_table), target_table, layout)
+        publish_version(spark.table(stg_table), target_table, layout)
     return spark.table(target_table) if spark.catalog.tableExists(target_table) else None, rows, ok
 
 

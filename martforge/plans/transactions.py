@@ -32,9 +32,9 @@ from martforge.functions import code
 from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
-    finish_publish,
+    finish_version,
     pending_publish,
-    publish,
+    publish_version,
     replace_partitions,
     table_exists,
     truncate_table,
@@ -198,12 +198,12 @@ class TransactionsMart(DailyMart):
     def stage_MTP(self, d: dt.date) -> DataFrame:
         tag = f"{self.log_key}|{d.isoformat()}"
         if pending_publish(self.spark, self.target_table, tag):
-            # A stopped move left its finished work table: complete the copy.
-            finish_publish(self.spark, self.target_table, self._target_copy_layout())
+            # A stopped move left its finished new version: switch to it.
+            finish_version(self.spark, self.target_table)
         else:
             inc = self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
             new = changes.upsert(self.target(), inc, [KEY])
-            publish(new, self.target_table, self._target_copy_layout(), tag=tag)
+            publish_version(new, self.target_table, self._target_copy_layout(), tag=tag)
         return {}
 
     def final_check(self, d: dt.date) -> list:
@@ -238,7 +238,7 @@ class TransactionsMart(DailyMart):
             raise RuntimeError("increment gate fails in the backfill range; load day by day")
         target = latest_per_key(changed.drop("op"), [KEY], ["load_date"], VALUE_COLUMNS)
         self.reset()
-        publish(target.select(*TXN_COLUMNS), self.target_table, self.keyed)
+        publish_version(target.select(*TXN_COLUMNS), self.target_table, self.keyed)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.spark.table(self.target_table).select(*TXN_COLUMNS)
 

@@ -127,10 +127,10 @@ def test_restart_finishes_from_the_work_table(spark, feed, rules):
     from martforge.operators import changes, tables
 
     inc = spark.table(m.inc_table).select(*TXN_COLUMNS, "op")
-    work = tables.work_table_name(m.target_table)
-    tables.write_table(changes.upsert(m.target(), inc, ["transaction_id"]), work, m._target_copy_layout())
-    spark.sql(f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{m.log_key}|{day(3).isoformat()}')")
-    tables.drop_table(spark, m.target_table)  # the stopped copy left no target behind
+    before = _rows(spark.table(m.target_table))
+    new = changes.upsert(m.target(), inc, ["transaction_id"])
+    tables.write_version(new, m.target_table, m._target_copy_layout(), f"{m.log_key}|{day(3).isoformat()}")
+    assert _rows(spark.table(m.target_table)) == before  # the stop came before the switch
     m.run(m.load_dates())
     assert _rows(spark.table(m.target_table)) == _rows(spark.table(full.target_table))
 

@@ -128,3 +128,20 @@ def test_finish_publish_completes_a_stopped_copy(spark):
     assert not tables.pending_publish(spark, "t_dm.pub2", "y")
     tables.finish_publish(spark, "t_dm.pub2")
     assert spark.table("t_dm.pub2").count() == 40
+
+
+def test_publish_version_repoints_once_written(spark):
+    layout = Layout(bucket_by=("k",), num_buckets=4)
+    tables.publish_version(_rows(spark), "t_dm.ver", layout)
+    first = tables.table_location(spark, "t_dm.ver")
+    grown = spark.table("t_dm.ver").withColumn("id", F.col("id") + 100).unionByName(spark.table("t_dm.ver"))
+    tables.publish_version(grown, "t_dm.ver", layout)
+    assert spark.table("t_dm.ver").count() == 80
+    assert tables.table_location(spark, "t_dm.ver") != first
+    assert not spark.catalog.tableExists("t_dm.ver__work")
+    j = spark.table("t_dm.ver").join(spark.table("t_dm.ver").hint("merge"), "k")
+    assert "Exchange" not in j._jdf.queryExecution().executedPlan().toString()
+    failing = spark.table("t_dm.ver").withColumn("id", F.expr("assert_true(id < 0)").cast("bigint"))
+    with pytest.raises(Exception):
+        tables.publish_version(failing, "t_dm.ver", layout)
+    assert spark.table("t_dm.ver").count() == 80
