@@ -1,7 +1,7 @@
 """As-of lookups: the latest reference value on or before each fact's date.
 
 Spark has no as-of join.  A range join (``rate_date <= txn_date``) would
-match every earlier rate and multiply the fact rows.  Instead the reference
+match every earlier rate and multiply the fact rows.  Instead the lookup
 table is expanded once into a daily calendar -- per key, every date from its
 first value to the last date needed, carrying the latest value forward --
 and the facts are equi-joined with it on ``(key, date)``.  The calendar has
@@ -28,7 +28,7 @@ def daily_calendar(
 ) -> DataFrame:
     """Per key and calendar day up to ``until``: the latest reference row on or before it.
 
-    ``ref`` must hold one row per (key, date).  The result keeps the reference
+    ``ref`` must hold one row per (key, date).  The result keeps the lookup
     row's own date as ``<date>``, and the calendar day as ``__day``.
     """
     values = list(values)
@@ -56,7 +56,7 @@ def asof_lookup(
     values: Sequence[str],
     broadcast_rows: int = CALENDAR_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Each fact with the reference row of the latest ``ref_date <= fact_date`` for its key.
+    """Each fact with the lookup row of the latest ``ref_date <= fact_date`` for its key.
 
     Facts without such a row (or with a NULL key or date) keep NULL values
     and are never dropped or repeated.  Output: fact columns, then
