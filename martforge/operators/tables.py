@@ -18,7 +18,6 @@ then copy it over the target.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from martforge.operators import quality
 from martforge.operators.tables import drop_table, table_exists
 from martforge.plans.stages import (
-    STAGE_ORDER,
     GateFailed,
     StageLog,
     _as_date,

@@ -15,7 +15,7 @@ from martforge.functions import code
 from martforge.operators import quality
 from martforge.operators.tables import Layout, publish_version, truncate_table, write_table
 from martforge.operators.versions import latest_per_key
-from martforge.plans.stages import GateFailed, run_gate
+from martforge.plans.stages import run_gate
 
 ACCOUNT_COLUMNS = [
     "account_id", "customer_id", "account_number", "product_code", "currency",
@@ -109,7 +109,6 @@ def preload_events(spark: SparkSession, events: DataFrame, table: str = "stg.tra
 
 
 __all__ = [
-    "GateFailed",
     "load_accounts",
     "load_fx_rates",
     "preload_events",

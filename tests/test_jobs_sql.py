@@ -1,6 +1,5 @@
 """Jobs against their DuckDB statements on the smallest delivered tables."""
 
-import datetime as dt
 import decimal
 import math
 from collections import Counter

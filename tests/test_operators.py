@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from martforge.operators import asof, graph, joins
 from martforge.operators.versions import latest_per_key, latest_unique_per_key

@@ -4,7 +4,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from martforge.operators import quality
 
