@@ -168,8 +168,8 @@ def learned_range_rules(spark, folder):
 def cust_hist_rebuild(spark, folder):
     """Rebuild the whole customer history in one pass and overwrite hist.customers with it."""
     hist = customers.rebuild_history(_t(spark, folder, "customer_extract"))
-    tables.write_table(hist, "hist.customers_rebuilt", Layout(bucket_by=("customer_id",), num_buckets=8))
-    return spark.table("hist.customers_rebuilt").select(*customers.HISTORY_COLUMNS)
+    tables.write_table(hist, "hist.customers", Layout(bucket_by=("customer_id",), num_buckets=8))
+    return spark.table("hist.customers").select(*customers.HISTORY_COLUMNS)
 
 
 def cust_snapshot_as_of(spark, folder, as_of: str = "2026-10-31"):

@@ -25,10 +25,9 @@ from martforge.operators.tables import (
     Layout,
     _flag,
     drop_table,
-    publish,
+    publish_version,
     recover_partitions,
     table_exists,
-    table_location,
     truncate_table,
     write_table,
 )
@@ -143,25 +142,16 @@ class LoadOptions:
         )
 
 
-def _reads_table(spark: SparkSession, df: DataFrame, name: str) -> bool:
-    """Whether ``df`` reads files of table ``name`` (so it cannot overwrite it in place)."""
-    if not table_exists(spark, name):
-        return False
-    try:
-        loc = table_location(spark, name).rstrip("/")
-    except RuntimeError:
-        return False
-    return any(f.startswith(loc + "/") for f in df.inputFiles())
-
-
 def sql_to_table(spark: SparkSession, opts: LoadOptions) -> DataFrame:
     """Run a stored SQL text and materialise it; return the result as read back.
 
     Order: render -> validate -> cache -> register view -> drop or truncate ->
     redistribute and write -> recover partitions.  Nothing is written when
     rendering or validation fails, so an invalid query leaves the old table
-    intact.  A query that reads its own target is written through a work
-    table first.  With no table name the result is returned after the view.
+    intact.  Replacing an existing table writes the new content first and
+    then switches the table to it, so a query that fails while running (or
+    reads its own target) also leaves the old table intact.  With no table
+    name the result is returned after the view.
     """
     if opts.query is not None:
         body = opts.query
@@ -185,8 +175,10 @@ def sql_to_table(spark: SparkSession, opts: LoadOptions) -> DataFrame:
     if opts.do_truncate_table and table_exists(spark, name):
         truncate_table(spark, name)
         write_table(df, name, opts.layout, mode="append")
-    elif _reads_table(spark, df, name):
-        publish(df, name, opts.layout)
+    elif table_exists(spark, name) and not opts.layout.location:
+        # Replacing a table: write the new content first, then switch, so a
+        # query that fails while running leaves the old table intact.
+        publish_version(df, name, opts.layout)
     else:
         write_table(df, name, opts.layout)
     if opts.do_msck_repair_table:

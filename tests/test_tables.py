@@ -145,3 +145,21 @@ def test_publish_version_repoints_once_written(spark):
     with pytest.raises(Exception):
         tables.publish_version(failing, "t_dm.ver", layout)
     assert spark.table("t_dm.ver").count() == 80
+
+
+def test_sql_to_table_keeps_old_table_when_the_query_fails(spark):
+    from martforge.plans.stages import LoadOptions, sql_to_table
+    from martforge.sources.templates import InvalidQuery
+
+    spark.range(5).createOrReplaceTempView("src5")
+    opts = LoadOptions(query="SELECT id FROM ${s}", query_mapping="s:src5", table_schema="t_stg", table_name="s2t")
+    assert sql_to_table(spark, opts).count() == 5
+    with pytest.raises(InvalidQuery):
+        sql_to_table(spark, LoadOptions(query="SELECT nope FROM src5", table_schema="t_stg", table_name="s2t"))
+    failing = LoadOptions(query="SELECT assert_true(id < 0) AS id FROM src5", table_schema="t_stg", table_name="s2t")
+    with pytest.raises(Exception):
+        sql_to_table(spark, failing)
+    assert spark.table("t_stg.s2t").count() == 5
+    grow = LoadOptions(query="SELECT id + 10 AS id FROM t_stg.s2t UNION ALL SELECT id FROM t_stg.s2t",
+                       table_schema="t_stg", table_name="s2t")
+    assert sql_to_table(spark, grow).count() == 10
