@@ -63,17 +63,13 @@ def asof_lookup(
     ``ref_date`` and ``values``.
     """
     values = list(values)
-    until_row = facts.agg(F.max(fact_date)).first()
-    until = until_row[0] if until_row else None
-    if until is None:
-        ref_last = ref.agg(F.max(ref_date)).first()[0]
-        until = ref_last
-    cal = daily_calendar(ref.withColumnRenamed(ref_key, "__k"), "__k", ref_date, values, until)
+    # The calendar runs to the lookup table's last date; later fact dates are
+    # clamped to it (the latest value on or before the last date is also the
+    # latest on or before any later date), so the facts are read only once.
+    last = ref.agg(F.max(ref_date)).first()[0]
+    cal = daily_calendar(ref.withColumnRenamed(ref_key, "__k"), "__k", ref_date, values, last)
     rows = cal.count()
     side = F.broadcast(cal) if rows <= broadcast_rows else cal
-    out = facts.join(
-        side,
-        (F.col(fact_key) == F.col("__k")) & (F.col(fact_date) == F.col("__day")),
-        "left",
-    )
+    day = F.least(F.col(fact_date), F.lit(last).cast("date")) if last is not None else F.col(fact_date)
+    out = facts.join(side, (F.col(fact_key) == F.col("__k")) & (day == F.col("__day")), "left")
     return out.select(*facts.columns, ref_date, *values)
