@@ -279,15 +279,16 @@ def learned_range_rules(
     columns: dict[str, list[str]],
     marts: dict[str, str],
     first_rule_id: int = 1000,
-    lower_q: float = 0.001,
-    upper_q: float = 0.999,
+    lower_q: float = 0.01,
+    upper_q: float = 0.99,
 ) -> DataFrame:
     """Propose ``numeric_conditions`` rules from past staged data.
 
     For each staging table and numeric column, the proposed bounds are the
-    ``lower_q`` and ``upper_q`` quantiles of all past values, widened outward
-    to whole numbers, so that the rare outliers of history would be flagged
-    while ordinary days pass.  Output has the shape of the stored rules table.
+    ``lower_q`` and ``upper_q`` quantiles of all past values (approximate, with
+    a rank error of 1/10000), widened outward to whole numbers: the rare
+    outliers of history would be flagged while ordinary days pass.  Output
+    has the shape of the stored rules table, plus the number of values seen.
     """
     parts = []
     for table, df in staged.items():

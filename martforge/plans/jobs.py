@@ -159,7 +159,7 @@ def learned_range_rules(spark, folder):
     staged_txn = stage_rows(feed.where(F.col("transaction_id").isNotNull()))
     staged_cust, _ = customers.daily_rows(_t(spark, folder, "customer_extract"))
     return audits.learned_range_rules(
-        {"stg.transactions": staged_txn, "stg.customers": staged_cust},
+        {"stg.transactions": staged_txn, "stg.customers": staged_cust.select("age", "credit_limit")},
         {"stg.transactions": ["amount", "fee"], "stg.customers": ["age", "credit_limit"]},
         {"stg.transactions": "transactions", "stg.customers": "customers"},
     )
@@ -403,14 +403,14 @@ def sql_template_validate(spark, folder):
     out = []
     for r in rendered:
         if r["error"] is not None:
-            out.append((r["path"], False, r["error"]))
+            out.append((r["path"], False, r["error"], None))
             continue
         try:
             templates.validate(spark, r["rendered"])
-            out.append((r["path"], True, None))
+            out.append((r["path"], True, None, None))
         except templates.InvalidQuery as exc:
-            out.append((r["path"], False, str(exc).split("\n")[0][:500]))
-    return spark.createDataFrame(out, "path string, valid boolean, error string")
+            out.append((r["path"], False, exc.reason, str(exc)[:500]))
+    return spark.createDataFrame(out, "path string, valid boolean, error string, message string")
 
 
 def sql_query(spark, folder, path="sql/transactions/report.sql",

@@ -41,7 +41,31 @@ class TemplateError(RuntimeError):
 
 
 class InvalidQuery(RuntimeError):
-    """SQL that is not a valid query (syntax, unknown names, or a command)."""
+    """SQL that is not a valid query (syntax, unknown names, or a command).
+
+    ``reason`` is one of ``not_a_query``, ``syntax_error``, ``unknown_table``,
+    ``unknown_column`` or ``invalid``.
+    """
+
+    def __init__(self, message: str, reason: str = "invalid"):
+        super().__init__(message)
+        self.reason = reason
+
+
+_QUERY_START = re.compile(r"^\s*(?:--[^\n]*\n\s*|/\*.*?\*/\s*)*\(*\s*(SELECT|WITH|VALUES|FROM|TABLE)\b", re.I | re.S)
+
+
+def _reason(sql: str, exc: Exception) -> str:
+    text = str(exc)
+    if not _QUERY_START.match(sql):
+        return "not_a_query"
+    if "TABLE_OR_VIEW_NOT_FOUND" in text:
+        return "unknown_table"
+    if "UNRESOLVED_COLUMN" in text or "UNRESOLVED_ROUTINE" in text:
+        return "unknown_column"
+    if "PARSE_SYNTAX_ERROR" in text or "ParseException" in type(exc).__name__:
+        return "syntax_error"
+    return "invalid"
 
 
 # ---------------------------------------------------------------- driver side
@@ -91,10 +115,13 @@ def read_sql_file(spark: SparkSession, path: str) -> str:
 def validate(spark: SparkSession, sql: str, args: Mapping | None = None) -> None:
     """Analyse ``sql`` without running it; raise :class:`InvalidQuery` if it is not a query."""
     text = sql.strip().rstrip(";")
+    if not _QUERY_START.match(text):
+        raise InvalidQuery("not a query: only SELECT, WITH, VALUES, FROM or TABLE statements run", "not_a_query")
     try:
         spark.sql(f"DESCRIBE QUERY {text}", args=dict(args) if args else None).collect()
     except Exception as exc:  # analysis, parse or unsupported-command errors
-        raise InvalidQuery(f"not a valid query: {exc}") from exc
+        first = next((ln.strip() for ln in str(exc).splitlines() if ln.strip()), type(exc).__name__)
+        raise InvalidQuery(f"not a valid query: {first}", _reason(text, exc)) from exc
 
 
 def run_query(spark: SparkSession, sql: str, args: Mapping | None = None) -> DataFrame:

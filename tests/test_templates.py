@@ -91,3 +91,17 @@ def test_bulk_functions_match_driver_rules(spark):
         names = templates.placeholders(body)
         for n in set(names):
             assert audit[(path, n)] == (names.count(n), m is not None and n in m)
+
+
+def test_validation_reasons(spark):
+    spark.range(3).createOrReplaceTempView("tiny")
+    cases = {
+        "DROP TABLE tiny": "not_a_query",
+        "SELECT nope FROM tiny": "unknown_column",
+        "SELECT * FROM no_such_table": "unknown_table",
+        "SELECT 1 + FROM tiny WHERE": "syntax_error",
+    }
+    for sql, reason in cases.items():
+        with pytest.raises(templates.InvalidQuery) as e:
+            templates.validate(spark, sql)
+        assert e.value.reason == reason, sql
