@@ -18,7 +18,10 @@ Daily chain for load date D (tables shown by logical name):
 
 Staging, increment and target are bucketed on ``transaction_id`` with the
 same bucket count, so the increment join and the upsert read both sides
-without an exchange, however large the target grows.
+without an exchange, however large the target grows.  The target is also
+partitioned by ``load_date`` (the date of each transaction's last change), so
+a date's move rewrites only the partitions that held a changed transaction
+and the new date's partition, not the whole history.
 """
 
 from __future__ import annotations
@@ -32,12 +35,12 @@ from martforge.functions import code
 from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
-    finish_version,
+    drop_table,
     pending_publish,
-    publish_version,
     replace_partitions,
     table_exists,
     truncate_table,
+    work_table_name,
     write_table,
 )
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
@@ -113,6 +116,7 @@ class TransactionsMart(DailyMart):
         self.feed = feed.select(*FEED_COLUMNS)
         self.buckets = buckets
         self.keyed = Layout(bucket_by=(KEY,), num_buckets=buckets)
+        self.target_layout = Layout(partition_by=("load_date",), bucket_by=(KEY,), num_buckets=buckets)
 
     # ---------------------------------------------------------------- tables
     @property
@@ -195,24 +199,63 @@ class TransactionsMart(DailyMart):
     def stage_check_inc(self, d: dt.date) -> list:
         return self.gate("stage_check_inc", self.spark.table(self.inc_table), "inc.transactions", d)
 
-    def stage_MTP(self, d: dt.date) -> DataFrame:
+    def stage_MTP(self, d: dt.date) -> dict:
+        """Upsert the increment into the target, rewriting only the partitions it touches.
+
+        The new content of every affected partition is first written in full
+        to a tagged work table, with the affected dates recorded on it; then
+        those partitions are swapped in and partitions left empty are dropped.
+        A move stopped at any point is finished from the work table on
+        restart, so the target never loses or doubles a transaction.
+        """
         tag = f"{self.log_key}|{d.isoformat()}"
-        if pending_publish(self.spark, self.target_table, tag):
-            # A stopped move left its finished new version: switch to it.
-            finish_version(self.spark, self.target_table)
-        else:
-            inc = self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
-            new = changes.upsert(self.target(), inc, [KEY])
-            publish_version(new, self.target_table, self._target_copy_layout(), tag=tag)
+        if not pending_publish(self.spark, self.target_table, tag):
+            if not self.prepare_move(d, tag):
+                return {}
+        self.apply_move()
         return {}
 
+    def prepare_move(self, d: dt.date, tag: str) -> bool:
+        """Write the new content of the partitions the move touches to the work table.
+
+        Returns False when the target did not exist yet and was simply created.
+        """
+        inc = self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
+        target = self.target()
+        if target is None:
+            write_table(inc.drop("op"), self.target_table, self.target_layout)
+            return False
+        keys = inc.select(KEY)
+        # Partitions holding the current row of a changed transaction (a small
+        # set of dates: one row per date is fetched), plus the new date.
+        touched = [r[0] for r in target.join(keys, KEY, "left_semi").select("load_date").distinct().collect()]
+        affected = sorted(set(touched) | {d})
+        kept = target.where(F.col("load_date").isin(affected)).join(keys, KEY, "left_anti")
+        work = work_table_name(self.target_table)
+        write_table(kept.unionByName(inc.drop("op")), work, self.target_layout)
+        dates = ",".join(x.isoformat() for x in affected)
+        self.spark.sql(
+            f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}', 'martforge.dates' = '{dates}')"
+        )
+        return True
+
+    def apply_move(self) -> None:
+        """Swap the work table's partitions into the target; drop affected partitions left empty."""
+        work = work_table_name(self.target_table)
+        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {work}").collect()}
+        affected = [x for x in props.get("martforge.dates", "").split(",") if x]
+        rows = self.spark.table(work)
+        present = {r[0].isoformat() for r in rows.select("load_date").distinct().collect()}
+        replace_partitions(rows, self.target_table)
+        for x in affected:
+            if x not in present:
+                self.spark.sql(f"ALTER TABLE {self.target_table} DROP IF EXISTS PARTITION (load_date = DATE '{x}')")
+        self.spark.catalog.refreshTable(self.target_table)
+        drop_table(self.spark, work)
+
     def final_check(self, d: dt.date) -> list:
         return self.gate("final_check", self.spark.table(self.target_table), "dm.transactions", d)
 
-    def _target_copy_layout(self) -> Layout:
-        # Both inputs of the upsert are bucketed on the key, so rows already sit
-        # in their bucket's partition; writing without a new shuffle keeps it so.
-        return Layout(bucket_by=(KEY,), num_buckets=self.buckets, prepartitioned=True)
 
     # ---------------------------------------------------------------- bulk
     def backfill(self, through: dt.date) -> DataFrame:
@@ -238,7 +281,7 @@ class TransactionsMart(DailyMart):
             raise RuntimeError("increment gate fails in the backfill range; load day by day")
         target = latest_per_key(changed.drop("op"), [KEY], ["load_date"], VALUE_COLUMNS)
         self.reset()
-        publish_version(target.select(*TXN_COLUMNS), self.target_table, self.keyed)
+        write_table(target.select(*TXN_COLUMNS), self.target_table, self.target_layout)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.spark.table(self.target_table).select(*TXN_COLUMNS)
 

@@ -123,13 +123,15 @@ def test_restart_finishes_from_the_work_table(spark, feed, rules):
     m = TransactionsMart(spark, feed, rules, prefix="tm6", source_id="t6", buckets=4)
     m.run([day(1), day(2)])
     m.run_day(day(3), stop_before="stage_MTP")
-    from martforge.operators import changes, tables
+    from pyspark.sql import functions as F
 
-    inc = spark.table(m.inc_table).select(*TXN_COLUMNS, "op")
-    before = _rows(spark.table(m.target_table))
-    new = changes.upsert(m.target(), inc, ["transaction_id"])
-    tables.write_version(new, m.target_table, m._target_copy_layout(), f"{m.log_key}|{day(3).isoformat()}")
-    assert _rows(spark.table(m.target_table)) == before  # the stop came before the switch
+    from martforge.operators import tables
+
+    tag = f"{m.log_key}|{day(3).isoformat()}"
+    assert m.prepare_move(day(3), tag)
+    work = tables.work_table_name(m.target_table)
+    # Stop after only the new date's partition was swapped in.
+    tables.replace_partitions(spark.table(work).where(F.col("load_date") == F.lit(day(3))), m.target_table)
     m.run(m.load_dates())
     assert _rows(spark.table(m.target_table)) == _rows(spark.table(full.target_table))
 
