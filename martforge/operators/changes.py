@@ -18,7 +18,7 @@ target side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ def increment(
     keys: Sequence[str],
     compare: Sequence[str],
     op_column: str = "op",
+    carry: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Staged rows that are new (``I``) or changed (``U``) against the target.
 
@@ -39,13 +40,24 @@ def increment(
     compared NULL-safely (NULL equals NULL, NaN equals NaN) and text exactly.
     Staged rows equal to the target are left out, and target keys missing
     from the staged rows are not deletes.  With no target, every row is new.
+    ``carry`` maps target columns to output names appended after ``op``
+    (NULL for new rows): a partitioned target can then tell from the
+    increment alone which of its partitions an update touches.
     """
     keys = list(keys)
+    carry = dict(carry or {})
     if target is None:
-        return staged.withColumn(op_column, F.lit("I"))
+        # No target: every row is new; carried columns take the staged column's type.
+        types = dict(staged.dtypes)
+        return staged.select(
+            *staged.columns,
+            F.lit("I").alias(op_column),
+            *[F.lit(None).cast(types.get(c, "string")).alias(out) for c, out in carry.items()],
+        )
     t = target.select(
         *keys,
         *[F.col(c).alias(f"__t_{c}") for c in compare],
+        *[F.col(c).alias(f"__c_{c}") for c in carry],
         F.lit(True).alias("__in_target"),
     )
     joined = staged.join(t, keys, "left")
@@ -55,7 +67,7 @@ def increment(
     return (
         joined.withColumn(op_column, op)
         .where(F.col(op_column).isNotNull())
-        .select(*staged.columns, op_column)
+        .select(*staged.columns, op_column, *[F.col(f"__c_{c}").alias(out) for c, out in carry.items()])
     )
 
 

@@ -119,6 +119,25 @@ class Layout:
         )
 
 
+# Session setting naming the bucket count of mart tables keyed on a business key.
+BUCKETS_CONF = "spark.martforge.buckets"
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for keyed mart tables: ``spark.martforge.buckets``, else the shuffle partitions.
+
+    Staging, increment and target of a mart share this count, so their joins
+    read both sides bucket by bucket.  A cluster loading 100 TB sets it (or
+    its shuffle partitions) so that one bucket of the target fits a task;
+    small test sessions get a few buckets.
+    """
+    value = spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions", "200")
+    n = int(value)
+    if n < 1:
+        raise ValueError(f"{BUCKETS_CONF} must be positive, got {value}")
+    return n
+
+
 def distribute(df: DataFrame, layout: Layout) -> DataFrame:
     """Redistribute rows before a write so files line up with the layout.
 

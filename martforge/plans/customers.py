@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from martforge.operators import changes
 from martforge.operators.tables import (
     Layout,
+    default_buckets,
     finish_version,
     pending_publish,
     publish_version,
@@ -95,12 +96,12 @@ class CustomersMart(DailyMart):
     )
 
     def __init__(self, spark: SparkSession, extract: DataFrame, rules: DataFrame | None,
-                 buckets: int = 8, **kw):
+                 buckets: int | None = None, **kw):
         super().__init__(spark, rules, **kw)
         self.extract = extract.select(*EXTRACT_COLUMNS)
-        self.buckets = buckets
-        self.keyed = Layout(bucket_by=(KEY,), num_buckets=buckets)
-        self.keyed_copy = Layout(bucket_by=(KEY,), num_buckets=buckets, prepartitioned=True)
+        self.buckets = buckets or default_buckets(spark)
+        self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
+        self.keyed_copy = Layout(bucket_by=(KEY,), num_buckets=self.buckets, prepartitioned=True)
 
     @property
     def preload_table(self):

@@ -168,7 +168,7 @@ def learned_range_rules(spark, folder):
 def cust_hist_rebuild(spark, folder):
     """Rebuild the whole customer history in one pass and overwrite hist.customers with it."""
     hist = customers.rebuild_history(_t(spark, folder, "customer_extract"))
-    tables.write_table(hist, "hist.customers", Layout(bucket_by=("customer_id",), num_buckets=8))
+    tables.write_table(hist, "hist.customers", Layout(bucket_by=("customer_id",), num_buckets=tables.default_buckets(spark)))
     return spark.table("hist.customers").select(*customers.HISTORY_COLUMNS)
 
 

@@ -10,10 +10,12 @@ Daily chain for load date D (tables shown by logical name):
    ``txn_type`` and ``currency`` trimmed and upper-cased, into ``stg.transactions``.
 3. ``stage_check_stg`` -- gate with the stored rules for ``stg.transactions``.
 4. ``stage_calc_inc``  -- staged transactions new to ``dm.transactions`` (``I``)
-   or differing in any column but ``load_date`` (``U``), into ``inc.transactions``.
+   or differing in any column but ``load_date`` (``U``), into ``inc.transactions``;
+   each update also carries ``target_load_date``, the partition of the row it replaces.
 5. ``stage_check_inc`` -- gate for ``inc.transactions``.
 6. ``stage_MTP``       -- ``dm.transactions`` := target rows not in the increment
-   plus the increment, written through a work table.
+   plus the increment; only the partitions it touches are rewritten, through a
+   work table.
 7. ``final_check``     -- gate for ``dm.transactions``.
 
 Staging, increment and target are bucketed on ``transaction_id`` with the
@@ -27,6 +29,7 @@ and the new date's partition, not the whole history.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +38,11 @@ from martforge.functions import code
 from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
+    default_buckets,
     drop_table,
     pending_publish,
     replace_partitions,
+    session_conf,
     table_exists,
     truncate_table,
     work_table_name,
@@ -52,6 +57,10 @@ VALUE_COLUMNS = [c for c in TXN_COLUMNS if c != KEY]
 # Columns whose change makes an update (everything but the key and load date).
 COMPARED = [c for c in TXN_COLUMNS if c not in (KEY, "load_date")]
 FEED_COLUMNS = list(TXN_COLUMNS) + list(DELIVERY_COLUMNS)
+# Work table of the one-pass backfill: staged rows of every date.
+BACKFILL_WORK = "stg.transactions_backfill"
+# Increment column: load date of the target row an update replaces (NULL for inserts).
+PREVIOUS = "target_load_date"
 
 
 def stage_rows(lines: DataFrame) -> DataFrame:
@@ -102,6 +111,7 @@ class TransactionsMart(DailyMart):
         "inc.transactions",
         "dm.transactions",
         "dm.transactions__work",
+        BACKFILL_WORK,
     )
 
     def __init__(
@@ -109,14 +119,14 @@ class TransactionsMart(DailyMart):
         spark: SparkSession,
         feed: DataFrame,
         rules: DataFrame | None,
-        buckets: int = 8,
+        buckets: int | None = None,
         **kw,
     ):
         super().__init__(spark, rules, **kw)
         self.feed = feed.select(*FEED_COLUMNS)
-        self.buckets = buckets
-        self.keyed = Layout(bucket_by=(KEY,), num_buckets=buckets)
-        self.target_layout = Layout(partition_by=("load_date",), bucket_by=(KEY,), num_buckets=buckets)
+        self.buckets = buckets or default_buckets(spark)
+        self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
+        self.target_layout = Layout(partition_by=("load_date",), bucket_by=(KEY,), num_buckets=self.buckets)
 
     # ---------------------------------------------------------------- tables
     @property
@@ -188,7 +198,9 @@ class TransactionsMart(DailyMart):
     def stage_calc_inc(self, d: dt.date) -> DataFrame:
         staged = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
         obs = Observation("increment")
-        inc = changes.increment(staged, self.target(), [KEY], COMPARED).observe(
+        # Each update carries the partition (load date) holding its target row,
+        # so the move finds the partitions it rewrites without scanning the target.
+        inc = changes.increment(staged, self.target(), [KEY], COMPARED, carry={"load_date": PREVIOUS}).observe(
             obs, F.count_if(F.col("op") == "I").alias("i"), F.count_if(F.col("op") == "U").alias("u")
         )
         write_table(inc, self.inc_table, self.keyed)
@@ -220,19 +232,21 @@ class TransactionsMart(DailyMart):
 
         Returns False when the target did not exist yet and was simply created.
         """
-        inc = self.spark.table(self.inc_table).select(*TXN_COLUMNS, "op")
+        inc = self.spark.table(self.inc_table)
+        rows = inc.select(*TXN_COLUMNS)
         target = self.target()
         if target is None:
-            write_table(inc.drop("op"), self.target_table, self.target_layout)
+            write_table(rows, self.target_table, self.target_layout)
             return False
-        keys = inc.select(KEY)
-        # Partitions holding the current row of a changed transaction (a small
-        # set of dates: one row per date is fetched), plus the new date.
-        touched = [r[0] for r in target.join(keys, KEY, "left_semi").select("load_date").distinct().collect()]
+        # Partitions holding the current row of an updated transaction, read
+        # off the increment (one row per date is fetched), plus the new date.
+        touched = [r[0] for r in inc.where(F.col(PREVIOUS).isNotNull()).select(PREVIOUS).distinct().collect()]
         affected = sorted(set(touched) | {d})
-        kept = target.where(F.col("load_date").isin(affected)).join(keys, KEY, "left_anti")
+        # Only the affected partitions are read (partition pruning); the anti
+        # join pairs buckets of two tables bucketed alike, with no exchange.
+        kept = target.where(F.col("load_date").isin(affected)).join(inc.select(KEY), KEY, "left_anti")
         work = work_table_name(self.target_table)
-        write_table(kept.unionByName(inc.drop("op")), work, self.target_layout)
+        write_table(kept.unionByName(rows), work, self.target_layout)
         dates = ",".join(x.isoformat() for x in affected)
         self.spark.sql(
             f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}', 'martforge.dates' = '{dates}')"
@@ -244,9 +258,11 @@ class TransactionsMart(DailyMart):
         work = work_table_name(self.target_table)
         props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {work}").collect()}
         affected = [x for x in props.get("martforge.dates", "").split(",") if x]
-        rows = self.spark.table(work)
-        present = {r[0].isoformat() for r in rows.select("load_date").distinct().collect()}
-        replace_partitions(rows, self.target_table)
+        # The work table's partitions come from the catalog, not from a scan.
+        present = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {work}").collect()}
+        # Read bucket by bucket, so each task writes one file per date and bucket.
+        with session_conf(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+            replace_partitions(self.spark.table(work), self.target_table)
         for x in affected:
             if x not in present:
                 self.spark.sql(f"ALTER TABLE {self.target_table} DROP IF EXISTS PARTITION (load_date = DATE '{x}')")
@@ -256,7 +272,6 @@ class TransactionsMart(DailyMart):
     def final_check(self, d: dt.date) -> list:
         return self.gate("final_check", self.spark.table(self.target_table), "dm.transactions", d)
 
-
     # ---------------------------------------------------------------- bulk
     def backfill(self, through: dt.date) -> DataFrame:
         """Build the target as the daily chain leaves it after ``through``, in one pass.
@@ -272,16 +287,24 @@ class TransactionsMart(DailyMart):
         """
         through = _as_date(through)
         lines = self.feed.where(F.col("load_date") <= F.lit(through)).where(F.col(KEY).isNotNull())
-        staged = stage_rows(lines)
+        self.reset()
+        # The feed is staged once, into a work table bucketed on the key: the
+        # gates, the change history and the last change all read it, and the
+        # key-partitioned window and aggregate need no further exchange.
+        work = self.name(BACKFILL_WORK)
+        write_table(stage_rows(lines), work, self.keyed)
+        staged = self.spark.table(work).select(*TXN_COLUMNS)
         failing = self._failing_dates(staged, "stg.transactions")
         if failing:
             staged = staged.where(~F.col("load_date").isin(failing))
         changed = history_of_changes(staged)
         if self._failing_dates(changed, "inc.transactions"):
+            drop_table(self.spark, work)
             raise RuntimeError("increment gate fails in the backfill range; load day by day")
         target = latest_per_key(changed.drop("op"), [KEY], ["load_date"], VALUE_COLUMNS)
-        self.reset()
-        write_table(target.select(*TXN_COLUMNS), self.target_table, self.target_layout)
+        # Rows leave the aggregate still in their bucket's partition: no new shuffle.
+        write_table(target.select(*TXN_COLUMNS), self.target_table, replace(self.target_layout, prepartitioned=True))
+        drop_table(self.spark, work)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.spark.table(self.target_table).select(*TXN_COLUMNS)
 
