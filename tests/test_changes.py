@@ -86,3 +86,14 @@ def test_snapshot_and_as_of_attach(spark):
     facts = spark.createDataFrame([(10, 1, D1), (11, 1, D2), (12, 2, D1), (13, None, D1)], "id int, k int, d date")
     out = {r["id"]: r["v"] for r in changes.attach_as_of(facts, hist, ["k"], "d", ["v"]).collect()}
     assert out == {10: "x", 11: "y", 12: None, 13: None}
+
+
+def test_increment_carries_target_columns(spark):
+    target = spark.createDataFrame([(1, 10, D1), (2, 20, D1)], "k int, v int, d date")
+    staged = spark.createDataFrame([(1, 10, D2), (2, 21, D2), (3, 30, D2)], "k int, v int, d date")
+    inc = changes.increment(staged, target, ["k"], ["v"], carry={"d": "target_d"})
+    assert inc.columns == ["k", "v", "d", "op", "target_d"]
+    assert sorted(tuple(r) for r in inc.collect()) == [(2, 21, D2, "U", D1), (3, 30, D2, "I", None)]
+    first = changes.increment(staged, None, ["k"], ["v"], carry={"d": "target_d"})
+    assert dict(first.dtypes)["target_d"] == "date"
+    assert {r["target_d"] for r in first.collect()} == {None}

@@ -180,3 +180,25 @@ def test_customer_chain_matches_rebuild(spark):
     )
     with pytest.raises(ValueError):
         m.stage_hist(day(2))
+
+
+def test_move_rewrites_only_touched_partitions(spark, feed, rules):
+    import os
+
+    from martforge.operators import tables
+
+    m = TransactionsMart(spark, feed, rules, prefix="tm7", source_id="t7", buckets=4)
+    m.run([day(1), day(2)])
+    root = tables.table_location(spark, m.target_table).replace("file:", "")
+
+    def files():
+        return {p: sorted(os.listdir(os.path.join(root, p))) for p in os.listdir(root) if p.startswith("load_date=")}
+
+    before = files()
+    # Day 3 changes transaction 1 (its row sits in day 2's partition) and adds transaction 4.
+    m.run_day(day(3))
+    after = files()
+    assert after["load_date=2026-09-01"] == before["load_date=2026-09-01"]  # untouched: same files
+    assert "load_date=2026-09-03" in after
+    moved = {r["transaction_id"]: r["load_date"] for r in spark.table(m.target_table).collect()}
+    assert moved == {1: day(3), 2: day(1), 3: day(2), 4: day(3)}
