@@ -197,10 +197,19 @@ class TransactionsMart(DailyMart):
 
     def stage_calc_inc(self, d: dt.date) -> DataFrame:
         staged = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
+        target = self.target()
+        if target is not None:
+            # Probe the target with its key and partition columns only (a
+            # bucket-by-bucket semi join, one row per date fetched); the
+            # increment then reads whole rows of just the partitions that hold
+            # a staged transaction.
+            probe = target.select(KEY, "load_date").join(staged.select(KEY), KEY, "left_semi")
+            touched = [r[0] for r in probe.select("load_date").distinct().collect()]
+            target = target.where(F.col("load_date").isin(touched)) if touched else None
         obs = Observation("increment")
         # Each update carries the partition (load date) holding its target row,
         # so the move finds the partitions it rewrites without scanning the target.
-        inc = changes.increment(staged, self.target(), [KEY], COMPARED, carry={"load_date": PREVIOUS}).observe(
+        inc = changes.increment(staged, target, [KEY], COMPARED, carry={"load_date": PREVIOUS}).observe(
             obs, F.count_if(F.col("op") == "I").alias("i"), F.count_if(F.col("op") == "U").alias("u")
         )
         write_table(inc, self.inc_table, self.keyed)
