@@ -208,13 +208,34 @@ class _Plan:
     def __init__(self, schema: T.StructType):
         self.schema = schema
         self.aggs: list[str] = ["count(1) AS __rows"]
+        # How partial values of each metric combine: counts add (0 when there
+        # are no parts), sums add, minima and maxima take the extreme.
+        self.kinds: list[str] = ["count"]
         self.rows: list[str] = []
 
-    def metric(self, expr: str) -> str:
+    def metric(self, expr: str, kind: str = "count") -> str:
         name = f"__m{len(self.aggs)}"
         self.aggs.append(f"{expr} AS {name}")
+        self.kinds.append(kind)
         return name
 
+    def names(self) -> list[str]:
+        return [a.rsplit(" AS ", 1)[1] for a in self.aggs]
+
+    def merged(self) -> list[str]:
+        """Aggregates combining partial metrics of several parts into one."""
+        out = []
+        for name, kind in zip(self.names(), self.kinds):
+            expr = f"coalesce(sum({name}), 0)" if kind == "count" else f"{kind}({name})"
+            out.append(f"{expr} AS {name}")
+        return out
+
+    def fingerprint(self) -> str:
+        """Identifies the metrics: equal rules over an equal schema give equal text."""
+        import hashlib
+
+        return hashlib.sha1("|".join(self.aggs).encode()).hexdigest()
+
     def dtype(self, column: str) -> T.DataType:
         try:
             return self.schema[column].dataType
@@ -264,23 +285,59 @@ def _add_rule(plan: _Plan, rule: Rule) -> None:
                 plan.row(rule, "range", c, bad, None, 0, f"{bad} = 0")
             if rule.sum_value is not None:
                 if isinstance(dt, T.DecimalType):
-                    total = plan.metric(f"sum({col})")
+                    total = plan.metric(f"sum({col})", "sum")
                     passed = f"abs({total} - {_declit(rule.sum_value)}) <= {_declit(rule.sum_tolerance)}"
                 elif isinstance(dt, _INTEGRAL):
-                    total = plan.metric(f"sum(CAST({col} AS DECIMAL(38,0)))")
+                    total = plan.metric(f"sum(CAST({col} AS DECIMAL(38,0)))", "sum")
                     passed = f"abs({total} - {_declit(rule.sum_value)}) <= {_declit(rule.sum_tolerance)}"
                 else:
-                    total = plan.metric(f"sum(CAST({col} AS DOUBLE))")
+                    total = plan.metric(f"sum(CAST({col} AS DOUBLE))", "sum")
                     passed = f"abs({total} - {_dbl(rule.sum_value)}) <= {_dbl(rule.sum_tolerance)}"
                 plan.row(rule, "sum", c, total, rule.sum_value, rule.sum_value, passed)
             if lo is not None:
-                m = plan.metric(f"min({col})")
+                m = plan.metric(f"min({col})", "min")
                 plan.row(rule, "min", c, m, lo, None, f"({m} IS NULL OR {m} >= {_bound(lo, dt)})")
             if hi is not None:
-                m = plan.metric(f"max({col})")
+                m = plan.metric(f"max({col})", "max")
                 plan.row(rule, "max", c, m, None, hi, f"({m} IS NULL OR {m} <= {_bound(hi, dt)})")
 
 
+def _plan_of(schema: T.StructType, rules: Sequence[Rule]) -> _Plan:
+    plan = _Plan(schema)
+    for rule in rules:
+        _add_rule(plan, rule)
+    return plan
+
+
+def measure(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """The rules' raw metrics over ``df`` (per group with ``by``), before any verdict.
+
+    Every metric is a count, sum, minimum or maximum, so metrics measured on
+    parts of a table combine into the table's own (:func:`report_of_parts`):
+    a partitioned table can keep one row of metrics per partition and
+    re-measure only the partitions a load rewrites.
+    """
+    plan = _plan_of(df.schema, rules)
+    aggs = [F.expr(a) for a in plan.aggs]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def metrics_fingerprint(schema: T.StructType, rules: Sequence[Rule]) -> str:
+    """Identifies what :func:`measure` computes for these rules and schema."""
+    return _plan_of(schema, rules).fingerprint()
+
+
+def report_of_parts(parts: DataFrame, schema: T.StructType, rules: Sequence[Rule]) -> DataFrame:
+    """The report :func:`evaluate` gives for a whole table, from its parts' metrics.
+
+    ``parts`` holds one row of :func:`measure` output per part (extra columns
+    are ignored); ``schema`` is the measured table's.  No parts is an empty table.
+    """
+    plan = _plan_of(schema, rules)
+    merged = parts.agg(*[F.expr(a) for a in plan.merged()])
+    return merged.selectExpr("inline(array(" + ", ".join(plan.rows) + "))")
+
+
 def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Measure every rule over ``df`` in one aggregate; one report row per measurement.
 
@@ -292,9 +349,7 @@ def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Da
         spark = df.sparkSession
         fields = [df.schema[c] for c in by] + list(REPORT_SCHEMA.fields)
         return spark.createDataFrame([], T.StructType(fields))
-    plan = _Plan(df.schema)
-    for rule in rules:
-        _add_rule(plan, rule)
+    plan = _plan_of(df.schema, rules)
     aggs = [F.expr(a) for a in plan.aggs]
     metrics = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return metrics.selectExpr(*[_q(b) for b in by], "inline(array(" + ", ".join(plan.rows) + "))")

@@ -91,8 +91,10 @@ class DailyMart:
             self._rules_cache[logical_table] = stored + list(self.extra_rules.get(logical_table, ()))
         return self._rules_cache[logical_table]
 
-    def gate(self, gate: str, checked: DataFrame, logical_table: str, load_date) -> list:
-        rows, ok = run_gate(checked, self.rules_for(logical_table), gate, load_date, self.reports, self.log_key)
+    def gate(self, gate: str, checked: DataFrame, logical_table: str, load_date,
+             report: DataFrame | None = None) -> list:
+        rows, ok = run_gate(checked, self.rules_for(logical_table), gate, load_date, self.reports, self.log_key,
+                            report=report)
         if not ok:
             raise GateFailed(gate, load_date, rows)
         return rows

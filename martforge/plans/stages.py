@@ -290,14 +290,18 @@ def run_gate(
     load_date,
     report_table: str | None = None,
     mart: str = "",
+    report: DataFrame | None = None,
 ) -> tuple[list, bool]:
     """Measure ``checked`` with ``rules`` in one scan and append the report.
 
-    Returns the report rows (one per rule and measurement -- a handful, so
-    they are fetched) and the verdict: every critical row passed.
+    A ``report`` already derived for ``checked`` (from kept partial metrics)
+    is used as given.  Returns the report rows (one per rule and measurement
+    -- a handful, so they are fetched) and the verdict: every critical row
+    passed.
     """
     spark = checked.sparkSession
-    report = quality.evaluate(checked, rules)
+    if report is None:
+        report = quality.evaluate(checked, rules)
     rows = report.collect()
     if report_table is not None and rows:
         d = _as_date(load_date)

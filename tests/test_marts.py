@@ -202,3 +202,20 @@ def test_move_rewrites_only_touched_partitions(spark, feed, rules):
     assert "load_date=2026-09-03" in after
     moved = {r["transaction_id"]: r["load_date"] for r in spark.table(m.target_table).collect()}
     assert moved == {1: day(3), 2: day(1), 3: day(2), 4: day(3)}
+
+
+def test_final_gate_from_kept_metrics_equals_a_full_scan(spark, feed, rules):
+    from martforge.operators import quality
+
+    m = TransactionsMart(spark, feed, rules, prefix="tm8", source_id="t8", buckets=4,
+                         extra_rules={"dm.transactions": [quality.numeric("amount", min=0, max=11, sum=100, rule_id=98)]})
+    outcomes = m.run(m.load_dates())
+    assert all(o.ok for o in outcomes)
+    target = spark.table(m.target_table).select(*TXN_COLUMNS)
+    rules_ = m.rules_for("dm.transactions")
+    full = sorted(tuple(r) for r in quality.evaluate(target, rules_).collect())
+    kept = m.kept_metrics()
+    assert kept is not None and kept.count() == len({r["load_date"] for r in target.collect()})
+    assert sorted(tuple(r) for r in quality.report_of_parts(kept, target.schema, rules_).collect()) == full
+    gated = m.gate_report(day(4), "final_check").collect()
+    assert sorted(tuple(r) for r in gated) == full

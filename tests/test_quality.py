@@ -138,3 +138,24 @@ def test_rules_from_table_and_grouped_measure(spark):
     assert by_day[("d1", "null_keys")]["passed"] is False
     assert by_day[("d2", "null_keys")]["passed"] is True
     assert by_day[("d1", "max")]["observed"] == 20 and by_day[("d1", "max")]["row_count"] == 2
+
+
+def test_metrics_of_parts_combine_into_the_whole(spark, suite_table):
+    from pyspark.sql import functions as F
+
+    rules = [
+        quality.null_percentage(["col1", "col2"], 5.0, rule_id=1),
+        quality.null_keys(["id", "col2"], critical=True, rule_id=2),
+        quality.numeric("age", min=18, max=98, rule_id=3),
+        quality.numeric("price", sum=1000, min=10, rule_id=4),
+    ]
+    parts = suite_table.withColumn("part", F.col("id") % 3)
+    kept = quality.measure(parts, rules, by=["part"])
+    whole = quality.report_of_parts(kept, suite_table.schema, rules)
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in quality.evaluate(suite_table, rules).collect())
+    # No parts at all is an empty table: NULL shares pass, counts are 0, the sum is NULL.
+    empty = suite_table.where("false")
+    none = quality.report_of_parts(kept.where("false"), suite_table.schema, rules)
+    assert sorted(tuple(r) for r in none.collect()) == sorted(tuple(r) for r in quality.evaluate(empty, rules).collect())
+    assert quality.metrics_fingerprint(suite_table.schema, rules) == quality.metrics_fingerprint(suite_table.schema, list(rules))
+    assert quality.metrics_fingerprint(suite_table.schema, rules[:2]) != quality.metrics_fingerprint(suite_table.schema, rules)
