@@ -31,12 +31,16 @@ from martforge.operators import changes
 from martforge.operators.tables import (
     Layout,
     default_buckets,
+    drop_table,
     finish_version,
+    partition_columns,
     pending_publish,
+    publish,
     publish_version,
     replace_partitions,
     table_exists,
     truncate_table,
+    work_table_name,
     write_table,
 )
 from martforge.operators.versions import latest_unique_per_key
@@ -48,6 +52,13 @@ STAGED_COLUMNS = [KEY, *ATTRIBUTES, "updated_at", "extract_date"]
 EXTRACT_COLUMNS = [KEY, "extract_date", *ATTRIBUTES, "updated_at"]
 HISTORY_COLUMNS = [KEY, *ATTRIBUTES, "valid_from", "valid_to"]
 
+# The history keeps one directory per ``valid_to``.  A closed version never
+# changes again, so a day's load reads only the open versions (the NULL
+# partition) and rewrites only them and the versions it closes, however long
+# the history has grown.  Writes rebalance on ``valid_to``: adaptive execution
+# splits the large open partition over many tasks and merges small ones.
+HISTORY_LAYOUT = Layout(partition_by=("valid_to",))
+
 
 def daily_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per customer and extract date, and the (customer, date) pairs set aside.
@@ -182,19 +193,50 @@ class CustomersMart(DailyMart):
         return self.spark.table(self.target_table).select(*STAGED_COLUMNS)
 
     def stage_hist(self, d):
+        """Close changed open versions at ``d`` and open their successors.
+
+        Only the open partition and ``d``'s partition are rewritten: their new
+        content is written in full to a tagged work table first, then swapped
+        in, so a stop at any point is finished from the work table on restart.
+        """
         tag = f"{self.log_key}|{d.isoformat()}"
-        if pending_publish(self.spark, self.hist_table, tag):
-            finish_version(self.spark, self.hist_table)
-            return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
-        hist = self.history()
-        if hist is not None:
-            latest = hist.agg(F.max("valid_from")).first()[0]
-            if latest is not None and d < latest:
-                raise ValueError(f"load date {d} is earlier than the history's latest valid_from {latest}")
-        new = changes.extend_history(hist, self.target(), [KEY], ATTRIBUTES, d)
-        publish_version(new.select(*HISTORY_COLUMNS), self.hist_table, self.keyed, tag=tag)
+        if pending_publish(self.spark, self.hist_table, tag) or self.prepare_hist(d, tag):
+            work = work_table_name(self.hist_table)
+            replace_partitions(self.spark.table(work), self.hist_table)
+            drop_table(self.spark, work)
         return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
 
+    def prepare_hist(self, d: dt.date, tag: str) -> bool:
+        """Write the new open versions and ``d``'s closed versions to the work table.
+
+        Returns False when the history was written directly instead: on the
+        first load, or once when a history stored in another layout is
+        converted to the partitioned one.
+        """
+        hist = self.history()
+        target = self.target()
+        if hist is None:
+            new = changes.extend_history(None, target, [KEY], ATTRIBUTES, d)
+            write_table(new.select(*HISTORY_COLUMNS), self.hist_table, HISTORY_LAYOUT)
+            return False
+        # A customer's latest valid_from is that of its open version.
+        open_v = hist.where(F.col("valid_to").isNull())
+        latest = open_v.agg(F.max("valid_from")).first()[0]
+        if latest is not None and d < latest:
+            raise ValueError(f"load date {d} is earlier than the history's latest valid_from {latest}")
+        if partition_columns(self.spark, self.hist_table) != ["valid_to"]:
+            new = changes.extend_history(hist, target, [KEY], ATTRIBUTES, d)
+            publish(new.select(*HISTORY_COLUMNS), self.hist_table, HISTORY_LAYOUT)
+            return False
+        new = changes.extend_history(open_v, target, [KEY], ATTRIBUTES, d).select(*HISTORY_COLUMNS)
+        # Versions a finished earlier run of ``d`` closed stay in d's partition.
+        closed_today = hist.where(F.col("valid_to") == F.lit(d)).select(*HISTORY_COLUMNS)
+        work = work_table_name(self.hist_table)
+        drop_table(self.spark, work)
+        write_table(new.unionByName(closed_today), work, HISTORY_LAYOUT)
+        self.spark.sql(f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}')")
+        return True
+
     def final_check(self, d):
         return self.gate("final_check", self.spark.table(self.hist_table), "hist.customers", d)
 
@@ -227,7 +269,7 @@ class CustomersMart(DailyMart):
         )
         self.reset()
         publish_version(opened.select(*STAGED_COLUMNS), self.target_table, self.keyed)
-        publish_version(hist, self.hist_table, self.keyed)
+        publish_version(hist, self.hist_table, HISTORY_LAYOUT)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
 
 

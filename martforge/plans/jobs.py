@@ -166,9 +166,13 @@ def learned_range_rules(spark, folder):
 
 
 def cust_hist_rebuild(spark, folder):
-    """Rebuild the whole customer history in one pass and overwrite hist.customers with it."""
+    """Rebuild the whole customer history in one pass and overwrite hist.customers with it.
+
+    The table gets the daily load's layout (one directory per ``valid_to``),
+    so the next day's load continues it partition by partition.
+    """
     hist = customers.rebuild_history(_t(spark, folder, "customer_extract"))
-    tables.write_table(hist, "hist.customers", Layout(bucket_by=("customer_id",), num_buckets=tables.default_buckets(spark)))
+    tables.write_table(hist, "hist.customers", customers.HISTORY_LAYOUT)
     return spark.table("hist.customers").select(*customers.HISTORY_COLUMNS)
 
 

@@ -182,6 +182,55 @@ def test_customer_chain_matches_rebuild(spark):
         m.stage_hist(day(2))
 
 
+def test_history_day_rewrites_only_open_and_closing_partitions(spark):
+    import os
+
+    from martforge.operators import tables
+
+    def row(cid, d, name):
+        return (cid, day(d), name, 30, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
+
+    # Made-up extracts: customer 1 changes on days 2 and 4, customer 2 on day 3, customer 3 never.
+    rows = [
+        row(1, 1, "A"), row(2, 1, "B"), row(3, 1, "C"),
+        row(1, 2, "A2"), row(2, 2, "B"), row(3, 2, "C"),
+        row(1, 3, "A2"), row(2, 3, "B3"), row(3, 3, "C"),
+        row(1, 4, "A4"), row(2, 4, "B3"), row(3, 4, "C"),
+    ]
+    extract = spark.createDataFrame(rows, EXTRACT_SCHEMA)
+    m = CustomersMart(spark, extract, None, prefix="cm3", source_id="c3", buckets=4)
+    m.run([day(1), day(2), day(3)])
+    assert tables.partition_columns(spark, m.hist_table) == ["valid_to"]
+    root = tables.table_location(spark, m.hist_table).replace("file:", "")
+
+    def files():
+        return {p: sorted(os.listdir(os.path.join(root, p))) for p in os.listdir(root) if p.startswith("valid_to=")}
+
+    before = files()
+    m.run_day(day(4))
+    after = files()
+    # Closed partitions of earlier days keep their files; day 4 closes customer 1's version.
+    assert after["valid_to=2026-09-02"] == before["valid_to=2026-09-02"]
+    assert after["valid_to=2026-09-03"] == before["valid_to=2026-09-03"]
+    assert "valid_to=2026-09-04" in after and "valid_to=2026-09-04" not in before
+    expected = sorted(tuple(r) for r in rebuild_history(extract).collect())
+    hist = lambda: sorted(tuple(r) for r in spark.table(m.hist_table).select(*HISTORY_COLUMNS).collect())
+    assert hist() == expected
+
+    # A rerun of the last day changes nothing, and keeps that day's closed versions.
+    m.stage_hist(day(4))
+    assert hist() == expected
+
+    # A stop after the work table was written: the next run finishes from it.
+    n = CustomersMart(spark, extract, None, prefix="cm4", source_id="c4", buckets=4)
+    n.run([day(1), day(2), day(3)])
+    n.run_day(day(4), stop_before="stage_hist")
+    assert n.prepare_hist(day(4), f"{n.log_key}|{day(4).isoformat()}")
+    n.run_day(day(4))
+    assert sorted(tuple(r) for r in spark.table(n.hist_table).select(*HISTORY_COLUMNS).collect()) == expected
+    assert not tables.table_exists(spark, tables.work_table_name(n.hist_table))
+
+
 def test_move_rewrites_only_touched_partitions(spark, feed, rules):
     import os
 
