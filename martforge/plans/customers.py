@@ -45,6 +45,7 @@ from martforge.operators.tables import (
 )
 from martforge.operators.versions import latest_unique_per_key
 from martforge.plans.daily import DailyMart
+from martforge.plans.stages import PartitionMetrics
 
 KEY = "customer_id"
 ATTRIBUTES = ["full_name", "age", "email", "city", "segment", "status", "credit_limit"]
@@ -58,6 +59,8 @@ HISTORY_COLUMNS = [KEY, *ATTRIBUTES, "valid_from", "valid_to"]
 # the history has grown.  Writes rebalance on ``valid_to``: adaptive execution
 # splits the large open partition over many tasks and merges small ones.
 HISTORY_LAYOUT = Layout(partition_by=("valid_to",))
+# Partial metrics of the final gate's rules, one row per history partition.
+HISTORY_METRICS = "ops.customers_history_metrics"
 
 
 def daily_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,6 +107,7 @@ class CustomersMart(DailyMart):
         "dm.customers__work",
         "hist.customers",
         "hist.customers__work",
+        HISTORY_METRICS,
     )
 
     def __init__(self, spark: SparkSession, extract: DataFrame, rules: DataFrame | None,
@@ -203,6 +207,9 @@ class CustomersMart(DailyMart):
         if pending_publish(self.spark, self.hist_table, tag) or self.prepare_hist(d, tag):
             work = work_table_name(self.hist_table)
             replace_partitions(self.spark.table(work), self.hist_table)
+            # The work table holds the new content of exactly the open and
+            # d's partitions: re-measure those for the final gate.
+            self.history_metrics().refresh(self.spark.table(work), [None, d])
             drop_table(self.spark, work)
         return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
 
@@ -237,8 +244,21 @@ class CustomersMart(DailyMart):
         self.spark.sql(f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}')")
         return True
 
+    def history_metrics(self) -> PartitionMetrics:
+        """The final gate's metrics of the history, kept per ``valid_to`` partition."""
+        return PartitionMetrics(self.spark, self.hist_table, self.name(HISTORY_METRICS), "valid_to",
+                                HISTORY_COLUMNS, self.rules_for("hist.customers"))
+
     def final_check(self, d):
-        return self.gate("final_check", self.spark.table(self.hist_table), "hist.customers", d)
+        """Gate the whole history from per-partition metrics.
+
+        Only the partitions a date rewrote are measured again (in
+        ``stage_hist``); a history written whole is measured whole once.
+        """
+        hist = self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
+        if not self.rules_for("hist.customers") or partition_columns(self.spark, self.hist_table) != ["valid_to"]:
+            return self.gate("final_check", hist, "hist.customers", d)
+        return self.gate("final_check", hist, "hist.customers", d, report=self.history_metrics().report())
 
     # ---------------------------------------------------------------- bulk
     def backfill(self, through) -> None:

@@ -41,7 +41,6 @@ from martforge.operators.tables import (
     default_buckets,
     drop_table,
     pending_publish,
-    publish_version,
     replace_partitions,
     session_conf,
     table_exists,
@@ -51,7 +50,7 @@ from martforge.operators.tables import (
 )
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
 from martforge.plans.daily import DailyMart
-from martforge.plans.stages import _as_date
+from martforge.plans.stages import PartitionMetrics, _as_date
 
 KEY = "transaction_id"
 VALUE_COLUMNS = [c for c in TXN_COLUMNS if c != KEY]
@@ -60,7 +59,6 @@ COMPARED = [c for c in TXN_COLUMNS if c not in (KEY, "load_date")]
 FEED_COLUMNS = list(TXN_COLUMNS) + list(DELIVERY_COLUMNS)
 # Partial metrics of the final gate's rules, one row per target partition.
 TARGET_METRICS = "ops.transactions_target_metrics"
-FINGERPRINT = "martforge.metrics"
 # Work table of the one-pass backfill: staged rows of every date.
 BACKFILL_WORK = "stg.transactions_backfill"
 # Increment column: load date of the target row an update replaces (NULL for inserts).
@@ -284,8 +282,7 @@ class TransactionsMart(DailyMart):
         self.spark.catalog.refreshTable(self.target_table)
         # The work table holds the new content of exactly the affected
         # partitions: re-measure those for the final gate before dropping it.
-        if self.kept_metrics() is not None:
-            self.store_metrics(self.spark.table(work).select(*TXN_COLUMNS), [dt.date.fromisoformat(x) for x in affected])
+        self.metrics().refresh(self.spark.table(work), [dt.date.fromisoformat(x) for x in affected])
         drop_table(self.spark, work)
 
     # ---------------------------------------------------------------- final gate
@@ -296,31 +293,14 @@ class TransactionsMart(DailyMart):
     def _final_rules(self) -> list:
         return self.rules_for("dm.transactions")
 
-    def _target_schema(self):
-        return self.spark.table(self.target_table).select(*TXN_COLUMNS).schema
+    def metrics(self) -> PartitionMetrics:
+        """The final gate's metrics of the target, kept per load-date partition."""
+        return PartitionMetrics(self.spark, self.target_table, self.metrics_table, "load_date", TXN_COLUMNS,
+                                self._final_rules())
 
     def kept_metrics(self) -> DataFrame | None:
-        """The kept per-partition metrics, when they were measured for the current rules."""
-        if not table_exists(self.spark, self.metrics_table):
-            return None
-        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.metrics_table}").collect()}
-        want = quality.metrics_fingerprint(self._target_schema(), self._final_rules())
-        return self.spark.table(self.metrics_table) if props.get(FINGERPRINT) == want else None
-
-    def store_metrics(self, rows: DataFrame, dates: list[dt.date] | None = None) -> None:
-        """Measure the final gate's rules per partition of ``rows`` and keep the result.
-
-        With ``dates``, ``rows`` is the new content of those partitions and
-        only their metrics are replaced (one row per date, a small table);
-        without, ``rows`` is the whole target.
-        """
-        rules = self._final_rules()
-        new = quality.measure(rows, rules, by=["load_date"])
-        if dates is not None:
-            new = self.spark.table(self.metrics_table).where(~F.col("load_date").isin(dates)).unionByName(new)
-        publish_version(new, self.metrics_table, Layout())
-        fp = quality.metrics_fingerprint(self._target_schema(), rules)
-        self.spark.sql(f"ALTER TABLE {self.metrics_table} SET TBLPROPERTIES ('{FINGERPRINT}' = '{fp}')")
+        """The kept per-partition metrics, when they were measured for the current rules and target."""
+        return self.metrics().kept()
 
     def final_check(self, d: dt.date) -> list:
         """Gate the whole target from per-partition metrics.
@@ -333,12 +313,7 @@ class TransactionsMart(DailyMart):
         rules = self._final_rules()
         if not rules:
             return self.gate("final_check", target, "dm.transactions", d)
-        parts = self.kept_metrics()
-        if parts is None:
-            self.store_metrics(target)
-            parts = self.spark.table(self.metrics_table)
-        report = quality.report_of_parts(parts, target.schema, rules)
-        return self.gate("final_check", target, "dm.transactions", d, report=report)
+        return self.gate("final_check", target, "dm.transactions", d, report=self.metrics().report())
 
     # ---------------------------------------------------------------- bulk
     def backfill(self, through: dt.date) -> DataFrame:

@@ -182,6 +182,44 @@ def test_customer_chain_matches_rebuild(spark):
         m.stage_hist(day(2))
 
 
+def test_history_gate_from_kept_metrics_equals_a_full_scan(spark):
+    from martforge.operators import tables
+
+    def row(cid, d, name, age):
+        return (cid, day(d), name, age, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
+
+    # Made-up extracts: ages change over the days, one is NULL, so several partitions carry metrics.
+    rows = [
+        row(1, 1, "A", 20), row(2, 1, "B", None), row(3, 1, "C", 70),
+        row(1, 2, "A", 21), row(2, 2, "B", 40), row(3, 2, "C", 70),
+        row(1, 3, "A", 22), row(2, 3, "B", 40), row(3, 3, "C", 71),
+    ]
+    extract = spark.createDataFrame(rows, EXTRACT_SCHEMA)
+    extra = {"hist.customers": [quality.null_keys(["customer_id", "valid_from"], critical=True, rule_id=1),
+                                quality.null_percentage(["age"], threshold=5.0, rule_id=2),
+                                quality.numeric("age", min=21, max=70, sum=300, rule_id=3)]}
+    m = CustomersMart(spark, extract, None, prefix="cm5", source_id="c5", buckets=4, extra_rules=extra)
+    outcomes = m.run(m.load_dates())
+    assert all(o.ok for o in outcomes)
+    hist = spark.table(m.hist_table).select(*HISTORY_COLUMNS)
+    rules_ = m.rules_for("hist.customers")
+    full = sorted(tuple(r) for r in quality.evaluate(hist, rules_).collect())
+    kept = m.history_metrics().kept()
+    # One metrics row per partition: the open versions and each closing day.
+    assert kept is not None and kept.count() == len({r["valid_to"] for r in hist.collect()})
+    assert sorted(tuple(r) for r in m.gate_report(day(3), "final_check").collect()) == full
+    # Day 2's gate, from metrics updated by the partition-local move, equals a scan of that day's history.
+    hist2 = rebuild_history(extract.where(f"extract_date <= DATE'{day(2)}'"))
+    assert sorted(tuple(r) for r in m.gate_report(day(2), "final_check").collect()) == sorted(
+        tuple(r) for r in quality.evaluate(hist2, rules_).collect()
+    )
+    # A whole rewrite of the history (as the one-pass rebuild job does) makes the kept metrics stale.
+    tables.write_table(hist.where("customer_id <> 3"), m.hist_table + "_copy")
+    tables.write_table(spark.table(m.hist_table + "_copy"), m.hist_table,
+                       tables.Layout(partition_by=("valid_to",)))
+    assert m.history_metrics().kept() is None
+
+
 def test_history_day_rewrites_only_open_and_closing_partitions(spark):
     import os
 
