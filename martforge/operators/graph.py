@@ -21,34 +21,76 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
 
 
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its neighbourhood."""
+    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (
+        both.where(F.col("v") > F.col("u"))
+        .join(least, "u")
+        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are linked to the smallest of them."""
+    down = e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = down.join(least, "u").select("v", "m")
+    centre = least.select(F.col("u").alias("v"), "m")
+    return (
+        spokes.unionByName(centre)
+        .where(F.col("v") != F.col("m"))
+        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every component is a star around its smallest node.
+
+    True when each larger endpoint has exactly one edge and is never a
+    smaller endpoint: then each edge joins a leaf to a centre smaller than
+    it, and a centre is the smallest node of its star.  One aggregate.
+    """
+    ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("h"), F.lit(0).alias("l")).unionByName(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("h"), F.lit(1).alias("l"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("h").alias("h"), F.sum("l").alias("l"))
+    return per_node.where((F.col("h") > 1) | ((F.col("h") > 0) & (F.col("l") > 0))).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Undirected connected components: (node, component_id, component_size).
 
-    ``component_id`` is the smallest node id of the component.  Each round
-    every node takes the smallest label among itself and its neighbours
-    (min-label propagation); rounds stop when no label changes.
+    ``component_id`` is the smallest node id of the component.  Edges are
+    kept as (larger, smaller) pairs and rewritten by alternating large-star
+    and small-star steps (joins and min-aggregates over the edge list); both
+    keep every component connected, and together they reach, in a number of
+    rounds polylogarithmic in the node count, a fixed point where every
+    component is a star around its smallest node; rounds stop as soon as the
+    edges form such stars.  Unlike label propagation, the rounds do not grow
+    with the length of paths.  A hub node's edges are
+    spread by the partial aggregates and adaptive skew-join splitting.
     """
     _ensure_checkpoint_dir(edges)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
-    labels = nodes.where(F.col("node").isNotNull()).distinct().withColumn("label", F.col("node")).checkpoint()
+    e = edges.select(
+        F.greatest(F.col(src), F.col(dst)).alias("hi"), F.least(F.col(src), F.col(dst)).alias("lo")
+    ).where(F.col("hi").isNotNull() & F.col("lo").isNotNull() & (F.col("hi") != F.col("lo")))
+    e = e.distinct().checkpoint()
     for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
+    nodes = nodes.where(F.col("node").isNotNull()).distinct()
+    centre = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("lo"))
+    labels = nodes.join(centre, "node", "left").select("node", F.coalesce(F.col("lo"), F.col("node")).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component_id"), "component_size"

@@ -81,6 +81,47 @@ def test_dimension_join_heavy_keys(spark):
     assert inner.count() == facts.join(dim, "k").count()
 
 
+def test_components_cross_a_long_path_in_few_rounds(spark):
+    import random
+
+    # A path of 300 nodes with shuffled ids plus a separate pair: label
+    # propagation would need about 300 rounds, the star steps far fewer.
+    ids = list(range(1, 301))
+    random.Random(7).shuffle(ids)
+    edges = list(zip(ids, ids[1:])) + [(1000, 1001)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["node"]: (r["component_id"], r["component_size"])
+           for r in graph.connected_components(df, max_rounds=30).collect()}
+    want = {n: (1, 300) for n in ids} | {1000: (1000, 2), 1001: (1000, 2)}
+    assert got == want
+
+
+def test_components_random_graphs_match_union_find(spark):
+    import random
+
+    rng = random.Random(11)
+    for n_nodes, n_edges in ((40, 30), (120, 100), (200, 260)):
+        edges = [(rng.randint(1, n_nodes), rng.randint(1, n_nodes)) for _ in range(n_edges)]
+        parent = {}
+
+        def find(x):
+            while parent.setdefault(x, x) != x:
+                x = parent[x]
+            return x
+
+        for a, b in edges:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        members = {}
+        for n in {x for e in edges for x in e}:
+            members.setdefault(find(n), []).append(n)
+        want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
+        df = spark.createDataFrame(edges, "src bigint, dst bigint")
+        got = {r["node"]: (r["component_id"], r["component_size"]) for r in graph.connected_components(df).collect()}
+        assert got == want
+
+
 def test_components_brute_force(spark):
     edges = [(1, 2), (2, 3), (4, 5), (6, 6), (7, 8), (8, 9), (9, 7), (3, 10), (None, 11)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
