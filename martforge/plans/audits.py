@@ -7,7 +7,7 @@ log.  Quality reports apply single rules to source tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,8 +112,8 @@ def orphan_reference_report(
 TXN_TYPES = ("PURCHASE", "REFUND", "TRANSFER", "WITHDRAWAL", "FEE")
 
 
-def quarantine_rules(lines: DataFrame) -> DataFrame:
-    """One row per line and broken rule: (source_file, line_no, load_date, transaction_id, rule)."""
+def broken_rules() -> Column:
+    """The names of the quarantine rules a line breaks, as an array (empty for a clean line)."""
     rules = [
         ("null_transaction_id", F.col("transaction_id").isNull()),
         ("null_account_id", F.col("account_id").isNull()),
@@ -125,17 +125,24 @@ def quarantine_rules(lines: DataFrame) -> DataFrame:
         ),
         ("bad_fee", F.coalesce(F.isnan("fee") | (F.col("fee") < 0), F.lit(False))),
     ]
-    broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
-    )
-    return lines.select(*LINE_KEY, "load_date", "transaction_id", F.explode(broken).alias("rule"))
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def quarantine_rules(lines: DataFrame) -> DataFrame:
+    """One row per line and broken rule: (source_file, line_no, load_date, transaction_id, rule)."""
+    return lines.select(*LINE_KEY, "load_date", "transaction_id", F.explode(broken_rules()).alias("rule"))
 
 
 def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantine rows) of the distinct delivered lines."""
-    lines = distinct_lines(feed)
-    bad = quarantine_rules(lines)
-    clean = lines.join(bad.select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
+    """(clean lines, quarantine rows) of the distinct delivered lines.
+
+    The rules are evaluated once per line, in the same pass as the
+    de-duplication: clean lines are those whose list of broken rules is
+    empty, so no join between the two outputs is needed.
+    """
+    flagged = distinct_lines(feed).withColumn("__broken", broken_rules())
+    clean = flagged.where(F.size("__broken") == 0).drop("__broken")
+    bad = flagged.select(*LINE_KEY, "load_date", "transaction_id", F.explode("__broken").alias("rule"))
     return clean, bad
 
 

@@ -159,3 +159,50 @@ def test_metrics_of_parts_combine_into_the_whole(spark, suite_table):
     assert sorted(tuple(r) for r in none.collect()) == sorted(tuple(r) for r in quality.evaluate(empty, rules).collect())
     assert quality.metrics_fingerprint(suite_table.schema, rules) == quality.metrics_fingerprint(suite_table.schema, list(rules))
     assert quality.metrics_fingerprint(suite_table.schema, rules[:2]) != quality.metrics_fingerprint(suite_table.schema, rules)
+
+
+def test_quarantine_split_matches_brute_force(spark):
+    import datetime as dt
+
+    from martforge.plans.audits import split_quarantine
+
+    schema = (
+        "transaction_id bigint, account_id bigint, customer_id bigint, merchant_id bigint, "
+        "counterparty_account_id bigint, txn_ts timestamp_ntz, txn_type string, amount decimal(18,2), "
+        "currency string, fee double, status string, channel string, description string, load_date date, "
+        "source_file string, line_no int, ingested_at timestamp_ntz"
+    )
+    d, t = dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 10)
+
+    def line(n, tid=1, acct=2, ttype="purchase ", amount=Decimal("1.00"), cur=" eur", fee=None):
+        return (tid, acct, 3, 4, None, t, ttype, amount, cur, fee, "SETTLED", "POS", "x", d, "f.csv", n, t)
+
+    # Made-up delivery lines: clean ones, an exact repeat, and lines breaking one or several rules.
+    rows = [
+        line(1), line(1), line(2, fee=0.0),
+        line(3, tid=None, acct=None), line(4, ttype="LOAN", cur="EURO"), line(5, fee=float("nan")),
+        line(6, fee=-1.0, amount=None), line(7, cur=None, ttype=None),
+    ]
+    feed = spark.createDataFrame(rows, schema)
+    clean, bad = split_quarantine(feed)
+    codes = {"PURCHASE", "REFUND", "TRANSFER", "WITHDRAWAL", "FEE"}
+    want = set()
+    distinct = {r[15]: r for r in rows}
+    for n, r in distinct.items():
+        broken = []
+        if r[0] is None:
+            broken.append("null_transaction_id")
+        if r[1] is None:
+            broken.append("null_account_id")
+        if r[7] is None:
+            broken.append("null_amount")
+        if r[6] is None or r[6].strip().upper() not in codes:
+            broken.append("bad_txn_type")
+        if r[8] is None or not (len(r[8].strip()) == 3 and r[8].strip().upper().isalpha()):
+            broken.append("bad_currency")
+        if r[9] is not None and (math.isnan(r[9]) or r[9] < 0):
+            broken.append("bad_fee")
+        want |= {("f.csv", n, rule) for rule in broken}
+    got = {(r["source_file"], r["line_no"], r["rule"]) for r in bad.collect()}
+    assert got == want and bad.count() == len(want)
+    assert sorted(r["line_no"] for r in clean.collect()) == [1, 2]
