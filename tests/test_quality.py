@@ -206,3 +206,19 @@ def test_quarantine_split_matches_brute_force(spark):
     got = {(r["source_file"], r["line_no"], r["rule"]) for r in bad.collect()}
     assert got == want and bad.count() == len(want)
     assert sorted(r["line_no"] for r in clean.collect()) == [1, 2]
+
+
+def test_partition_match_is_null_safe(spark):
+    from martforge.plans.stages import in_partitions
+
+    df = spark.createDataFrame([(None,), (1,), (2,), (3,)], "p int")
+
+    def picked(values):
+        return sorted((r["p"] for r in df.where(in_partitions("p", values)).collect()), key=lambda v: (v is not None, v))
+
+    assert picked([None, 2]) == [None, 2]
+    assert picked([2, 3]) == [2, 3]
+    assert picked([None]) == [None]
+    assert picked([]) == []
+    # The complement keeps the NULL partition unless it is named.
+    assert df.where(~in_partitions("p", [2])).count() == 3
