@@ -306,3 +306,26 @@ def test_final_gate_from_kept_metrics_equals_a_full_scan(spark, feed, rules):
     assert sorted(tuple(r) for r in quality.report_of_parts(kept, target.schema, rules_).collect()) == full
     gated = m.gate_report(day(4), "final_check").collect()
     assert sorted(tuple(r) for r in gated) == full
+
+
+def test_history_in_another_layout_is_converted_once(spark):
+    from martforge.operators import tables
+
+    def row(cid, d, name):
+        return (cid, day(d), name, 30, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
+
+    # Made-up extracts: customer 1 changes on day 2, customer 2 appears on day 2.
+    rows = [row(1, 1, "A"), row(1, 2, "A2"), row(2, 2, "B")]
+    extract = spark.createDataFrame(rows, EXTRACT_SCHEMA)
+    m = CustomersMart(spark, extract, None, prefix="cm6", source_id="c6", buckets=4)
+    m.run([day(1)])
+    # Store day 1's history unpartitioned, as an older layout would have.
+    hist = spark.table(m.hist_table).select(*HISTORY_COLUMNS)
+    tables.write_table(hist, m.hist_table + "_old")
+    tables.write_table(spark.table(m.hist_table + "_old"), m.hist_table,
+                       tables.Layout(bucket_by=("customer_id",), num_buckets=4))
+    assert tables.partition_columns(spark, m.hist_table) == []
+    m.run_day(day(2))
+    assert tables.partition_columns(spark, m.hist_table) == ["valid_to"]
+    got = sorted(tuple(r) for r in spark.table(m.hist_table).select(*HISTORY_COLUMNS).collect())
+    assert got == sorted(tuple(r) for r in rebuild_history(extract).collect())
