@@ -133,6 +133,50 @@ def extend_history(
     return closed.unionByName(new_versions)
 
 
+def extend_open_versions(
+    open_versions: DataFrame,
+    current: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    load_date,
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """The new content of a history's open versions after a day's current rows.
+
+    The same versions :func:`extend_history` gives, restricted to those that
+    were open or are opened now: an open version whose key's attributes
+    differ (NULL-safely) is closed at ``load_date`` and followed by a new one;
+    a key without an open version gets one.  One full outer join of the
+    current rows with the open versions yields every outcome, so each side is
+    read once.
+    """
+    keys, attributes = list(keys), list(attributes)
+    day = F.lit(load_date).cast("date")
+    none = F.lit(None).cast("date")
+    cur = current.select(*keys, *attributes, F.lit(True).alias("__cur"))
+    old = open_versions.select(
+        *keys, *[F.col(a).alias(f"__h_{a}") for a in attributes], F.col(valid_from).alias("__vf"),
+        F.lit(True).alias("__open"),
+    )
+    j = cur.join(old, keys, "full_outer")
+    has_cur, has_open = F.col("__cur").isNotNull(), F.col("__open").isNotNull()
+    differs = has_cur & has_open & null_safe_differs([(a, f"__h_{a}") for a in attributes])
+    kept = F.struct(
+        *[F.col(k).alias(k) for k in keys], *[F.col(f"__h_{a}").alias(a) for a in attributes],
+        F.col("__vf").alias(valid_from), F.when(differs, day).otherwise(none).alias(valid_to),
+    )
+    opened = F.struct(
+        *[F.col(k).alias(k) for k in keys], *[F.col(a).alias(a) for a in attributes],
+        day.alias(valid_from), none.alias(valid_to),
+    )
+    versions = F.filter(
+        F.array(F.when(has_open, kept), F.when(has_cur & (~has_open | differs), opened)),
+        lambda v: v.isNotNull(),
+    )
+    return j.select(F.explode(versions).alias("__v")).select("__v.*")
+
+
 def rebuild_history(
     daily: DataFrame,
     keys: Sequence[str],

@@ -235,7 +235,7 @@ class CustomersMart(DailyMart):
             new = changes.extend_history(hist, target, [KEY], ATTRIBUTES, d)
             publish(new.select(*HISTORY_COLUMNS), self.hist_table, HISTORY_LAYOUT)
             return False
-        new = changes.extend_history(open_v, target, [KEY], ATTRIBUTES, d).select(*HISTORY_COLUMNS)
+        new = changes.extend_open_versions(open_v, target, [KEY], ATTRIBUTES, d).select(*HISTORY_COLUMNS)
         # Versions a finished earlier run of ``d`` closed stay in d's partition.
         closed_today = hist.where(F.col("valid_to") == F.lit(d)).select(*HISTORY_COLUMNS)
         work = work_table_name(self.hist_table)

@@ -97,3 +97,20 @@ def test_increment_carries_target_columns(spark):
     first = changes.increment(staged, None, ["k"], ["v"], carry={"d": "target_d"})
     assert dict(first.dtypes)["target_d"] == "date"
     assert {r["target_d"] for r in first.collect()} == {None}
+
+
+def test_open_versions_extension_equals_full_extension(spark):
+    d1, d2, d3 = dt.date(2026, 9, 1), dt.date(2026, 9, 2), dt.date(2026, 9, 3)
+    # Made-up history: key 1 closed once and open, key 2 open with a NULL attribute,
+    # key 3 open but absent from the current rows; key 4 is new.
+    hist = spark.createDataFrame(
+        [(1, "a", d1, d2), (1, "b", d2, None), (2, None, d1, None), (3, "c", d1, None)],
+        "k int, v string, valid_from date, valid_to date",
+    )
+    cur = spark.createDataFrame([(1, "b2"), (2, None), (4, "d")], "k int, v string")
+    full = sorted(tuple(r) for r in changes.extend_history(hist, cur, ["k"], ["v"], d3).collect())
+    open_v = hist.where("valid_to IS NULL")
+    part = changes.extend_open_versions(open_v, cur, ["k"], ["v"], d3).select("k", "v", "valid_from", "valid_to")
+    closed = hist.where("valid_to IS NOT NULL")
+    assert sorted(tuple(r) for r in part.unionByName(closed).collect()) == full
+    assert (1, "b", d2, d3) in full and (1, "b2", d3, None) in full and (4, "d", d3, None) in full
