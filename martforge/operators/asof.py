@@ -70,6 +70,6 @@ def asof_lookup(
     cal = daily_calendar(ref.withColumnRenamed(ref_key, "__k"), "__k", ref_date, values, last)
     rows = cal.count()
     side = F.broadcast(cal) if rows <= broadcast_rows else cal
-    day = F.least(F.col(fact_date), F.lit(last).cast("date")) if last is not None else F.col(fact_date)
+    day = F.when(F.col(fact_date).isNotNull(), F.least(F.col(fact_date), F.lit(last).cast("date")))  # least() skips NULLs
     out = facts.join(side, (F.col(fact_key) == F.col("__k")) & (day == F.col("__day")), "left")
     return out.select(*facts.columns, ref_date, *values)

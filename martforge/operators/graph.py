@@ -154,4 +154,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     return ranks.select("node", "rank")

@@ -121,7 +121,7 @@ def broken_rules() -> Column:
         ("bad_txn_type", F.coalesce(~code("txn_type").isin(*TXN_TYPES), F.lit(True))),
         (
             "bad_currency",
-            F.col("currency").isNull() | ~code("currency").rlike("^[A-Z]{3}$"),
+            F.col("currency").isNull() | ~code("currency").rlike(r"^[A-Z]{3}\z"),
         ),
         ("bad_fee", F.coalesce(F.isnan("fee") | (F.col("fee") < 0), F.lit(False))),
     ]

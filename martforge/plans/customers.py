@@ -169,6 +169,8 @@ class CustomersMart(DailyMart):
         rows = self.spark.table(self.preload_table).where(F.col("extract_date") == F.lit(d))
         staged, conflicts = daily_rows(rows)
         if table_exists(self.spark, self.quarantine_table):
+            # A corrected date may have no conflicts left, and then writes no partition.
+            self.spark.sql(f"ALTER TABLE {self.quarantine_table} DROP IF EXISTS PARTITION (extract_date = DATE '{d}')")
             replace_partitions(conflicts, self.quarantine_table)
         else:
             write_table(conflicts, self.quarantine_table, Layout(partition_by=("extract_date",)))

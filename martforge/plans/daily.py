@@ -4,7 +4,11 @@
 stage in the stage log, and on a rerun or restart skips what is recorded and
 resumes at the first unfinished stage.  A failed critical gate stops that
 date only: later stages of the date do not run, so the target keeps its
-previous rows, and the next date goes on.
+previous rows, and the next date goes on.  A stopped date stays stopped until
+:meth:`DailyMart.run_day` loads it again on purpose.
+
+Staging tables hold one date at a time.  A date is resumed in the middle only
+while they still hold it; otherwise it starts over from its first stage.
 
 Subclasses define the stage bodies (``stage_preload`` ... ``final_check``)
 as methods taking the load date.
@@ -105,16 +109,21 @@ class DailyMart:
 
     # ---------------------------------------------------------------- running
     def reset(self) -> None:
-        """Drop every table this mart owns (a fresh load of a new source)."""
+        """Drop every table this mart owns.  Nothing else ever does."""
         for t in self.owned_tables:
             drop_table(self.spark, self.name(t))
         drop_table(self.spark, self.log.table)
         drop_table(self.spark, self.reports)
 
     def finished_by_date(self) -> dict[dt.date, set[str]]:
-        """Successful stages per load date, read from the log in one query."""
+        """Successful stages per load date that need not run again, from the log.
+
+        A date left before its move is taken as not begun when the staging
+        tables have since served another date or source.
+        """
         if not table_exists(self.spark, self.log.table):
             return {}
+        newest = self.log.frame().agg(F.max_by(F.struct("mart", "load_date"), "finished_at")).first()[0]
         rows = (
             self.log.frame()
             .where((F.col("mart") == self.log_key) & (F.col("status") == "SUCCESS"))
@@ -122,7 +131,17 @@ class DailyMart:
             .agg(F.collect_set("stage").alias("stages"))
             .collect()
         )
-        return {r["load_date"]: set(r["stages"]) for r in rows}
+        done = {r["load_date"]: set(r["stages"]) for r in rows}
+        staged = newest["load_date"] if newest is not None and newest["mart"] == self.log_key else None
+        return {d: s if s & {"stage_MTP", "backfill", self.stages[-1]} or d == staged else set() for d, s in done.items()}
+
+    def stopped_by_date(self) -> dict[dt.date, str]:
+        """The gate that stopped each date, for dates not loaded since."""
+        if not table_exists(self.spark, self.log.table):
+            return {}
+        last = self.log.frame().where(F.col("mart") == self.log_key).groupBy("load_date").agg(
+            F.max_by(F.struct("stage", "status"), "finished_at").alias("last"))
+        return {r["load_date"]: r["last"]["stage"] for r in last.where("last.status = 'STOPPED'").collect()}
 
     def run_stage(self, stage: str, load_date) -> None:
         """Run one stage for one date and record it; any error fails the stage."""
@@ -132,8 +151,8 @@ class DailyMart:
         d = _as_date(load_date)
         try:
             result = getattr(self, stage)(d)
-        except Exception:
-            self.log.record(self.log_key, d, stage, "FAILED")
+        except Exception as exc:
+            self.log.record(self.log_key, d, stage, "STOPPED" if isinstance(exc, GateFailed) else "FAILED")
             raise
         counts = result if isinstance(result, dict) else None
         self.log.record(self.log_key, d, stage, "SUCCESS", counts)
@@ -147,7 +166,8 @@ class DailyMart:
         d = _as_date(load_date)
         out = DayOutcome(d)
         if done is None:
-            done = set() if force else self.finished_by_date().get(d, set())
+            restart = force or d in self.stopped_by_date()
+            done = set() if restart else self.finished_by_date().get(d, set())
         stop = canonical_stage(stop_before) if stop_before else None
         last = canonical_stage(until) if until else None
         for stage in self.stages:
@@ -185,13 +205,17 @@ class DailyMart:
         )
 
     def run(self, dates: Iterable, force: bool = False) -> list[DayOutcome]:
-        """Load dates in ascending order; a new source starts from empty tables."""
+        """Load dates in ascending order into the mart's tables, whatever source filled them so far.
+
+        Dates that a gate stopped earlier are reported as stopped and not tried again, unless ``force``.
+        """
         dates = sorted(_as_date(d) for d in dates)
-        done = self.finished_by_date()
-        if not done and not force:
-            self.reset()
+        done, stopped = self.finished_by_date(), {} if force else self.stopped_by_date()
         # Dates a one-pass backfill already brought in are not loaded again.
         backfilled = [d for d, stages in done.items() if "backfill" in stages]
         if backfilled:
             dates = [d for d in dates if d > max(backfilled)]
-        return [self.run_day(d, force=force, done=done.get(d, set())) for d in dates]
+        return [
+            DayOutcome(d, failed_gate=stopped[d]) if d in stopped else self.run_day(d, force=force, done=done.get(d, set()))
+            for d in dates
+        ]

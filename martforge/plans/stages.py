@@ -32,6 +32,7 @@ from martforge.operators.tables import (
     recover_partitions,
     table_exists,
     truncate_table,
+    work_table_name,
     write_table,
 )
 from martforge.sources import templates
@@ -173,11 +174,17 @@ def sql_to_table(spark: SparkSession, opts: LoadOptions) -> DataFrame:
     if name is None:
         return df
     ensure_schema_of(spark, name)
-    if opts.do_drop_table:
-        drop_table(spark, name)
-    if opts.do_truncate_table and table_exists(spark, name):
-        truncate_table(spark, name)
-        write_table(df, name, opts.layout, mode="append")
+    if (opts.do_drop_table or opts.do_truncate_table) and table_exists(spark, name):
+        # The old content goes only once the new content is complete: the
+        # query may fail while running, or read the table it replaces.
+        work = work_table_name(name)
+        write_table(df, work)
+        if opts.do_drop_table:
+            drop_table(spark, name)
+        else:
+            truncate_table(spark, name)
+        write_table(spark.table(work), name, opts.layout, mode="overwrite" if opts.do_drop_table else "append")
+        drop_table(spark, work)
     elif table_exists(spark, name) and not opts.layout.location:
         # Replacing a table: write the new content first, then switch, so a
         # query that fails while running leaves the old table intact.

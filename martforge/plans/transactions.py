@@ -182,6 +182,8 @@ class TransactionsMart(DailyMart):
             .observe(q_obs, F.count(F.lit(1)).alias("n"))
         )
         if table_exists(self.spark, self.quarantine_table):
+            # A corrected date may have no such lines left, and then writes no partition.
+            self.spark.sql(f"ALTER TABLE {self.quarantine_table} DROP IF EXISTS PARTITION (load_date = DATE '{d}')")
             replace_partitions(bad, self.quarantine_table)
         else:
             write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
@@ -212,7 +214,9 @@ class TransactionsMart(DailyMart):
         obs = Observation("increment")
         # Each update carries the partition (load date) holding its target row,
         # so the move finds the partitions it rewrites without scanning the target.
-        inc = changes.increment(staged, target, [KEY], COMPARED, carry={"load_date": PREVIOUS}).observe(
+        # A date loaded again after later ones must not undo what they changed.
+        inc = changes.increment(staged, target, [KEY], COMPARED, carry={"load_date": PREVIOUS})
+        inc = inc.where(F.col(PREVIOUS).isNull() | (F.col(PREVIOUS) <= F.lit(d))).observe(
             obs, F.count_if(F.col("op") == "I").alias("i"), F.count_if(F.col("op") == "U").alias("u")
         )
         write_table(inc, self.inc_table, self.keyed)

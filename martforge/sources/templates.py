@@ -27,6 +27,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators.tables import session_conf
+
 PLACEHOLDER = re.compile(r"\$\{([A-Za-z0-9_]+)\}")
 # The same pattern in Java regex syntax, for Spark SQL functions.
 PLACEHOLDER_JAVA = r"\$\{([A-Za-z0-9_]+)\}"
@@ -118,15 +120,20 @@ def validate(spark: SparkSession, sql: str, args: Mapping | None = None) -> None
     if not _QUERY_START.match(text):
         raise InvalidQuery("not a query: only SELECT, WITH, VALUES, FROM or TABLE statements run", "not_a_query")
     try:
-        spark.sql(f"DESCRIBE QUERY {text}", args=dict(args) if args else None).collect()
+        with session_conf(spark, "spark.sql.variable.substitute", "false"):
+            spark.sql(f"DESCRIBE QUERY {text}", args=dict(args) if args else None).collect()
     except Exception as exc:  # analysis, parse or unsupported-command errors
         first = next((ln.strip() for ln in str(exc).splitlines() if ln.strip()), type(exc).__name__)
         raise InvalidQuery(f"not a valid query: {first}", _reason(text, exc)) from exc
 
 
 def run_query(spark: SparkSession, sql: str, args: Mapping | None = None) -> DataFrame:
-    """Run a caller's SQL text over catalog tables and views."""
-    return spark.sql(sql.strip().rstrip(";"), args=dict(args) if args else None)
+    """Run a caller's SQL text over catalog tables and views.
+
+    Spark's own ``${name}`` substitution is off, so rendered text stays as it is.
+    """
+    with session_conf(spark, "spark.sql.variable.substitute", "false"):
+        return spark.sql(sql.strip().rstrip(";"), args=dict(args) if args else None)
 
 
 def run_template(
