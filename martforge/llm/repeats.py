@@ -43,10 +43,10 @@ def leftmost_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """(row_key, doc, doc_id, text): ``row_key`` is a hash of id and text, ``doc`` orders documents."""
+    """(row_key, doc, text): ``row_key`` is a hash of id and text, ``doc`` the id, or the largest number for NULL."""
     return docs.select(
         F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+        F.col("text").cast("binary").alias("text"))
 
 
 def marks(rows: DataFrame, choose: Callable[[Words, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -100,7 +100,7 @@ def remove_repeats(rows: DataFrame, shared: DataFrame) -> DataFrame:
     remove each other's words, and NULL ids count as last.
     """
     windows = _windows(rows, shared)
-    least = windows.groupBy("window").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    least = windows.groupBy("window").agg(F.min("doc").alias("least"))
     again = windows.join(least, "window").where("doc > least").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +119,9 @@ def remove_repeats(rows: DataFrame, shared: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return rows.join(again, "row_key", "left").select("doc_id", "text", "starts").mapInArrow(
-        run, "doc_id long, n_words long, n_removed long, kept string")
+    # Both joins read the same columns of ``rows``, so texts are shuffled once.
+    joined = rows.join(again, "row_key", "left").select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "text", "starts")
+    return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def digests(cleaned: DataFrame) -> DataFrame:
