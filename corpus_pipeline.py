@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = prefix_bpe.default_vocabulary()
-    coded = prefix_bpe.decode(prefix_bpe.encode(docs.select("doc_id", "source", "text"), path), path)
+    coded = prefix_bpe.encode(docs.select("doc_id", "source", "text"), prefix_bpe.default_vocabulary(), "decoded")
     return coded.select(
         "doc_id", "source", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))

@@ -39,7 +39,9 @@ PIECE = regex.compile(
 #: A single space between other characters always starts a piece, so text is first cut there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Strings whose ids are remembered per worker, and the longest such string.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
+#: Texts encoded between two results.
+ROWS = 256
 
 
 class _Memory(dict):
@@ -186,35 +188,44 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
+def encode(docs: DataFrame, path: str, decoded: str | None = None) -> DataFrame:
     """``docs`` with a column ``token_ids``: the text's ids, little-endian 32-bit integers in a row.
 
-    NULL and empty texts have no ids.  An existing ``token_ids`` is replaced.
+    With ``decoded``, a column of that name holds the text that the ids stand
+    for.  NULL and empty texts have no ids.  Existing columns of these names
+    are replaced.
     """
-    docs = docs.drop("token_ids")
-    schema = StructType([*docs.schema, StructField("token_ids", BinaryType())])
+    docs = docs.drop("token_ids", *([decoded] if decoded else []))
+    added = [StructField("token_ids", BinaryType()), *([StructField(decoded, StringType())] if decoded else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary(path)
-        for batch in batches:
-            ids = pa.array([own.encode(t.as_py() or "") for t in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
+        for part in _parts(batches):
+            ids = [own.encode(t.as_py() or "") for t in part.column("text")]
+            columns = [pa.array(ids, pa.binary()), *([pa.array(map(own.decode, ids), pa.string())] if decoded else [])]
+            yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *(f.name for f in added)])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 
 def decode(encoded: DataFrame, path: str, column: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ``token_ids`` stand for; NULL ids give an empty text."""
     encoded = encoded.drop(column)
-    schema = StructType([*encoded.schema, StructField(column, StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary(path)
-        for batch in batches:
-            text = pa.array([own.decode(t.as_py() or b"") for t in batch.column("token_ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, column])
+        for part in _parts(batches):
+            text = pa.array([own.decode(t.as_py() or b"") for t in part.column("token_ids")], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns, text], [*part.schema.names, column])
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(column, StringType())]))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small runs of rows, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
 
 
 def default_vocabulary() -> str:
@@ -224,7 +235,7 @@ def default_vocabulary() -> str:
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
     """Count and digests of each document's ids and of the text decoded from them."""
-    coded = decode(encode(docs.select(F.col("doc_id").cast("long"), "text"), path).drop("text"), path)
+    coded = encode(docs.select(F.col("doc_id").cast("long"), "text"), path, "decoded")
     return coded.select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
