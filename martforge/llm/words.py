@@ -8,7 +8,7 @@ hashes are 64-bit and equal on every executor, so they can be shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +88,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
+        """A 64-bit hash of each word's bytes; the array is shared, so callers must not change it."""
+        return self._hashes
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
         out, i = np.empty(len(self), np.uint64), 0
         while i < len(self):
             low = self.starts[i]
