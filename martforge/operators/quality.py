@@ -327,15 +327,18 @@ def metrics_fingerprint(schema: T.StructType, rules: Sequence[Rule]) -> str:
     return _plan_of(schema, rules).fingerprint()
 
 
-def report_of_parts(parts: DataFrame, schema: T.StructType, rules: Sequence[Rule]) -> DataFrame:
+def report_of_parts(
+    parts: DataFrame, schema: T.StructType, rules: Sequence[Rule], by: Sequence[str] = ()
+) -> DataFrame:
     """The report :func:`evaluate` gives for a whole table, from its parts' metrics.
 
     ``parts`` holds one row of :func:`measure` output per part (extra columns
     are ignored); ``schema`` is the measured table's.  No parts is an empty table.
+    With ``by``, each group of parts is a table of its own, as in :func:`evaluate`.
     """
     plan = _plan_of(schema, rules)
-    merged = parts.agg(*[F.expr(a) for a in plan.merged()])
-    return merged.selectExpr("inline(array(" + ", ".join(plan.rows) + "))")
+    merged = parts.groupBy(*by).agg(*[F.expr(a) for a in plan.merged()])
+    return merged.selectExpr(*[_q(b) for b in by], "inline(array(" + ", ".join(plan.rows) + "))")
 
 
 def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that load the transactions and customers marts.
 
-* Whole loads run every load date through the daily chain, in order.  They
-  resume from the stage log, so running a finished load again is cheap and
-  a stopped load picks up where it stopped.
+* Whole loads bring a new mart's earlier dates in by one pass and run later
+  ones through the daily chain, in order.  They resume from the stage log, so
+  running a finished load again is cheap and a stopped load picks up where it
+  stopped.
 * A single date's stage runs after the mart has been brought to the state
   the daily chain leaves after the previous date.  That state is built in one
   pass by the mart's ``backfill`` (equal to loading every earlier date, as
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality
+from martforge.operators.tables import table_exists
 from martforge.operators.versions import TXN_COLUMNS
 from martforge.plans import customers as cust_mod
 from martforge.plans.daily import DailyMart
-from martforge.plans.stages import _as_date, canonical_stage
+from martforge.plans.stages import GateFailed, _as_date, canonical_stage
 from martforge.plans.transactions import TransactionsMart
 from martforge.sources import templates
 from martforge.sources.tables import read_table
@@ -71,11 +73,28 @@ def prepare_day(m: DailyMart, day, until: str | None = None):
 # ------------------------------------------------------------- transactions
 
 
-def txn_mart_load(spark, folder):
-    """Load every load date of the feed through the daily chain; return the target."""
+def load_transactions(spark: SparkSession, folder: str) -> TransactionsMart:
+    """The transactions mart with every load date of the feed in it.
+
+    A new mart takes all dates but the last in one pass, which applies every
+    stage to all of them at once and keeps their reports and records; the last
+    date, and any that come later, run through the daily chain.  Should an
+    increment gate stop a date, all dates are loaded one by one.
+    """
     m = transactions_mart(spark, folder)
-    m.run(m.load_dates())
-    return _target(m)
+    dates = m.load_dates()
+    if len(dates) > 1 and not table_exists(spark, m.target_table) and not table_exists(spark, m.log.table):
+        try:
+            m.backfill(dates[-2], keep_reports=True)
+        except GateFailed:
+            m.reset()
+    m.run(dates)
+    return m
+
+
+def txn_mart_load(spark, folder):
+    """Load every load date of the feed; return the target."""
+    return _target(load_transactions(spark, folder))
 
 
 def _txn_day(spark, folder, until, day=TXN_DAY, **kw):
@@ -123,8 +142,7 @@ def txn_final_check(spark, folder, day=TXN_DAY):
 
 def txn_rerun_day(spark, folder, day="2026-11-30"):
     """Run a finished date's whole chain again, as a retry would; the target must not change."""
-    m = transactions_mart(spark, folder)
-    m.run(m.load_dates())
+    m = load_transactions(spark, folder)
     m.run_day(day, force=True)
     return _target(m)
 
@@ -173,8 +191,7 @@ def gate_report_history(spark, folder):
     """Every gate report of the whole transactions load (each gate's first run per date)."""
     from pyspark.sql import Window
 
-    m = transactions_mart(spark, folder)
-    m.run(m.load_dates())
+    m = load_transactions(spark, folder)
     rep = spark.table(m.reports).where(F.col("mart") == m.log_key)
     first = F.min("recorded_at").over(Window.partitionBy("load_date", "gate"))
     return (
@@ -188,8 +205,7 @@ def load_change_summary(spark, folder):
     """Per load date: staged, inserted, updated, unchanged, quarantined and target rows."""
     from pyspark.sql import Window
 
-    m = transactions_mart(spark, folder)
-    m.run(m.load_dates())
+    m = load_transactions(spark, folder)
     log = spark.table(m.log.table).where((F.col("mart") == m.log_key) & (F.col("status") == "SUCCESS"))
     first = F.min("finished_at").over(Window.partitionBy("load_date", "stage"))
     log = log.withColumn("__first", first).where(F.col("finished_at") == F.col("__first"))
@@ -220,8 +236,7 @@ def load_change_summary(spark, folder):
 
 def sql_template_run(spark, folder, path="sql/transactions/report.sql"):
     """Render a stored report with its own bindings, check it is a query, run it on the target."""
-    m = transactions_mart(spark, folder)
-    m.run(m.load_dates())
+    m = load_transactions(spark, folder)
     row = read_table(spark, folder, "query_files").where(F.col("path") == path).first()
     return templates.run_template(spark, row["body"], row["mapping"])
 

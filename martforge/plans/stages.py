@@ -251,6 +251,16 @@ class StageLog:
             args=args,
         )
 
+    def record_dates(self, mart: str, outcomes: Sequence[tuple]) -> None:
+        """Record (load_date, stage, status, counts) of many dates in one write, in the order given."""
+        self._ensure()
+        now = self.spark.sql("SELECT localtimestamp()").first()[0]
+        rows = [
+            (mart, d, stage, status, counts.get("rows"), now + dt.timedelta(microseconds=i), counts or None)
+            for i, (d, stage, status, counts) in enumerate(outcomes)
+        ]
+        self.spark.createDataFrame(rows, STAGE_LOG_SCHEMA).coalesce(1).write.insertInto(self.table)
+
     def finished(self, mart: str, load_date) -> set[str]:
         """Stages recorded as successful for a mart and date."""
         if not table_exists(self.spark, self.table):
@@ -313,18 +323,24 @@ def run_gate(
     if report is None:
         report = quality.evaluate(checked, rules)
     rows = report.collect()
-    if report_table is not None and rows:
-        d = _as_date(load_date)
-        now = dt.datetime.now()
-        data = [(mart, d, gate, *[r[c] for c in quality.REPORT_COLUMNS], now) for r in rows]
-        frame = spark.createDataFrame(data, GATE_REPORT_SCHEMA).coalesce(1)
-        if table_exists(spark, report_table):
-            frame.write.insertInto(report_table)
-        else:
-            write_table(frame, report_table)
+    if report_table is not None:
+        append_reports(spark, report_table, mart, [(_as_date(load_date), gate, rows)])
     return rows, quality.verdict_of_rows(rows)
 
 
+def append_reports(spark: SparkSession, report_table: str, mart: str, reports: Sequence[tuple]) -> None:
+    """Append gate reports, given as (load date, gate, report rows), in one write."""
+    now = dt.datetime.now()
+    data = [(mart, d, gate, *[r[c] for c in quality.REPORT_COLUMNS], now) for d, gate, rows in reports for r in rows]
+    if not data:
+        return
+    frame = spark.createDataFrame(data, GATE_REPORT_SCHEMA).coalesce(1)
+    if table_exists(spark, report_table):
+        frame.write.insertInto(report_table)
+    else:
+        write_table(frame, report_table)
+
+
 # Table property naming the rules and schema kept metrics were measured for.
 FINGERPRINT = "martforge.metrics"
 # Table property, set on both the measured table and its metrics, pairing them.

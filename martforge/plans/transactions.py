@@ -50,7 +50,7 @@ from martforge.operators.tables import (
 )
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
 from martforge.plans.daily import DailyMart
-from martforge.plans.stages import PartitionMetrics, _as_date
+from martforge.plans.stages import GateFailed, PartitionMetrics, _as_date, append_reports
 
 KEY = "transaction_id"
 VALUE_COLUMNS = [c for c in TXN_COLUMNS if c != KEY]
@@ -61,6 +61,10 @@ FEED_COLUMNS = list(TXN_COLUMNS) + list(DELIVERY_COLUMNS)
 TARGET_METRICS = "ops.transactions_target_metrics"
 # Work table of the one-pass backfill: staged rows of every date.
 BACKFILL_WORK = "stg.transactions_backfill"
+# Work table of the one-pass backfill: each transaction's changes, of every date.
+BACKFILL_CHANGES = "inc.transactions_backfill"
+# Column of the latter: date of the transaction's next change (NULL for its last).
+UNTIL = "changed_again"
 # Increment column: load date of the target row an update replaces (NULL for inserts).
 PREVIOUS = "target_load_date"
 
@@ -114,6 +118,7 @@ class TransactionsMart(DailyMart):
         "dm.transactions",
         "dm.transactions__work",
         BACKFILL_WORK,
+        BACKFILL_CHANGES,
         TARGET_METRICS,
     )
 
@@ -320,7 +325,7 @@ class TransactionsMart(DailyMart):
         return self.gate("final_check", target, "dm.transactions", d, report=self.metrics().report())
 
     # ---------------------------------------------------------------- bulk
-    def backfill(self, through: dt.date) -> DataFrame:
+    def backfill(self, through: dt.date, keep_reports: bool = False) -> DataFrame:
         """Build the target as the daily chain leaves it after ``through``, in one pass.
 
         Staged rows of every date are computed together; the staging gate is
@@ -331,30 +336,102 @@ class TransactionsMart(DailyMart):
         gate is measured per date on those changes; should a critical rule
         fail there, the one-pass result would no longer match, so the
         backfill refuses and the dates must be loaded one by one.
+
+        With ``keep_reports`` the quarantine table, the reports of all three
+        gates and the stage log are written for every date too, so the mart is
+        left as the daily chain leaves it but for the last date's staging and
+        increment tables.
         """
         through = _as_date(through)
-        lines = self.feed.where(F.col("load_date") <= F.lit(through)).where(F.col(KEY).isNotNull())
+        feed = self.feed.where(F.col("load_date") <= F.lit(through))
         self.reset()
         # The feed is staged once, into a work table bucketed on the key: the
-        # gates, the change history and the last change all read it, and the
-        # key-partitioned window and aggregate need no further exchange.
-        work = self.name(BACKFILL_WORK)
-        write_table(stage_rows(lines), work, self.keyed)
-        staged = self.spark.table(work).select(*TXN_COLUMNS)
-        failing = self._failing_dates(staged, "stg.transactions")
-        if failing:
-            staged = staged.where(~F.col("load_date").isin(failing))
-        changed = history_of_changes(staged)
-        if self._failing_dates(changed, "inc.transactions"):
+        # gates and the change history read it without a further exchange.
+        work, changes_table = self.name(BACKFILL_WORK), self.name(BACKFILL_CHANGES)
+        write_table(stage_rows(feed.where(F.col(KEY).isNotNull())), work, self.keyed)
+        every = self.spark.table(work).select(*TXN_COLUMNS)
+        failing = self._failing_dates(every, "stg.transactions")
+        staged = every.where(~F.col("load_date").isin(failing)) if failing else every
+        # Rows stay in their bucket's partition, so neither write below shuffles.
+        write_table(history_of_changes(staged), changes_table, replace(self.keyed, prepartitioned=True))
+        changed = self.spark.table(changes_table)
+        stopped = self._failing_dates(changed, "inc.transactions")
+        if stopped:
             drop_table(self.spark, work)
-            raise RuntimeError("increment gate fails in the backfill range; load day by day")
-        target = latest_per_key(changed.drop("op"), [KEY], ["load_date"], VALUE_COLUMNS)
-        # Rows leave the aggregate still in their bucket's partition: no new shuffle.
-        write_table(target.select(*TXN_COLUMNS), self.target_table, replace(self.target_layout, prepartitioned=True))
+            drop_table(self.spark, changes_table)
+            raise GateFailed("stage_check_inc", min(stopped), [])
+        last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
+        write_table(last, self.target_table, replace(self.target_layout, prepartitioned=True))
+        if keep_reports:
+            self._record_dates(feed, every, changed, set(failing), through)
         drop_table(self.spark, work)
+        drop_table(self.spark, changes_table)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.spark.table(self.target_table).select(*TXN_COLUMNS)
 
+    def _record_dates(self, feed: DataFrame, staged: DataFrame, changed: DataFrame, failing: set, through: dt.date) -> None:
+        """Quarantine, gate reports and stage log of every date of a backfill.
+
+        Only a few rows for each date reach the driver: its counts and its reports.
+        """
+        bad = feed.where(F.col(KEY).isNull()).dropDuplicates(["source_file", "line_no", "load_date"])
+        write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
+        dates = [r[0] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
+
+        def counts(rows: DataFrame, **what) -> dict:
+            found = rows.groupBy("load_date").agg(*[c.alias(n) for n, c in what.items()]).collect()
+            by_date = {r["load_date"]: r.asDict() for r in found}
+            return {d: {n: by_date.get(d, {}).get(n, 0) for n in what} for d in dates}
+
+        def reports(table: str, rows: DataFrame, report: DataFrame | None = None) -> dict:
+            found: dict = {}
+            rules = self.rules_for(table)
+            for r in (quality.evaluate(rows, rules, by=["load_date"]) if report is None else report).collect():
+                found.setdefault(r["load_date"], []).append(r)
+            empty = quality.evaluate(rows.limit(0), rules).collect() if set(dates) - set(found) else []
+            return {d: found.get(d, empty) for d in dates}
+
+        n_staged = counts(self.spark.table(self.name(BACKFILL_WORK)), staged=F.count(F.lit(1)))
+        n_bad = counts(self.spark.table(self.quarantine_table), quarantined=F.count(F.lit(1)))
+        n_changed = counts(changed, inserted=F.count_if(F.col("op") == "I"), updated=F.count_if(F.col("op") == "U"))
+        gates = {
+            "stage_check_stg": reports("stg.transactions", staged),
+            "stage_check_inc": reports("inc.transactions", changed),
+            "final_check": reports("dm.transactions", changed.select(*TXN_COLUMNS), self._targets_by_date(changed, through)),
+        }
+        kept, log = [], []
+        for d in dates:
+            rows = {
+                "stage_calc_stg": {"rows": n_staged[d]["staged"], **n_staged[d], **n_bad[d]},
+                "stage_calc_inc": {"rows": sum(n_changed[d].values()), **n_changed[d]},
+            }
+            for stage in self.stages:
+                ok = True
+                if stage in gates:
+                    kept.append((d, stage, gates[stage][d]))
+                    ok = quality.verdict_of_rows(gates[stage][d])
+                log.append((d, stage, "SUCCESS" if ok else "STOPPED", rows.get(stage, {})))
+                if not ok:
+                    break
+        append_reports(self.spark, self.reports, self.log_key, kept)
+        self.log.record_dates(self.log_key, log)
+
+    def _targets_by_date(self, changed: DataFrame, through: dt.date) -> DataFrame | None:
+        """The final gate's report on the target as it stood after each date.
+
+        A change is in the target from its own date until the next one's.
+        Metrics are measured once for each such pair of dates, and a date's
+        report combines the pairs around it.
+        """
+        rules = self._final_rules()
+        if not rules:
+            return None
+        rows = changed.select(*TXN_COLUMNS, UNTIL)
+        parts = quality.measure(rows, rules, by=["load_date", UNTIL])
+        last = F.coalesce(F.date_sub(UNTIL, 1), F.lit(through))
+        daily = parts.withColumn("load_date", F.explode(F.sequence("load_date", last)))
+        return quality.report_of_parts(daily, rows.schema, rules, by=["load_date"])
+
     def _failing_dates(self, df: DataFrame, logical_table: str) -> list[dt.date]:
         rules = self.rules_for(logical_table)
         crit = [r for r in rules if r.critical]
@@ -368,7 +445,8 @@ class TransactionsMart(DailyMart):
 def history_of_changes(staged: DataFrame) -> DataFrame:
     """Staged rows that change their transaction: the first, and any that differ from the previous.
 
-    ``op`` is ``I`` for a transaction's first staged row and ``U`` afterwards.
+    ``op`` is ``I`` for a transaction's first staged row and ``U`` afterwards;
+    ``changed_again`` is the date of the transaction's next change, if any.
     """
     from pyspark.sql import Window
 
@@ -381,7 +459,7 @@ def history_of_changes(staged: DataFrame) -> DataFrame:
         "op",
         F.when(first, F.lit("I")).when(null_safe_differs(prev), F.lit("U")),
     )
-    return marked.where(F.col("op").isNotNull())
+    return marked.where(F.col("op").isNotNull()).withColumn(UNTIL, F.lead("load_date").over(w))
 
 
 # ---------------------------------------------------------------------------

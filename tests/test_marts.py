@@ -93,6 +93,29 @@ def test_daily_chain_matches_backfill(spark, feed, rules):
     assert spark.table(m.quarantine_table).count() == 2
 
 
+def test_one_pass_load_leaves_what_the_daily_chain_leaves(spark, feed, rules):
+    extra = {
+        "stg.transactions": [quality.numeric("amount", max=29, critical=True, rule_id=98)],  # stops the second date
+        "inc.transactions": [quality.numeric("amount", min=11, rule_id=97)],
+        "dm.transactions": [quality.numeric("amount", min=11, max=15, rule_id=96)],  # extremes come and go
+    }
+    chain = TransactionsMart(spark, feed, rules, prefix="op1", source_id="o", buckets=4, extra_rules=extra)
+    chain.run(chain.load_dates())
+    once = TransactionsMart(spark, feed, rules, prefix="op2", source_id="o", buckets=4, extra_rules=extra)
+    once.backfill(day(3), keep_reports=True)
+    once.run(once.load_dates())
+
+    def left(m):
+        reports = spark.table(m.reports).select("load_date", "gate", *quality.REPORT_COLUMNS).collect()
+        log = spark.table(m.log.table).where("stage != 'backfill'").select("load_date", "stage", "status", "rows_written", "counts")
+        bad = spark.table(m.quarantine_table).select("load_date", "source_file", "line_no").collect()
+        return [sorted(map(repr, map(tuple, rows))) for rows in (reports, log.collect(), bad)] + [_rows(spark.table(m.target_table))]
+
+    assert chain.stopped_by_date() == {day(2): "stage_check_stg"}
+    for a, b in zip(left(chain), left(once)):
+        assert a == b
+
+
 def test_rerun_of_a_finished_day_changes_nothing(spark, feed, rules):
     m = TransactionsMart(spark, feed, rules, prefix="tm3", source_id="t3", buckets=4)
     m.run(m.load_dates())
