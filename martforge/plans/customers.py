@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import changes
+from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
     default_buckets,
@@ -263,24 +263,25 @@ class CustomersMart(DailyMart):
         return self.gate("final_check", hist, "hist.customers", d, report=self.history_metrics().report())
 
     # ---------------------------------------------------------------- bulk
-    def backfill(self, through) -> None:
+    def backfill(self, through, keep_reports: bool = False) -> None:
         """Target and history as the daily chain leaves them after ``through``, in one pass.
 
         The stored critical rules of this mart are NULL-key rules on columns
         the chain never leaves NULL, so no date can be stopped; should a
-        critical gate fail for some date, the backfill refuses.
+        critical gate fail for some date, the backfill refuses.  With
+        ``keep_reports`` the quarantine table, the reports of all three gates
+        and the stage log are written for every date too.
         """
-        from martforge.plans.stages import _as_date
-        from martforge.operators import quality
+        from martforge.plans.stages import GateFailed, _as_date
 
         through = _as_date(through)
         ext = self.extract.where(F.col("extract_date") <= F.lit(through))
-        rows, _ = daily_rows(ext)
+        rows, conflicts = daily_rows(ext)
         crit = [r for r in self.rules_for("stg.customers") if r.critical]
         if crit:
             bad = quality.evaluate(rows, crit, by=["extract_date"]).where(~F.col("passed")).limit(1).collect()
             if bad:
-                raise RuntimeError("a staging gate fails in the backfill range; load day by day")
+                raise GateFailed("stage_check_stg", bad[0]["extract_date"], bad)
         hist = changes.rebuild_history(rows, [KEY], ATTRIBUTES, "extract_date").select(*HISTORY_COLUMNS)
         # The target row of a customer is its last change: attributes of the open
         # version, updated_at and extract_date of the staged row that opened it.
@@ -292,8 +293,34 @@ class CustomersMart(DailyMart):
         self.reset()
         publish_version(opened.select(*STAGED_COLUMNS), self.target_table, self.keyed)
         publish_version(hist, self.hist_table, HISTORY_LAYOUT)
+        if keep_reports:
+            write_table(conflicts, self.quarantine_table, Layout(partition_by=("extract_date",)))
+            self._record_backfill(rows.select(*STAGED_COLUMNS), through)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
 
+    def _record_backfill(self, staged: DataFrame, through: dt.date) -> None:
+        """Gate reports and stage log of every date of a backfill, once its history is written."""
+        hist = self.history()
+        started = hist.select(KEY, F.col("valid_from").alias("extract_date"))
+        changed = staged.join(started, [KEY, "extract_date"], "left_semi").select(*STAGED_COLUMNS)
+        # A version is in the history as an open one first, and as a closed one from valid_to on.
+        still_open = hist.select("*", F.col("valid_from").alias("since"), F.col("valid_to").alias("until")).withColumn(
+            "valid_to", F.lit(None).cast("date"))
+        closed = hist.where(F.col("valid_to").isNotNull()).select(
+            "*", F.col("valid_to").alias("since"), F.lit(None).cast("date").alias("until"))
+
+        def by_date(table: str, rows: DataFrame) -> tuple:
+            return table, rows, quality.evaluate(rows, self.rules_for(table), by=["extract_date"])
+
+        rules = self.rules_for("hist.customers")
+        versions = still_open.unionByName(closed)
+        report = (self.report_after_each_date(versions, rules, "since", "until", through) if rules
+                  else quality.evaluate(versions, rules, by=["since"]))
+        self.record_dates(
+            [d for d in self.load_dates() if d <= through],
+            {"stage_check_stg": by_date("stg.customers", staged), "stage_check_inc": by_date("inc.customers", changed),
+             "final_check": ("hist.customers", versions, report)})
+
 
 # ---------------------------------------------------------------------------
 # DuckDB statements of the mart's tables, over the delivered tables.

@@ -29,6 +29,7 @@ from martforge.plans.stages import (
     GateFailed,
     StageLog,
     _as_date,
+    append_reports,
     canonical_stage,
     run_gate,
 )
@@ -186,6 +187,48 @@ class DailyMart:
             out.ran.append(stage)
         return out
 
+    def record_dates(self, dates: Sequence[dt.date], gates: dict[str, tuple], counts: dict[str, dict] | None = None) -> None:
+        """Keep the gate reports and stage log of dates that were loaded in one pass.
+
+        ``gates`` gives for each gate the logical table, its rows, and the
+        report on them by date (date first); a date without rows gets the
+        report of an empty table.  ``counts`` gives row counts by stage and
+        date.  Only a few rows for each date reach the driver.
+        """
+        reports: dict[str, dict] = {}
+        for gate, (table, rows, report) in gates.items():
+            found: dict = {}
+            for r in report.collect():
+                found.setdefault(r[0], []).append(r)
+            empty = quality.evaluate(rows.limit(0), self.rules_for(table)).collect() if set(dates) - set(found) else []
+            reports[gate] = {d: found.get(d, empty) for d in dates}
+        kept, log = [], []
+        for d in dates:
+            for stage in self.stages:
+                ok = True
+                if stage in reports:
+                    kept.append((d, stage, reports[stage][d]))
+                    ok = quality.verdict_of_rows(reports[stage][d])
+                log.append((d, stage, "SUCCESS" if ok else "STOPPED", (counts or {}).get(stage, {}).get(d, {})))
+                if not ok:
+                    break
+        append_reports(self.spark, self.reports, self.log_key, kept)
+        self.log.record_dates(self.log_key, log)
+
+    def report_after_each_date(self, versions: DataFrame, rules: Sequence[quality.Rule], first: str, until: str,
+                               through: dt.date) -> DataFrame:
+        """The report on a table as it stood after each date up to ``through``, the date first.
+
+        A row of ``versions`` is in the table from its date ``first`` until the
+        day before ``until``, or for good where that is NULL.  Metrics are
+        measured once for each pair of these dates, and a date's report
+        combines the pairs around it.
+        """
+        parts = quality.measure(versions, rules, by=[first, until])
+        last = F.coalesce(F.date_sub(until, 1), F.lit(through))
+        daily = parts.withColumn("load_date", F.explode(F.sequence(first, last)))
+        return quality.report_of_parts(daily, versions.schema, rules, by=["load_date"])
+
     def gate_report(self, load_date, gate: str) -> DataFrame:
         """The report a gate recorded for a date (its first run, should it have run again)."""
         from pyspark.sql import Window

@@ -73,17 +73,16 @@ def prepare_day(m: DailyMart, day, until: str | None = None):
 # ------------------------------------------------------------- transactions
 
 
-def load_transactions(spark: SparkSession, folder: str) -> TransactionsMart:
-    """The transactions mart with every load date of the feed in it.
+def load_all(m: DailyMart) -> DailyMart:
+    """Bring every date of a mart's source into it.
 
     A new mart takes all dates but the last in one pass, which applies every
     stage to all of them at once and keeps their reports and records; the last
-    date, and any that come later, run through the daily chain.  Should an
-    increment gate stop a date, all dates are loaded one by one.
+    date, and any that come later, run through the daily chain.  Should a gate
+    stop that pass, all dates are loaded one by one.
     """
-    m = transactions_mart(spark, folder)
     dates = m.load_dates()
-    if len(dates) > 1 and not table_exists(spark, m.target_table) and not table_exists(spark, m.log.table):
+    if len(dates) > 1 and not table_exists(m.spark, m.target_table) and not table_exists(m.spark, m.log.table):
         try:
             m.backfill(dates[-2], keep_reports=True)
         except GateFailed:
@@ -94,7 +93,7 @@ def load_transactions(spark: SparkSession, folder: str) -> TransactionsMart:
 
 def txn_mart_load(spark, folder):
     """Load every load date of the feed; return the target."""
-    return _target(load_transactions(spark, folder))
+    return _target(load_all(transactions_mart(spark, folder)))
 
 
 def _txn_day(spark, folder, until, day=TXN_DAY, **kw):
@@ -142,7 +141,7 @@ def txn_final_check(spark, folder, day=TXN_DAY):
 
 def txn_rerun_day(spark, folder, day="2026-11-30"):
     """Run a finished date's whole chain again, as a retry would; the target must not change."""
-    m = load_transactions(spark, folder)
+    m = load_all(transactions_mart(spark, folder))
     m.run_day(day, force=True)
     return _target(m)
 
@@ -191,7 +190,7 @@ def gate_report_history(spark, folder):
     """Every gate report of the whole transactions load (each gate's first run per date)."""
     from pyspark.sql import Window
 
-    m = load_transactions(spark, folder)
+    m = load_all(transactions_mart(spark, folder))
     rep = spark.table(m.reports).where(F.col("mart") == m.log_key)
     first = F.min("recorded_at").over(Window.partitionBy("load_date", "gate"))
     return (
@@ -205,7 +204,7 @@ def load_change_summary(spark, folder):
     """Per load date: staged, inserted, updated, unchanged, quarantined and target rows."""
     from pyspark.sql import Window
 
-    m = load_transactions(spark, folder)
+    m = load_all(transactions_mart(spark, folder))
     log = spark.table(m.log.table).where((F.col("mart") == m.log_key) & (F.col("status") == "SUCCESS"))
     first = F.min("finished_at").over(Window.partitionBy("load_date", "stage"))
     log = log.withColumn("__first", first).where(F.col("finished_at") == F.col("__first"))
@@ -236,7 +235,7 @@ def load_change_summary(spark, folder):
 
 def sql_template_run(spark, folder, path="sql/transactions/report.sql"):
     """Render a stored report with its own bindings, check it is a query, run it on the target."""
-    m = load_transactions(spark, folder)
+    m = load_all(transactions_mart(spark, folder))
     row = read_table(spark, folder, "query_files").where(F.col("path") == path).first()
     return templates.run_template(spark, row["body"], row["mapping"])
 
@@ -247,9 +246,8 @@ CUST_COLS = cust_mod.STAGED_COLUMNS
 
 
 def cust_mart_load(spark, folder):
-    """Load every extract date through the customers' daily chain; return the history."""
-    m = customers_mart(spark, folder)
-    m.run(m.load_dates())
+    """Load every extract date into the customers' mart; return the history."""
+    m = load_all(customers_mart(spark, folder))
     return spark.table(m.hist_table).select(*cust_mod.HISTORY_COLUMNS)
 
 

@@ -50,7 +50,7 @@ from martforge.operators.tables import (
 )
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
 from martforge.plans.daily import DailyMart
-from martforge.plans.stages import GateFailed, PartitionMetrics, _as_date, append_reports
+from martforge.plans.stages import GateFailed, PartitionMetrics, _as_date
 
 KEY = "transaction_id"
 VALUE_COLUMNS = [c for c in TXN_COLUMNS if c != KEY]
@@ -363,17 +363,14 @@ class TransactionsMart(DailyMart):
         last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
         write_table(last, self.target_table, replace(self.target_layout, prepartitioned=True))
         if keep_reports:
-            self._record_dates(feed, every, changed, set(failing), through)
+            self._record_backfill(feed, every, changed, through)
         drop_table(self.spark, work)
         drop_table(self.spark, changes_table)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.spark.table(self.target_table).select(*TXN_COLUMNS)
 
-    def _record_dates(self, feed: DataFrame, staged: DataFrame, changed: DataFrame, failing: set, through: dt.date) -> None:
-        """Quarantine, gate reports and stage log of every date of a backfill.
-
-        Only a few rows for each date reach the driver: its counts and its reports.
-        """
+    def _record_backfill(self, feed: DataFrame, staged: DataFrame, changed: DataFrame, through: dt.date) -> None:
+        """Quarantine, gate reports and stage log of every date of a backfill."""
         bad = feed.where(F.col(KEY).isNull()).dropDuplicates(["source_file", "line_no", "load_date"])
         write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
         dates = [r[0] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
@@ -383,54 +380,24 @@ class TransactionsMart(DailyMart):
             by_date = {r["load_date"]: r.asDict() for r in found}
             return {d: {n: by_date.get(d, {}).get(n, 0) for n in what} for d in dates}
 
-        def reports(table: str, rows: DataFrame, report: DataFrame | None = None) -> dict:
-            found: dict = {}
-            rules = self.rules_for(table)
-            for r in (quality.evaluate(rows, rules, by=["load_date"]) if report is None else report).collect():
-                found.setdefault(r["load_date"], []).append(r)
-            empty = quality.evaluate(rows.limit(0), rules).collect() if set(dates) - set(found) else []
-            return {d: found.get(d, empty) for d in dates}
-
         n_staged = counts(self.spark.table(self.name(BACKFILL_WORK)), staged=F.count(F.lit(1)))
         n_bad = counts(self.spark.table(self.quarantine_table), quarantined=F.count(F.lit(1)))
         n_changed = counts(changed, inserted=F.count_if(F.col("op") == "I"), updated=F.count_if(F.col("op") == "U"))
-        gates = {
-            "stage_check_stg": reports("stg.transactions", staged),
-            "stage_check_inc": reports("inc.transactions", changed),
-            "final_check": reports("dm.transactions", changed.select(*TXN_COLUMNS), self._targets_by_date(changed, through)),
-        }
-        kept, log = [], []
-        for d in dates:
-            rows = {
-                "stage_calc_stg": {"rows": n_staged[d]["staged"], **n_staged[d], **n_bad[d]},
-                "stage_calc_inc": {"rows": sum(n_changed[d].values()), **n_changed[d]},
-            }
-            for stage in self.stages:
-                ok = True
-                if stage in gates:
-                    kept.append((d, stage, gates[stage][d]))
-                    ok = quality.verdict_of_rows(gates[stage][d])
-                log.append((d, stage, "SUCCESS" if ok else "STOPPED", rows.get(stage, {})))
-                if not ok:
-                    break
-        append_reports(self.spark, self.reports, self.log_key, kept)
-        self.log.record_dates(self.log_key, log)
-
-    def _targets_by_date(self, changed: DataFrame, through: dt.date) -> DataFrame | None:
-        """The final gate's report on the target as it stood after each date.
-
-        A change is in the target from its own date until the next one's.
-        Metrics are measured once for each such pair of dates, and a date's
-        report combines the pairs around it.
-        """
-        rules = self._final_rules()
-        if not rules:
-            return None
-        rows = changed.select(*TXN_COLUMNS, UNTIL)
-        parts = quality.measure(rows, rules, by=["load_date", UNTIL])
-        last = F.coalesce(F.date_sub(UNTIL, 1), F.lit(through))
-        daily = parts.withColumn("load_date", F.explode(F.sequence("load_date", last)))
-        return quality.report_of_parts(daily, rows.schema, rules, by=["load_date"])
+        calc_stg = {d: {"rows": n_staged[d]["staged"], **n_staged[d], **n_bad[d]} for d in dates}
+        calc_inc = {d: {"rows": sum(n_changed[d].values()), **n_changed[d]} for d in dates}
+
+        def by_date(table: str, rows: DataFrame) -> tuple:
+            return table, rows, quality.evaluate(rows, self.rules_for(table), by=["load_date"])
+
+        rules, target = self._final_rules(), changed.select(*TXN_COLUMNS, UNTIL)
+        final = by_date("dm.transactions", target)
+        if rules:
+            final = (*final[:2], self.report_after_each_date(target, rules, "load_date", UNTIL, through))
+        self.record_dates(
+            dates,
+            {"stage_check_stg": by_date("stg.transactions", staged), "stage_check_inc": by_date("inc.transactions", changed),
+             "final_check": final},
+            {"stage_calc_stg": calc_stg, "stage_calc_inc": calc_inc})
 
     def _failing_dates(self, df: DataFrame, logical_table: str) -> list[dt.date]:
         rules = self.rules_for(logical_table)

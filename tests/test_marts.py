@@ -205,6 +205,33 @@ def test_customer_chain_matches_rebuild(spark):
         m.stage_hist(day(2))
 
 
+def test_one_pass_customers_load_leaves_the_daily_reports(spark):
+    def row(cid, d, name, age, upd=1):
+        return (cid, day(d), name, age, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d, upd))
+
+    # Made-up extracts: versions open and close, one date changes nothing, one customer ties and is set aside.
+    rows = [row(1, 1, "A", 20), row(2, 1, "B", None), row(1, 2, "A", 20), row(2, 2, "B", None),
+            row(1, 3, "A", 22), row(2, 3, "B", 40), row(2, 3, "Bo", 40), row(1, 4, "A", 20), row(2, 4, "B", 41)]
+    extract = spark.createDataFrame(rows, EXTRACT_SCHEMA)
+    extra = {"stg.customers": [quality.null_keys(["customer_id"], critical=True, rule_id=1)],
+             "inc.customers": [quality.numeric("age", min=21, rule_id=2)],
+             "hist.customers": [quality.null_percentage(["valid_to", "age"], threshold=50.0, rule_id=3),
+                                quality.numeric("age", max=40, rule_id=4)]}
+    left = []
+    for prefix, first in (("oc1", 0), ("oc2", 3)):
+        m = CustomersMart(spark, extract, None, prefix=prefix, source_id="o", buckets=4, extra_rules=extra)
+        if first:
+            m.backfill(day(first), keep_reports=True)
+        m.run(m.load_dates())
+        log = spark.table(m.log.table).where("stage != 'backfill'").select("load_date", "stage", "status", "counts")
+        frames = [spark.table(m.reports).select("load_date", "gate", *quality.REPORT_COLUMNS), log,
+                  spark.table(m.quarantine_table).select("customer_id", "extract_date"),
+                  spark.table(m.hist_table).select(*HISTORY_COLUMNS)]
+        left.append([sorted(map(repr, map(tuple, f.collect()))) for f in frames])
+    for a, b in zip(*left):
+        assert a == b
+
+
 def test_history_gate_from_kept_metrics_equals_a_full_scan(spark):
     from martforge.operators import tables
 
