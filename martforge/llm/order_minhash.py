@@ -42,6 +42,18 @@ def _slots(text: Column) -> Column:
     def place(x: Column) -> Column:
         return x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
 
+    def numbered(s: Column) -> Column:
+        """Hash each k-mer anew with its number among equal ones, which follow each other in text order."""
+        low = F.lit((1 << _PLACE_BITS) - 1)
+        first = F.filter(
+            F.transform(s, lambda x, i: F.when((i == 0) | (key(F.get(s, i - 1)) != key(x)), i)), lambda i: i.isNotNull())
+
+        def count(start: Column, after: Column) -> Column:
+            equal = F.slice(s, start + 1, F.coalesce(after, F.size(s)) - start)
+            return F.transform(equal, lambda x, n: F.xxhash64(key(x), n).bitwiseAND(F.bitwise_not(low)).bitwiseOR(place(x)))
+
+        return let(first, lambda f: F.flatten(F.transform(f, lambda start, j: count(start, F.get(f, j + 1)))))
+
     def select(s: Column) -> Column:
         def first_two(x: Column, i: Column) -> Column:
             after = F.get(s, i + 1)
@@ -52,7 +64,8 @@ def _slots(text: Column) -> Column:
 
         return F.array_sort(F.filter(F.transform(s, first_two), lambda v: v.isNotNull()))
 
-    return let(let(words, lambda w: F.sort_array(kmers(w))), select)
+    equal_together = let(words, lambda w: F.sort_array(kmers(w)))
+    return let(let(equal_together, lambda s: F.sort_array(numbered(s))), select)
 
 
 def _string(slots: Column) -> Column:

@@ -38,6 +38,16 @@ def test_word_order_changes_the_fingerprint(spark):
     assert a == c and len(set(a) & set(b)) < len(a) / 2
 
 
+def test_repeated_passages_count_in_the_fingerprint(spark):
+    line, words = "one line of six plain words ", [f"w{i}" for i in range(400)]
+    moved = [w for i in range(398, -1, -2) for w in words[i : i + 2]]
+    texts = [line * 20, line * 2000, " ".join(words * 2), " ".join(moved * 2)]
+    few, many, doubled, reordered = (set(r.fingerprint) for r in order_minhash.with_fingerprint(
+        spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect())
+    assert len(few & many) < len(many) / 10
+    assert len(doubled & reordered) < 0.7 * len(doubled)
+
+
 def test_mix_fits_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, "w " * int(n), [None, "a", "b", "é", "hot"][min(i % 9, 4)], 1) for i, n in enumerate(rng.integers(0, 60, 900))]
