@@ -5,7 +5,8 @@ validated, and permuted by a keyed Feistel network within their own format: a
 valid card number becomes another valid card number with the same separators,
 a date another date.  The permutation depends on the key and the value alone,
 so equal values stay equal across documents, and different values different.
-E-mail addresses and secrets get keyed stand-ins of the same form.
+E-mail addresses and secrets get keyed stand-ins of the same form.  A secret
+runs to its closing quote or the next blank, however long it is.
 
 Matches that fail validation, such as a long number with a wrong check digit,
 are left as they are.
@@ -24,10 +25,12 @@ ROUNDS = 10
 #: Days from 1900-01-01 to 2099-12-31 are 17 times 4297.
 FIRST_DAY, LAST_DAY, DAY_SIDES = "1900-01-01", "2099-12-31", (17, 4297)
 
+#: What stands before a secret, up to its opening quote.
+SECRET_NAME = r"(?i:token|secret|key|word)[\x22'`]?\x20?[=:]\x20?[\x22'`]?"
 #: What each kind looks like; repeats are possessive or bounded, so long texts are scanned once.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<=[\x20=:\x22'])(?=[A-Za-z_-]{0,127}\d)(?=[\w-]{16})(?<=(?:token|secret|key|word)\x20{0,1}[=:]\x20{0,1}[\x22']{0,1})[0-9A-Za-z_-]{16,128}+",
+    "secret": SECRET_NAME + r"(?=[\w./+=-]{16})(?=[A-Za-z_./+=-]{0,127}\d)[^\s\x22'`]++",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![/-]?\d)",
     "phone": r"(?:(?<![\d+])\+\d{1,3}[\x20.-]?(?:\(\d{2,4}\)|\d{2,4})|(?<![\d(+])\(\d{3}\)|(?<![\d.+-])\d{3}(?=[.-]\d{3}[.-]\d{4}))"
@@ -130,17 +133,26 @@ def _date(key: Column, value: Column) -> Column:
 
 
 def _letters(key: Column, tag: str, value: Column, size: Column) -> Column:
-    return F.substring(F.repeat(F.sha2(F.concat_ws(":", key, F.lit(tag), value, key).cast("binary"), 256), 2), F.lit(1), size)
+    drawn = F.sha2(F.concat_ws(":", key, F.lit(tag), value, key).cast("binary"), 256)
+    return F.substring(F.repeat(drawn, F.ceil(size / 64).cast("int")), F.lit(1), size)
+
+
+def _secret(key: Column, value: Column) -> Column:
+    """Name and punctuation behind the secret kept, the secret replaced by as many letters and digits."""
+    name = F.regexp_extract(value, f"^{SECRET_NAME}", 0)
+    end = F.regexp_extract(value, r"[.,;:!?)\]}>]{1,3}$", 0)
+    size = F.char_length(value) - F.char_length(name) - F.char_length(end)
+    return F.concat(name, _letters(key, "secret", F.substring(value, F.char_length(name) + 1, size), size), end)
 
 
 def _pseudonym(key: Column, value: Column) -> Column:
     """Stand-in for one match, or the match itself where it isn't valid."""
     is_kind = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     email = F.concat(F.lit("u"), _letters(key, "email", F.lower(value), F.lit(12)), F.lit("@example.com"))
-    new = F.when(value.contains("@"), email)
+    new = F.when(value.rlike(f"^{SECRET_NAME}"), _secret(key, value)).when(value.contains("@"), email)
     for kind, make in (("address", _address), ("date", _date), ("card", _card), ("phone", _phone)):
         new = new.when(is_kind(kind), make(key, value))
-    return F.coalesce(new.otherwise(_letters(key, "secret", value, F.char_length(value))), value)
+    return F.coalesce(new, value)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -120,6 +120,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other != got[0][0]
 
 
+def test_secrets_are_replaced_whole(spark):
+    # All secrets here are made up for the test.
+    long, header, slash = "a1B2c3D4" * 25, "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.Sfl_KxwRJ-SMeKKF2QT4", "wJalr/XUtn+FEMI7/K7MDENG=="
+    forms = [("token = '", long, "' end"), ("token=", header, " end"), ("API_KEY=", slash, "\nend"), ('{"secret": "', slash, '"}'),
+             ("(Password: ", "abcdef0123456789!$%@x.yz", "), end"), ("key=", "4111111111111112", "."), ("token=", long * 50, "")]
+    docs = spark.createDataFrame([(i, "".join(f)) for i, f in enumerate(forms)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for i, (before, value, after) in enumerate(forms):
+        new = got[i].text[len(before) : len(before) + len(value)]
+        assert got[i].text == before + new + after and got[i].n_replaced == 1
+        assert re.fullmatch("[0-9a-f]+", new) and new != value
+
+
 def test_dates_are_permuted_one_to_one(spark):
     from pyspark.sql import functions as F
 
