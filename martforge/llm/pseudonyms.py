@@ -27,14 +27,16 @@ FIRST_DAY, LAST_DAY, DAY_SIDES = "1900-01-01", "2099-12-31", (17, 4297)
 
 #: What stands before a secret, up to its opening quote.
 SECRET_NAME = r"(?i:token|secret|key|word)[\x22'`]?\x20?[=:]\x20?[\x22'`]?"
+#: What may stand between two digits of an international phone number, which has 7 to 15 in any grouping (10 behind +1 and +7).
+_GAP = r"(?:[\x20\xA0./-]|\x20?\(|\)[\x20-]?)?"
 #: What each kind looks like; repeats are possessive or bounded, so long texts are scanned once.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": SECRET_NAME + r"(?=[\w./+=-]{16})(?=[A-Za-z_./+=-]{0,127}\d)[^\s\x22'`]++",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![/-]?\d)",
-    "phone": r"(?:(?<![\d+])\+\d{1,3}[\x20.-]?(?:\(\d{2,4}\)|\d{2,4})|(?<![\d(+])\(\d{3}\)|(?<![\d.+-])\d{3}(?=[.-]\d{3}[.-]\d{4}))"
-    r"[\x20.-]?\d{3}[\x20.-]?\d{3,4}(?!\d)",
+    "phone": rf"(?:(?<![\d+]|UTC|GMT)\+(?:[17](?:{_GAP}\d){{10}}|[1-9](?:{_GAP}\d){{6,14}}(?<=[\d-]\d))"
+    r"|(?:(?<![\d(+])\(\d{3}\)|(?<![\d.+-])\d{3}(?=[.-]\d{3}[.-]\d{4}))[\x20.-]?\d{3}[\x20.-]?\d{3,4})(?!\d)",
     "card": r"(?<![\w.+-])\d(?:[\x20-]?\d){12,18}(?![\w-])",
 }
 

@@ -133,6 +133,19 @@ def test_secrets_are_replaced_whole(spark):
         assert re.fullmatch("[0-9a-f]+", new) and new != value
 
 
+def test_phone_numbers_of_any_grouping(spark):
+    # All numbers here are made up for the test.
+    numbers = ["+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 12345678", "+34 612 34 56 78", "+44 (0)20 7946 0958", "+1 (017) 555-7713", "+442079460958"]
+    others = ["+49 30 12", "+1234567890123456", "UTC+3 2020 10 10"]
+    docs = spark.createDataFrame([(i, f"call {n} 7 times, or {n}. 7") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for i, n in enumerate(numbers):
+        new = got[i].text[5 : 5 + len(n)]
+        assert got[i].text == f"call {new} 7 times, or {new}. 7" and new != n
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", n) and (" " not in n or new.split()[0] == n.split()[0])
+    assert all(got[i].n_replaced == 0 for i in range(len(numbers), len(numbers + others)))
+
+
 def test_dates_are_permuted_one_to_one(spark):
     from pyspark.sql import functions as F
 
