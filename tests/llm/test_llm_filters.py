@@ -73,6 +73,35 @@ def test_classifier_on_held_out_documents(corpus):
     assert kept.columns == docs.columns and kept.count() == sum(r.predicted for r in got)
 
 
+def test_licences_that_differ_in_a_name_or_version():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = license_alignment.NOTICES
+    texts = {
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0, see version 2.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 3.0. Licensed under CC BY 4.0.": ["CC-BY-NC-SA-3.0", "CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under the BSD License": ["BSD"],
+        "Released under the Fair License": [],
+        "Licensed under the MIT License": ["MIT"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+        gnu.format("program", "General", "2"): ["GPL-2.0-or-later"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("program", "Affero General", "3"): ["AGPL-3.0-or-later"],
+        "1. " + notices["BSD-3-Clause"].split("\n")[-1].replace("Redistributions", "2. Redistributions"): ["BSD-3-Clause"],
+        notices["BSD-2-Clause"].split("\n")[-1] + " THIS SOFTWARE IS PROVIDED": ["BSD-2-Clause"],
+    }
+    words = license_alignment._plain_words([t.encode() for t in texts])
+    got = license_alignment._search(words, notices, license_alignment.COVERAGE)
+    assert {t: [x["license"] for x in g] for t, g in zip(texts, got)} == texts
+    for name, wordings in notices.items():
+        for wording in wordings.split("\n"):
+            found = license_alignment._search(license_alignment._plain_words([wording.encode()]), notices, license_alignment.COVERAGE)
+            assert [x["license"] for x in found[0]] == [name], wording
+
+
 def test_licence_notices(spark):
     apache = license_alignment.NOTICES["Apache-2.0"]
     wrapped = "# " + license_alignment.NOTICES["ISC"].replace(" for ", "\n#  for ").replace("granted", "given")
