@@ -24,8 +24,6 @@ from martforge.sources.tables import read_table
 BUCKETS = 1 << 14
 #: Documents whose mean log ratio is below this read unlike trusted text.
 THRESHOLD = -0.08
-#: At most so many trusted documents feed the trusted multinomial.
-TRUSTED_ROWS = 50_000
 
 MIN_WORDS = 10
 WINDOW = 5
@@ -71,11 +69,12 @@ def _bytes_in(words: Words, flags: np.ndarray) -> np.ndarray:
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Count hashed n-grams over all documents: (bucket, trusted, raw).
 
-    ``trusted`` holds the ``doc_id`` of trusted documents and is broadcast; the
-    caller bounds it.  Each task adds its counts up before the shuffle.
+    ``trusted`` holds the ``doc_id`` of trusted documents.  It grows with the
+    corpus, so both sides are shuffled by ``doc_id`` and nothing is broadcast.
+    Each task adds its counts up before the last shuffle.
     """
     marked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-        F.broadcast(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()), "doc_id", "left"
+        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)).hint("shuffle_hash"), "doc_id", "left"
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +130,9 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(score, _RESULT)
 
 
-def trusted_documents(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """``doc_id`` of documents labelled good: all of them, or ``rows`` chosen by hash where there are more."""
-    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of all documents labelled good."""
+    return labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

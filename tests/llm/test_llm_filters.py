@@ -73,6 +73,12 @@ def test_classifier_on_held_out_documents(corpus):
     assert kept.columns == docs.columns and kept.count() == sum(r.predicted for r in got)
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'word' AS text", "1 AS quality")
+    counts = likelihood_ratio.ngram_counts(docs, likelihood_ratio.trusted_documents(docs))
+    assert [(r.trusted, r.raw) for r in counts.collect()] == [(60_000, 60_000)]
+
+
 def test_licences_that_differ_in_a_name_or_version():
     gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     notices = license_alignment.NOTICES
