@@ -86,6 +86,19 @@ def txn_enriched(spark, folder):
     )
 
 
+def account_monthly_statement(spark, folder):
+    return reports.account_monthly_statement(_t(spark, folder, "txn_feed"))
+
+
+def cust_hist_point_in_time_join(spark, folder):
+    return reports.cust_hist_point_in_time_join(_t(spark, folder, "txn_feed"), _t(spark, folder, "customer_extract"))
+
+
+def turnover_report_eur(spark, folder):
+    return reports.turnover_report_eur(
+        *(_t(spark, folder, name) for name in ("txn_feed", "fx_rates", "customer_extract", "merchants", "accounts")))
+
+
 def transfer_components(spark, folder):
     edges = reports.transfer_edges(_t(spark, folder, "txn_feed"))
     comp = graph.connected_components(edges, "account_id", "counterparty_account_id")

@@ -238,6 +238,94 @@ def txn_enriched(feed: DataFrame, accounts: DataFrame, extract: DataFrame) -> Da
     return out.select("transaction_id", "account_id", "customer_id", "amount", "product_code", "segment", "city")
 
 
+def account_monthly_statement(feed: DataFrame) -> DataFrame:
+    """Opening amount, money in, money out and closing amount of every account, currency and month.
+
+    Months run from the pair's first entry to the latest month of any account.
+    A month without entries repeats the closing amount before it, so gaps are
+    filled from the monthly totals and need no join with a calendar.
+    """
+    cur = current_versions(feed, ["account_id", "counterparty_account_id", "txn_ts", "txn_type", "amount", "currency", "status"])
+    own = F.struct(F.col("account_id"), (-F.col("amount")).alias("entry"))
+    other = F.struct(F.col("counterparty_account_id").alias("account_id"), F.col("amount").alias("entry"))
+    entries = settled(cur).where(F.col("amount").isNotNull()).select(
+        code("currency").alias("currency"), month_of("txn_ts").alias("__m"),
+        F.inline(F.when(code("txn_type") == "TRANSFER", F.array(own, other)).otherwise(F.array(own))),
+    ).where(F.col("account_id").isNotNull())
+    months = entries.groupBy("account_id", "currency", "__m").agg(
+        F.sum(F.greatest("entry", F.lit(0))).cast(MONEY).alias("__in"),
+        F.sum(F.greatest(-F.col("entry"), F.lit(0))).cast(MONEY).alias("__out"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    w = Window.partitionBy("account_id", "currency").orderBy("__m")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = (
+        months.crossJoin(F.broadcast(months.agg(F.max("__m").alias("__last"))))
+        .withColumn("closing", F.sum(F.col("__in") - F.col("__out")).over(so_far).cast(MONEY))
+        .withColumn("__until", F.coalesce(F.add_months(F.lead("__m").over(w), -1), F.col("__last")))
+        .withColumn("month", F.explode(F.sequence("__m", "__until", F.expr("interval 1 month"))))
+    )
+    in_month = lambda c: F.when(F.col("month") == F.col("__m"), F.col(c)).otherwise(F.lit(0))
+    return filled.select(
+        "account_id", "currency", "month",
+        (F.col("closing") - in_month("__in") + in_month("__out")).cast(MONEY).alias("opening"),
+        in_month("__in").cast(MONEY).alias("money_in"),
+        in_month("__out").cast(MONEY).alias("money_out"),
+        "closing",
+        in_month("__n").cast("long").alias("entry_count"),
+    )
+
+
+def cust_hist_point_in_time_join(feed: DataFrame, extract: DataFrame) -> DataFrame:
+    """Each current transaction with the customer version in force at its exact time.
+
+    A version starts at ``updated_at``.  Where the latest extract holds
+    different rows for one start, there is no such version.
+    """
+    starts = (
+        extract.where(F.col("customer_id").isNotNull()).distinct()
+        .groupBy("customer_id", "updated_at", "extract_date")
+        .agg(F.struct(F.count(F.lit(1)).alias("n"), F.first("segment").alias("segment"), F.first("city").alias("city")).alias("__v"))
+        .groupBy("customer_id", F.col("updated_at").alias("valid_from"))
+        .agg(F.max_by("__v", "extract_date").alias("__v"))
+        .where(F.col("__v.n") == 1)
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    hist = starts.select("customer_id", "valid_from", until.alias("__until"), "__v.segment", "__v.city")
+    at = F.col("txn_ts")
+    cond = (F.col("valid_from") <= at) & (F.col("__until").isNull() | (at < F.col("__until")))
+    cur = current_versions(feed, ["customer_id", "txn_ts"])
+    out = joins.dimension_join(cur, hist, ["customer_id"], "left", extra=cond)
+    return out.select("transaction_id", "customer_id", "txn_ts", "valid_from", "segment", "city")
+
+
+def turnover_report_eur(
+    feed: DataFrame, rates: DataFrame, extract: DataFrame, merchants: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Monthly card turnover in euro by customer segment, merchant category and account product."""
+    cur = current_versions(
+        feed, ["account_id", "customer_id", "merchant_id", "txn_ts", "txn_type", "amount", "currency", "status"])
+    rows = settled(cur, "PURCHASE", "REFUND").where(F.col("amount").isNotNull()).select(
+        "account_id", "customer_id", "merchant_id", "amount", month_of("txn_ts").alias("month"),
+        code("currency").alias("currency"), day_of("txn_ts").alias("__d"),
+    )
+    ref = stage_fx_rates(rates).select("rate_date", "currency", F.col("rate_to_eur").alias("rate"))
+    rows = asof.asof_lookup(rows, "currency", "__d", ref, "currency", "rate_date", ["rate"])
+    hist = cust.rebuild_history(extract).select(
+        "customer_id", F.col("valid_from").alias("__vf"), F.col("valid_to").alias("__vt"), "segment")
+    d = F.col("__d")
+    cond = (F.col("__vf") <= d) & (F.col("__vt").isNull() | (d < F.col("__vt")))
+    rows = joins.dimension_join(rows, hist, ["customer_id"], "left", extra=cond)
+    rows = joins.dimension_join(rows, merchants.select("merchant_id", "category"), ["merchant_id"], "left")
+    products = accounts.select("account_id", code("product_code").alias("product_code"))
+    rows = joins.dimension_join(rows, products, ["account_id"], "left")
+    return rows.groupBy("month", "segment", "category", "product_code").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(F.col("rate").isNull()).alias("unconverted"),
+        F.sum(F.col("amount") * F.col("rate")).cast("decimal(38,8)").alias("turnover_eur"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the reports return, over the delivered tables
 # registered as views under their own names.  Tests compare the jobs with them.
@@ -347,3 +435,45 @@ SELECT c.transaction_id, c.account_id, c.customer_id, c.amount,
 FROM cur c
 LEFT JOIN accounts a ON c.account_id = a.account_id
 LEFT JOIN (SELECT * FROM hist WHERE valid_to IS NULL) h ON c.customer_id = h.customer_id"""
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = f"""WITH {CURRENT_VERSIONS_CTE},
+s AS (SELECT *, upper(trim(currency)) AS cy, CAST(date_trunc('month', txn_ts) AS DATE) AS m
+      FROM cur WHERE status = 'SETTLED' AND amount IS NOT NULL),
+e AS (SELECT account_id, cy, m, -amount AS entry FROM s WHERE account_id IS NOT NULL
+      UNION ALL
+      SELECT counterparty_account_id, cy, m, amount FROM s
+      WHERE upper(trim(txn_type)) = 'TRANSFER' AND counterparty_account_id IS NOT NULL),
+k AS (SELECT account_id, cy, unnest(generate_series(min(m), (SELECT max(m) FROM e), INTERVAL 1 MONTH))::DATE AS month
+      FROM e GROUP BY account_id, cy),
+t AS (SELECT k.account_id, k.cy, k.month, coalesce(sum(entry) FILTER (WHERE entry > 0), 0) AS money_in,
+             coalesce(-sum(entry) FILTER (WHERE entry < 0), 0) AS money_out, count(entry) AS n
+      FROM k LEFT JOIN e ON k.account_id = e.account_id AND k.cy IS NOT DISTINCT FROM e.cy AND k.month = e.m
+      GROUP BY 1, 2, 3),
+r AS (SELECT *, sum(money_in - money_out) OVER (PARTITION BY account_id, cy ORDER BY month) AS closing FROM t)
+SELECT account_id, cy AS currency, month, CAST(closing - money_in + money_out AS DECIMAL(38,2)) AS opening,
+       CAST(money_in AS DECIMAL(38,2)) AS money_in, CAST(money_out AS DECIMAL(38,2)) AS money_out,
+       CAST(closing AS DECIMAL(38,2)) AS closing, n AS entry_count
+FROM r"""
+
+CUST_HIST_POINT_IN_TIME_JOIN_SQL = f"""WITH {CURRENT_VERSIONS_CTE},
+l AS (SELECT DISTINCT * FROM customer_extract
+      QUALIFY extract_date = max(extract_date) OVER (PARTITION BY customer_id, updated_at)),
+v AS (SELECT customer_id, updated_at AS valid_from, any_value(segment) AS segment, any_value(city) AS city
+      FROM l GROUP BY 1, 2 HAVING count(*) = 1)
+SELECT c.transaction_id, c.customer_id, c.txn_ts, v.valid_from, v.segment, v.city
+FROM cur c ASOF LEFT JOIN v ON c.customer_id = v.customer_id AND c.txn_ts >= v.valid_from"""
+
+TURNOVER_REPORT_EUR_SQL = f"""WITH {CURRENT_VERSIONS_CTE}, {CUSTOMER_HISTORY_CTE},
+fx AS (SELECT rate_date, upper(trim(currency)) AS currency, arg_max(rate_to_eur, published_at) AS rate
+       FROM fx_rates GROUP BY 1, 2),
+t AS (SELECT *, upper(trim(currency)) AS cy, CAST(txn_ts AS DATE) AS d FROM cur
+      WHERE status = 'SETTLED' AND amount IS NOT NULL AND upper(trim(txn_type)) IN ('PURCHASE', 'REFUND')),
+c AS (SELECT t.*, fx.rate FROM t ASOF LEFT JOIN fx ON t.cy = fx.currency AND t.d >= fx.rate_date)
+SELECT CAST(date_trunc('month', c.txn_ts) AS DATE) AS month, h.segment, m.category,
+       upper(trim(a.product_code)) AS product_code, count(*) AS txn_count,
+       count(*) FILTER (WHERE c.rate IS NULL) AS unconverted, CAST(sum(c.amount * c.rate) AS DECIMAL(38,8)) AS turnover_eur
+FROM c
+LEFT JOIN hist h ON c.customer_id = h.customer_id AND h.valid_from <= c.d AND (h.valid_to IS NULL OR c.d < h.valid_to)
+LEFT JOIN merchants m ON c.merchant_id = m.merchant_id
+LEFT JOIN accounts a ON c.account_id = a.account_id
+GROUP BY 1, 2, 3, 4"""

@@ -24,6 +24,9 @@ CASES = [
     ("txn_enriched", jobs.txn_enriched, reports.TXN_ENRICHED_SQL),
     ("customer_totals", jobs.customer_totals, reports.CUSTOMER_TOTALS_SQL),
     ("transfer_daily_flows", jobs.transfer_daily_flows, reports.TRANSFER_DAILY_FLOWS_SQL),
+    ("account_monthly_statement", jobs.account_monthly_statement, reports.ACCOUNT_MONTHLY_STATEMENT_SQL),
+    ("cust_hist_point_in_time_join", jobs.cust_hist_point_in_time_join, reports.CUST_HIST_POINT_IN_TIME_JOIN_SQL),
+    ("turnover_report_eur", jobs.turnover_report_eur, reports.TURNOVER_REPORT_EUR_SQL),
     ("feed_version_conflicts", jobs.feed_version_conflicts, audits.FEED_VERSION_CONFLICTS_SQL),
     ("feed_late_arrivals", jobs.feed_late_arrivals, audits.FEED_LATE_ARRIVALS_SQL),
     ("orphan_reference_report", jobs.orphan_reference_report, audits.ORPHAN_REFERENCE_REPORT_SQL),
