@@ -9,6 +9,7 @@ the table as read back from the catalog.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -516,8 +517,96 @@ pipeline:
 """
 
 
-def mart_load(spark, folder, spec: str = ACCOUNTS_SPEC):
-    """Load a mart from a specification; one outcome row per stage.
+# The transactions mart: every delivered line is staged, the latest one of each transaction is the target.
+TRANSACTIONS_SPEC = """
+pipeline:
+  stages:
+    stage_preload:
+      params:
+        query: SELECT * FROM ${source}
+        query_mapping: "source:txn_feed"
+        table_schema: spec_stg
+        table_name: transactions_preload
+    stage_calc_stg:
+      params:
+        query_path: sql/transactions/calc_stg.sql
+        query_mapping: "source:spec_stg.transactions_preload;"
+        table_schema: spec_stg
+        table_name: transactions
+    stage_check_stg:
+      params:
+        table_schema: spec_stg
+        table_name: transactions
+        rules_table: stg.transactions
+    stage_MTP:
+      params:
+        query: >-
+          SELECT latest.* FROM (
+            SELECT max_by(struct(*), struct(load_date, ingested_at, source_file, line_no)) AS latest
+            FROM ${source} GROUP BY transaction_id)
+        query_mapping: "source:spec_stg.transactions"
+        table_schema: spec_dm
+        table_name: transactions
+    final_check:
+      params:
+        table_schema: spec_dm
+        table_name: transactions
+        rules_table: dm.transactions
+"""
+
+# The customers mart: the latest row of each customer, without dates whose latest rows differ, and its snapshot.
+CUSTOMERS_SPEC = """
+pipeline:
+  stages:
+    stage_preload:
+      params:
+        query: SELECT * FROM ${source}
+        query_mapping: "source:customer_extract"
+        table_schema: spec_stg
+        table_name: customers_preload
+    stage_calc_stg:
+      params:
+        query: >-
+          WITH versions AS (
+            SELECT customer_id, extract_date, updated_at, struct(count(*) AS n, first(struct(*)) AS r) AS v
+            FROM (SELECT DISTINCT * FROM ${source} WHERE customer_id IS NOT NULL)
+            GROUP BY customer_id, extract_date, updated_at),
+          daily AS (
+            SELECT customer_id, extract_date, max_by(v, updated_at) AS v FROM versions GROUP BY customer_id, extract_date)
+          SELECT latest.* FROM (
+            SELECT max_by(v.r, extract_date) AS latest FROM daily WHERE v.n = 1 GROUP BY customer_id)
+        query_mapping: "source:spec_stg.customers_preload"
+        table_schema: spec_stg
+        table_name: customers
+    stage_check_stg:
+      params:
+        table_schema: spec_stg
+        table_name: customers
+        rules_table: stg.customers
+    stage_MTP:
+      params:
+        query: SELECT * FROM ${source}
+        query_mapping: "source:spec_stg.customers"
+        table_schema: spec_dm
+        table_name: customers
+    stage_hist:
+      params:
+        query_path: sql/customers/hist.sql
+        query_mapping: "target:spec_dm.customers;hist:spec_hist.customers;asof:2026-11-30"
+        table_schema: spec_hist
+        table_name: customers
+    final_check:
+      params:
+        table_schema: spec_hist
+        table_name: customers
+        rules_table: hist.customers
+"""
+
+MART_SPECS = {"accounts": ACCOUNTS_SPEC, "customers": CUSTOMERS_SPEC, "transactions": TRANSACTIONS_SPEC}
+
+
+def mart_load(spark, folder, mart_specs: dict[str, str] = MART_SPECS):
+    """Load each mart from its specification; one outcome row per mart and stage.
 
     Stored SQL files named by ``query_path`` are taken from the delivered
     ``query_files`` table.
@@ -525,19 +614,21 @@ def mart_load(spark, folder, spec: str = ACCOUNTS_SPEC):
     from martforge.plans import spec as specs
     from martforge.sources.tables import register_views
 
-    register_views(spark, folder, ["accounts"])
-    parsed = specs.parse_spec(spec)
-    files = _t(spark, folder, "query_files")
-    for body in (parsed.get("pipeline") or {}).get("stages", {}).values():
-        params = (body or {}).get("params") or {}
-        path = params.pop("query_path", None)
-        if path:
-            row = files.where(F.col("path") == path).select("body").first()
-            if row is None:
-                raise KeyError(f"no stored SQL file {path}")
-            params["query"] = row["body"]
-    return specs.run_spec(spark, parsed, rules_table=_t(spark, folder, "check_rules"),
-                          report_table="spec_ops.gate_reports")
+    register_views(spark, folder, ["accounts", "customer_extract", "txn_feed"])
+    files, outcomes = _t(spark, folder, "query_files"), []
+    for mart, spec in mart_specs.items():
+        parsed = specs.parse_spec(spec)
+        for body in (parsed.get("pipeline") or {}).get("stages", {}).values():
+            params = (body or {}).get("params") or {}
+            path = params.pop("query_path", None)
+            if path:
+                row = files.where(F.col("path") == path).select("body").first()
+                if row is None:
+                    raise KeyError(f"no stored SQL file {path}")
+                params["query"] = row["body"]
+        done = specs.run_spec(spark, parsed, rules_table=_t(spark, folder, "check_rules"), report_table="spec_ops.gate_reports")
+        outcomes.append(done.select(F.lit(mart).alias("mart"), "*"))
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 # ---------------------------------------------------------------------------

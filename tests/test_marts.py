@@ -379,3 +379,22 @@ def test_history_in_another_layout_is_converted_once(spark):
     assert tables.partition_columns(spark, m.hist_table) == ["valid_to"]
     got = sorted(tuple(r) for r in spark.table(m.hist_table).select(*HISTORY_COLUMNS).collect())
     assert got == sorted(tuple(r) for r in rebuild_history(extract).collect())
+
+
+def test_specifications_load_every_mart(spark, data_dir):
+    from martforge.operators.versions import current_versions
+    from martforge.plans import customers, jobs
+    from martforge.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    rows = jobs.mart_load(spark, folder).collect()
+    assert {r.mart for r in rows} == {"accounts", "customers", "transactions"}
+    assert [r for r in rows if r.status != "SUCCESS" and r.mart != "accounts"] == []
+    columns = ["transaction_id", "amount", "status", "load_date"]
+    want = current_versions(read_table(spark, folder, "txn_feed"), columns[1:]).select(columns)
+    got = spark.table("spec_dm.transactions").select(columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    columns = ["customer_id", "full_name", "city", "segment", "status"]
+    want = customers.rebuild_history(read_table(spark, folder, "customer_extract")).where("valid_to IS NULL").select(columns)
+    got = spark.table("spec_dm.customers").select(columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
