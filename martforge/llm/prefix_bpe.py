@@ -59,7 +59,7 @@ class _Memory(dict):
         return found
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -72,7 +72,7 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        model, letters = spec["model"], _byte_letters()
+        model, letters = spec["model"], byte_letters()
         if model["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError(f"{path} holds no byte-level BPE model")
         ids = model["vocab"]

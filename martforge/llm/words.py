@@ -119,18 +119,18 @@ def per_text(words: Words, values: np.ndarray) -> np.ndarray:
     return total[words.first[1:]] - total[words.first[:-1]]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Record batches cut so that each holds about ``PIECE_BYTES`` of text, never part of a text."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        texts = batch.column(column)
-        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
         low = 0
         while low < batch.num_rows:
             done = sizes[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(sizes, done + PIECE_BYTES, "right")))
-            part = batch.slice(low, high - low)
-            yield part, Words(part.column(column))
+            yield batch.slice(low, high - low)
             low = high
 
+
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The :func:`slices` of record batches, each with its words."""
+    return ((part, Words(part.column(column))) for part in slices(batches, column))
