@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ class Written:
     columns: tuple[str, ...]
 
 
+def _texts(parts: Iterable) -> frozenset[str]:
+    return frozenset("" if p is None else str(p) for p in parts)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, name: str, part: str | None = None, layout: Layout = Layout()):
         self.spark, self.name, self.part, self.layout = spark, name, part, layout
@@ -50,6 +54,17 @@ class VersionedTable:
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def parts(self) -> set[str]:
+        """The parts that hold rows, as text; known from the catalog, without a scan."""
+        return {v.rsplit("@", 1)[0] for v in self._pointer()[1]}
+
+    def rows_of(self, parts: Iterable) -> DataFrame:
+        """The rows of some parts; only their files are read."""
+        files, shown = self._pointer()
+        wanted = _texts(parts)
+        versions = [v for v in shown if v.rsplit("@", 1)[0] in wanted]
+        return self.spark.table(files).where(F.col(VERSION).isin(versions)).select(*self.rows().columns)
+
     def _pointer(self) -> tuple[str | None, set[str]]:
         """The table of files in use and the versions shown."""
         if not self.exists() or table_type(self.spark, self.name) != "VIEW":
@@ -105,10 +120,15 @@ class VersionedTable:
         number = uuid.uuid4().hex[:12]
         self._mark(files, number)
         part = F.coalesce(F.col(self.part).cast("string"), F.lit("")) if self.part else F.lit("")
-        rows = distribute(stored, self.layout).withColumn(VERSION, F.concat(part, F.lit(f"@{number}")))
+        rows = distribute(stored.withColumn(VERSION, F.concat(part, F.lit(f"@{number}"))), self._spread())
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.insertInto(files)
-        return Written(files, number, None if parts is None else frozenset("" if p is None else str(p) for p in parts), tuple(df.columns))
+        return Written(files, number, None if parts is None else _texts(parts), tuple(df.columns))
+
+    def _spread(self) -> Layout:
+        """The layout, with rows spread by part unless it says otherwise."""
+        own = self.layout
+        return own if own.bucket_by or own.repartition or own.repartition_by else replace(own, partition_by=(*own.partition_by, VERSION))
 
     def _create(self, df: DataFrame) -> str:
         schema, table = split_name(self.name)
@@ -124,11 +144,16 @@ class VersionedTable:
         """The rows of a write, for example to check them before they are shown."""
         return self.spark.table(written.files).where(F.col(VERSION).endswith(f"@{written.number}")).select(*written.columns)
 
-    def show(self, written: Written) -> None:
-        """Switch readers to a write; everything it did not replace stays."""
+    def written_parts(self, written: Written) -> set[str]:
+        """The parts that a write has rows for, as text."""
+        return {v.rsplit("@", 1)[0] for v in self._versions(written.files) if v.endswith(f"@{written.number}")}
+
+    def show(self, written: Written, parts: Iterable | None = None) -> None:
+        """Switch readers to a write, or to some ``parts`` of it; everything else stays."""
         files, shown = self._pointer()
-        kept = {v for v in shown if v.rsplit("@", 1)[0] not in written.parts} if written.parts is not None and files == written.files else set()
-        new = {v for v in self._versions(written.files) if v.endswith(f"@{written.number}")}
+        wanted = written.parts if parts is None else _texts(parts)
+        kept = {v for v in shown if v.rsplit("@", 1)[0] not in wanted} if wanted is not None and files == written.files else set()
+        new = {f"{p}@{written.number}" for p in self.written_parts(written) if wanted is None or p in wanted}
         versions = ", ".join(f"'{v}'" for v in sorted(kept | new)) or "'none@0'"
         if files is None and self.exists():
             self.spark.sql(f"DROP TABLE {self.name}")  # a plain table of that name; its successor is complete

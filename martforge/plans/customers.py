@@ -44,7 +44,7 @@ from martforge.operators.tables import (
     write_table,
 )
 from martforge.operators.versions import latest_unique_per_key
-from martforge.plans.daily import DailyMart
+from martforge.plans.daily import DailyMart, report_after_each_date
 from martforge.plans.stages import PartitionMetrics
 
 KEY = "customer_id"
@@ -314,7 +314,7 @@ class CustomersMart(DailyMart):
 
         rules = self.rules_for("hist.customers")
         versions = still_open.unionByName(closed)
-        report = (self.report_after_each_date(versions, rules, "since", "until", through) if rules
+        report = (report_after_each_date(versions, rules, "since", "until", through) if rules
                   else quality.evaluate(versions, rules, by=["since"]))
         self.record_dates(
             [d for d in self.load_dates() if d <= through],

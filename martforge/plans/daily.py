@@ -48,6 +48,20 @@ class DayOutcome:
         return self.failed_gate is None and self.error is None
 
 
+def report_after_each_date(versions: DataFrame, rules: Sequence[quality.Rule], first: str, until: str, through: dt.date) -> DataFrame:
+    """The report on a table as it stood after each date up to ``through``, the date first.
+
+    A row of ``versions`` is in the table from its date ``first`` until the
+    day before ``until``, or for good where that is NULL.  Metrics are
+    measured once for each pair of these dates, and a date's report
+    combines the pairs around it.
+    """
+    parts = quality.measure(versions, rules, by=[first, until])
+    last = F.coalesce(F.date_sub(until, 1), F.lit(through))
+    daily = parts.withColumn("load_date", F.explode(F.sequence(first, last)))
+    return quality.report_of_parts(daily, versions.schema, rules, by=["load_date"])
+
+
 class DailyMart:
     """Base class: stage dispatch, stage log, gates and resume."""
 
@@ -215,20 +229,6 @@ class DailyMart:
         append_reports(self.spark, self.reports, self.log_key, kept)
         self.log.record_dates(self.log_key, log)
 
-    def report_after_each_date(self, versions: DataFrame, rules: Sequence[quality.Rule], first: str, until: str,
-                               through: dt.date) -> DataFrame:
-        """The report on a table as it stood after each date up to ``through``, the date first.
-
-        A row of ``versions`` is in the table from its date ``first`` until the
-        day before ``until``, or for good where that is NULL.  Metrics are
-        measured once for each pair of these dates, and a date's report
-        combines the pairs around it.
-        """
-        parts = quality.measure(versions, rules, by=[first, until])
-        last = F.coalesce(F.date_sub(until, 1), F.lit(through))
-        daily = parts.withColumn("load_date", F.explode(F.sequence(first, last)))
-        return quality.report_of_parts(daily, versions.schema, rules, by=["load_date"])
-
     def gate_report(self, load_date, gate: str) -> DataFrame:
         """The report a gate recorded for a date (its first run, should it have run again)."""
         from pyspark.sql import Window

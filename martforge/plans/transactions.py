@@ -49,7 +49,7 @@ from martforge.operators.tables import (
     write_table,
 )
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
-from martforge.plans.daily import DailyMart
+from martforge.plans.daily import DailyMart, report_after_each_date
 from martforge.plans.stages import GateFailed, PartitionMetrics, _as_date
 
 KEY = "transaction_id"
@@ -392,7 +392,7 @@ class TransactionsMart(DailyMart):
         rules, target = self._final_rules(), changed.select(*TXN_COLUMNS, UNTIL)
         final = by_date("dm.transactions", target)
         if rules:
-            final = (*final[:2], self.report_after_each_date(target, rules, "load_date", UNTIL, through))
+            final = (*final[:2], report_after_each_date(target, rules, "load_date", UNTIL, through))
         self.record_dates(
             dates,
             {"stage_check_stg": by_date("stg.transactions", staged), "stage_check_inc": by_date("inc.transactions", changed),
