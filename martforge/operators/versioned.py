@@ -120,7 +120,9 @@ class VersionedTable:
         number = uuid.uuid4().hex[:12]
         self._mark(files, number)
         part = F.coalesce(F.col(self.part).cast("string"), F.lit("")) if self.part else F.lit("")
-        rows = distribute(stored.withColumn(VERSION, F.concat(part, F.lit(f"@{number}"))), self._spread())
+        rows = stored.withColumn(VERSION, F.concat(part, F.lit(f"@{number}")))
+        if not self.layout.prepartitioned:
+            rows = distribute(rows, self._spread())
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.insertInto(files)
         return Written(files, number, None if parts is None else _texts(parts), tuple(df.columns))
@@ -164,6 +166,11 @@ class VersionedTable:
         """Store ``df`` and show it; ``df`` may read this table."""
         self.show(self.write(df, parts))
 
+    def replace_found(self, df: DataFrame, parts: Iterable = ()) -> None:
+        """Replace every part that ``df`` holds rows of, and ``parts``, which may have none."""
+        written = self.write(df, ())
+        self.show(written, {*_texts(parts), *self.written_parts(written)})
+
     def drop(self) -> None:
         """Drop the table with all its versions."""
         if self._pointer()[0]:

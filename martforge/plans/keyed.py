@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators import changes, quality
-from martforge.operators.tables import Layout
+from martforge.operators.tables import Layout, drop_table
 from martforge.operators.versioned import VersionedTable
 from martforge.plans.daily import report_after_each_date
 from martforge.plans.stages import StageLog, append_reports
@@ -52,6 +52,14 @@ class KeyedMart:
     def table(self, layer: str, end: str = "") -> str:
         return f"{self.prefix}{layer}.{self.name}{end}"
 
+    def reset(self) -> None:
+        """Drop everything that was loaded."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.table('dm')}")
+        for table in (self.staged, self.increment, self.versions):
+            table.drop()
+        for name in (self.reports, self.log.table):
+            drop_table(self.spark, name)
+
     def history(self) -> DataFrame:
         return self.versions.rows().drop("is_open")
 
