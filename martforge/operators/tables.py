@@ -166,6 +166,8 @@ def write_table(
     """Create, replace (schema included) or append to a catalog table."""
     spark = df.sparkSession
     ensure_schema_of(spark, name)
+    if mode == "overwrite" and table_exists(spark, name) and table_type(spark, name) == "VIEW":
+        drop_table(spark, name)
     out = distribute(df, layout)
     writer = out.write.format(layout.format).mode(mode)
     for k, v in layout.options.items():
@@ -233,6 +235,11 @@ def truncate_table(spark: SparkSession, name: str) -> bool:
     """
     if not table_exists(spark, name):
         return False
+    if table_type(spark, name) == "VIEW":
+        from martforge.operators.versioned import VersionedTable
+
+        VersionedTable(spark, name).replace(spark.table(name).limit(0))
+        return True
     if table_type(spark, name) == "MANAGED":
         spark.sql(f"TRUNCATE TABLE {name}")
         parts = partition_columns(spark, name)
@@ -253,6 +260,11 @@ def truncate_table(spark: SparkSession, name: str) -> bool:
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists.  An external table's files stay where they are."""
+    if table_exists(spark, name) and table_type(spark, name) == "VIEW":
+        from martforge.operators.versioned import VersionedTable
+
+        VersionedTable(spark, name).drop()
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

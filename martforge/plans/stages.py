@@ -27,14 +27,12 @@ from martforge.operators import quality
 from martforge.operators.tables import (
     Layout,
     _flag,
-    drop_table,
     publish_version,
     recover_partitions,
     table_exists,
-    truncate_table,
-    work_table_name,
     write_table,
 )
+from martforge.operators.versioned import VersionedTable
 from martforge.sources import templates
 from martforge.workspace import ensure_schema_of
 
@@ -146,16 +144,19 @@ class LoadOptions:
         )
 
 
-def sql_to_table(spark: SparkSession, opts: LoadOptions) -> DataFrame:
+def sql_to_table(spark: SparkSession, opts: LoadOptions, kept: list[DataFrame] | None = None) -> DataFrame:
     """Run a stored SQL text and materialise it; return the result as read back.
 
-    Order: render -> validate -> cache -> register view -> drop or truncate ->
-    redistribute and write -> recover partitions.  Nothing is written when
-    rendering or validation fails, so an invalid query leaves the old table
-    intact.  Replacing an existing table writes the new content first and
-    then switches the table to it, so a query that fails while running (or
-    reads its own target) also leaves the old table intact.  With no table
-    name the result is returned after the view.
+    Order: render -> validate -> cache -> register view -> write -> recover
+    partitions.  Nothing is written when rendering or validation fails.  The
+    table is versioned: readers keep the old content until the new one is
+    complete, so a query may read the table it replaces, and neither a failure
+    nor the end of the process loses rows.  Only a table at a given location is
+    overwritten in place.  With no table name the result is returned after the
+    view.
+
+    A cached result is added to ``kept`` for the caller to release; without it
+    the result is released at the end.
     """
     if opts.query is not None:
         body = opts.query
@@ -168,32 +169,20 @@ def sql_to_table(spark: SparkSession, opts: LoadOptions) -> DataFrame:
     df = templates.run_query(spark, sql, opts.args)
     if opts.cache_df:
         df = df.cache()
+        if kept is not None:
+            kept.append(df)
     if opts.temp_view_name:
         df.createOrReplaceTempView(opts.temp_view_name)
     name = opts.target
     if name is None:
         return df
-    ensure_schema_of(spark, name)
-    if (opts.do_drop_table or opts.do_truncate_table) and table_exists(spark, name):
-        # The old content goes only once the new content is complete: the
-        # query may fail while running, or read the table it replaces.
-        work = work_table_name(name)
-        write_table(df, work)
-        if opts.do_drop_table:
-            drop_table(spark, name)
-        else:
-            truncate_table(spark, name)
-        write_table(spark.table(work), name, opts.layout, mode="overwrite" if opts.do_drop_table else "append")
-        drop_table(spark, work)
-    elif table_exists(spark, name) and not opts.layout.location:
-        # Replacing a table: write the new content first, then switch, so a
-        # query that fails while running leaves the old table intact.
-        publish_version(df, name, opts.layout)
-    else:
+    if opts.layout.location:
         write_table(df, name, opts.layout)
-    if opts.do_msck_repair_table:
-        recover_partitions(spark, name)
-    if opts.cache_df:
+        if opts.do_msck_repair_table:
+            recover_partitions(spark, name)
+    else:
+        VersionedTable(spark, name, layout=opts.layout).replace(df)
+    if opts.cache_df and kept is None:
         df.unpersist()
     return spark.table(name)
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.operators import quality
+from martforge.operators.tables import drop_table
+from martforge.operators.versioned import VersionedTable
 from martforge.plans.stages import LoadOptions, sql_to_table
 from martforge.plans.transactions import TransactionsMart
 from martforge.sources import templates
@@ -57,6 +59,7 @@ def test_second_file_of_a_date_is_applied_once(spark):
 
 @pytest.mark.parametrize("flag", ["do_truncate_table", "do_drop_table"])
 def test_replaced_table_survives_its_own_query(spark, flag):
+    drop_table(spark, "kept_rows")
     spark.range(5).write.mode("overwrite").saveAsTable("kept_rows")
     read_itself = LoadOptions(query="SELECT id FROM kept_rows", table_name="kept_rows", **{flag: True})
     assert sql_to_table(spark, read_itself).count() == 5
@@ -66,6 +69,20 @@ def test_replaced_table_survives_its_own_query(spark, flag):
     assert spark.table("kept_rows").count() == 5
 
 
+@pytest.mark.parametrize("flag", ["do_truncate_table", "do_drop_table", "cache_df"])
+@pytest.mark.parametrize("step", ["_create", "_mark", "show"])
+def test_replaced_table_survives_the_end_of_the_process(spark, monkeypatch, flag, step):
+    grow = LoadOptions(query="SELECT id FROM grown UNION ALL SELECT max(id) + 1 FROM grown", table_name="grown", **{flag: True})
+    drop_table(spark, "grown")
+    sql_to_table(spark, LoadOptions(query="SELECT id FROM range(5)", table_name="grown"))
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, step, lambda *_: exec("raise KeyboardInterrupt"))
+        with pytest.raises(KeyboardInterrupt):
+            sql_to_table(spark, grow)
+    assert spark.table("grown").count() == 5
+    assert sql_to_table(spark, grow).count() == 6
+
+
 def test_inserted_text_is_not_substituted_again(spark):
     got = templates.run_template(spark, "SELECT '${a}' AS x, '$' || '{system:user.home}' AS y", {"a": "${b}"}).first()
     assert got["x"] == "${b}"
