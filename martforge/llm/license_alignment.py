@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.words import Words, pieces
+from martforge.llm.words import Words, slices
 from martforge.sources.tables import read_table
 
 #: Share of a notice's words that a passage must align with.
@@ -240,7 +240,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("coverage", pa.float64())]))
-        for part, _ in pieces(batches):
+        for part in slices(batches):
             words = _plain_words(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(words.counts), pa.array(_search(words, notices, coverage), kind)],

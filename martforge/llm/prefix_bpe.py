@@ -39,7 +39,7 @@ PIECE = regex.compile(
 #: A single space between other characters always starts a piece, so text is first cut there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Strings whose ids are remembered per worker, and the longest such string.
-REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
 #: Texts encoded between two results.
 ROWS = 256
 
@@ -101,7 +101,7 @@ class Vocabulary:
         self.last_of: dict[bytes, int] = {}  # of short prefixes; words share many
         self.follows = _Memory(lambda pair: self.stands_beside(*pair))
         self.of_piece = _Memory(self.encode_piece)
-        self.after_space = _Memory(lambda text: self._encode_pieces(" " + text))
+        self.after_space = _Memory(self._encode_word)
 
     def stands_beside(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether merging leaves the border between two neighbouring tokens.
@@ -163,6 +163,11 @@ class Vocabulary:
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.of_piece.__getitem__, PIECE.findall(text)))
 
+    def _encode_word(self, text: str) -> bytes:
+        """Ids of what follows a single space, together with that space; a lone piece is remembered once."""
+        pieces = PIECE.findall(" " + text)
+        return self.encode_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.of_piece.__getitem__, pieces))
+
     def _encode_plain(self, text: str) -> bytes:
         first, *rest = SINGLE_SPACE.split(text)
         return self._encode_pieces(first) + b"".join(map(self.after_space.__getitem__, rest))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.words import Words, pieces
+from martforge.llm.words import Words, slices
 from martforge.operators.graph import connected_components
 from martforge.sources.tables import read_table
 from martforge.workspace import shared_dir
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _ in pieces(batches):
+        for part in slices(batches):
             found = _text_fingerprints(part.column("text").to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(found.view(np.int64))],
                                              ["doc_id", "row_key", "fingerprint"])

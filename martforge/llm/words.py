@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text looked at together; bounds the memory of the arrays below.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BLOCK = 1 << 20
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C1B, 0xD6E8FEB86659FD93
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
