@@ -38,6 +38,8 @@ PIECE = regex.compile(
 )
 #: A single space between other characters always starts a piece, so text is first cut there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Where white space stands alone everywhere, a plain split at spaces finds the same places faster.
+NEIGHBOURING_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 #: Strings whose ids are remembered per worker, and the longest such string.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
 #: Texts encoded between two results.
@@ -169,7 +171,7 @@ class Vocabulary:
         return self.encode_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.of_piece.__getitem__, pieces))
 
     def _encode_plain(self, text: str) -> bytes:
-        first, *rest = SINGLE_SPACE.split(text)
+        first, *rest = SINGLE_SPACE.split(text) if NEIGHBOURING_SPACE.search(text) else text.split(" ")
         return self._encode_pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
