@@ -18,9 +18,10 @@ then copy it over the target.
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,13 +181,17 @@ def write_table(
             writer = writer.sortBy(*layout.sort_by)
     if layout.location:
         writer = writer.option("path", layout.location)
-    if layout.bucket_by and layout.prepartitioned:
-        # Keep scans of bucketed inputs bucket by bucket, so each task writes
-        # one file per bucket instead of one per bucket it happens to meet.
-        with session_conf(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+    # Keep scans of bucketed inputs bucket by bucket, so each task writes
+    # one file per bucket instead of one per bucket it happens to meet.
+    by_bucket = bool(layout.bucket_by and layout.prepartitioned)
+    with session_conf(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false") if by_bucket else nullcontext():
+        try:
             writer.saveAsTable(name)
-    else:
-        writer.saveAsTable(name)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # A process ended while it first wrote this table.  Its files stay; the table gets a folder of its own.
+            writer.option("path", files_path(spark, "tables", name, uuid.uuid4().hex)).saveAsTable(name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

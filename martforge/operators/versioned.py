@@ -27,6 +27,7 @@ from martforge.workspace import ensure_schema_of, split_name
 #: Partition column naming the write that a row came from, and its part.
 VERSION = "martforge_version"
 _WRITING = "martforge.writing"
+_NOTHING = "none@0"  # what an empty table shows
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,15 @@ class VersionedTable:
 
     def parts(self) -> set[str]:
         """The parts that hold rows, as text; known from the catalog, without a scan."""
-        return {v.rsplit("@", 1)[0] for v in self._pointer()[1]}
+        return {v.rsplit("@", 1)[0] for v in self.versions()}
+
+    def versions(self) -> set[str]:
+        """The stored version of each part that holds rows.  What a version holds never changes."""
+        return self._pointer()[1]
+
+    def rows_by_version(self, versions: Iterable[str]) -> DataFrame:
+        """The rows of some shown versions, with the version in column ``VERSION``."""
+        return self.spark.table(self._pointer()[0]).where(F.col(VERSION).isin(list(versions)))
 
     def rows_of(self, parts: Iterable) -> DataFrame:
         """The rows of some parts; only their files are read."""
@@ -69,9 +78,9 @@ class VersionedTable:
         """The table of files in use and the versions shown."""
         if not self.exists() or table_type(self.spark, self.name) != "VIEW":
             return None, set()
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'View Text'").first()
-        text = described["data_type"]
-        return re.search(r" FROM (\S+) WHERE ", text)[1], set(re.findall(r"'([^']*@\w+)'", text))
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        text = next(r["data_type"] for r in described if r["col_name"] == "View Text")
+        return re.search(r" FROM (\S+) WHERE ", text)[1], set(re.findall(r"'([^']*@\w+)'", text)) - {_NOTHING}
 
     def _all_files(self) -> list[str]:
         """Tables of files that this table has used, whether still in use or not."""
@@ -124,7 +133,8 @@ class VersionedTable:
         if not self.layout.prepartitioned:
             rows = distribute(rows, self._spread())
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.write.insertInto(files)
+            with session_conf(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", str(not self.layout.prepartitioned).lower()):
+                rows.write.insertInto(files)
         return Written(files, number, None if parts is None else _texts(parts), tuple(df.columns))
 
     def _spread(self) -> Layout:
@@ -156,7 +166,7 @@ class VersionedTable:
         wanted = written.parts if parts is None else _texts(parts)
         kept = {v for v in shown if v.rsplit("@", 1)[0] not in wanted} if wanted is not None and files == written.files else set()
         new = {f"{p}@{written.number}" for p in self.written_parts(written) if wanted is None or p in wanted}
-        versions = ", ".join(f"'{v}'" for v in sorted(kept | new)) or "'none@0'"
+        versions = ", ".join(f"'{v}'" for v in sorted(kept | new)) or f"'{_NOTHING}'"
         if files is None and self.exists():
             self.spark.sql(f"DROP TABLE {self.name}")  # a plain table of that name; its successor is complete
         columns = ", ".join(f"`{c}`" for c in written.columns)
@@ -166,6 +176,11 @@ class VersionedTable:
         """Store ``df`` and show it; ``df`` may read this table."""
         self.show(self.write(df, parts))
 
+    def adopt(self) -> None:
+        """Turn a plain table of this name, written by other means, into a versioned one."""
+        if self.exists() and self._pointer()[0] is None:
+            self.replace(self.rows())
+
     def replace_found(self, df: DataFrame, parts: Iterable = ()) -> None:
         """Replace every part that ``df`` holds rows of, and ``parts``, which may have none."""
         written = self.write(df, ())

@@ -24,28 +24,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
     default_buckets,
-    drop_table,
-    finish_version,
-    partition_columns,
-    pending_publish,
-    publish,
-    publish_version,
     replace_partitions,
     table_exists,
     truncate_table,
-    work_table_name,
     write_table,
 )
+from martforge.operators.versioned import VersionedTable
 from martforge.operators.versions import latest_unique_per_key
 from martforge.plans.daily import DailyMart, report_after_each_date
-from martforge.plans.stages import PartitionMetrics
+from martforge.plans.stages import GateFailed, VersionMetrics, _as_date
 
 KEY = "customer_id"
 ATTRIBUTES = ["full_name", "age", "email", "city", "segment", "status", "credit_limit"]
@@ -53,13 +47,10 @@ STAGED_COLUMNS = [KEY, *ATTRIBUTES, "updated_at", "extract_date"]
 EXTRACT_COLUMNS = [KEY, "extract_date", *ATTRIBUTES, "updated_at"]
 HISTORY_COLUMNS = [KEY, *ATTRIBUTES, "valid_from", "valid_to"]
 
-# The history keeps one directory per ``valid_to``.  A closed version never
-# changes again, so a day's load reads only the open versions (the NULL
-# partition) and rewrites only them and the versions it closes, however long
-# the history has grown.  Writes rebalance on ``valid_to``: adaptive execution
-# splits the large open partition over many tasks and merges small ones.
-HISTORY_LAYOUT = Layout(partition_by=("valid_to",))
-# Partial metrics of the final gate's rules, one row per history partition.
+# The history's files are split by ``valid_to``.  A closed version never
+# changes again, so a day's load reads only the open versions and those it closes
+# itself, and rewrites only them, however long the history has grown.
+# Partial metrics of the final gate's rules, one row per stored version of a closing date.
 HISTORY_METRICS = "ops.customers_history_metrics"
 
 
@@ -104,9 +95,7 @@ class CustomersMart(DailyMart):
         "stg.customers",
         "inc.customers",
         "dm.customers",
-        "dm.customers__work",
         "hist.customers",
-        "hist.customers__work",
         HISTORY_METRICS,
     )
 
@@ -116,7 +105,8 @@ class CustomersMart(DailyMart):
         self.extract = extract.select(*EXTRACT_COLUMNS)
         self.buckets = buckets or default_buckets(spark)
         self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
-        self.keyed_copy = Layout(bucket_by=(KEY,), num_buckets=self.buckets, prepartitioned=True)
+        self.current = VersionedTable(spark, self.target_table, layout=self.keyed)
+        self.versions = VersionedTable(spark, self.hist_table, "valid_to")
 
     @property
     def preload_table(self):
@@ -177,90 +167,57 @@ class CustomersMart(DailyMart):
         write_table(staged.select(*STAGED_COLUMNS), self.stg_table, self.keyed)
         return self.spark.table(self.stg_table).select(*STAGED_COLUMNS)
 
+    def staged_on(self, d: dt.date) -> DataFrame:
+        return self.spark.table(self.stg_table).where(F.col("extract_date") == F.lit(d)).select(*STAGED_COLUMNS)
+
     def stage_check_stg(self, d):
-        return self.gate("stage_check_stg", self.spark.table(self.stg_table), "stg.customers", d)
+        return self.gate("stage_check_stg", self.staged_on(d), "stg.customers", d)
 
     def stage_calc_inc(self, d):
-        staged = self.spark.table(self.stg_table).select(*STAGED_COLUMNS)
+        staged = self.staged_on(d)
         inc = changes.increment(staged, self.target(), [KEY], ATTRIBUTES)
         write_table(inc, self.inc_table, self.keyed)
         return self.spark.table(self.inc_table).select(*STAGED_COLUMNS, "op")
 
     def stage_check_inc(self, d):
-        return self.gate("stage_check_inc", self.spark.table(self.inc_table), "inc.customers", d)
+        changed = self.spark.table(self.inc_table).where(F.col("extract_date") == F.lit(d))
+        return self.gate("stage_check_inc", changed, "inc.customers", d)
 
     def stage_MTP(self, d):
-        tag = f"{self.log_key}|{d.isoformat()}"
-        if pending_publish(self.spark, self.target_table, tag):
-            finish_version(self.spark, self.target_table)
-        else:
-            inc = self.spark.table(self.inc_table).select(*STAGED_COLUMNS, "op")
-            publish_version(changes.upsert(self.target(), inc, [KEY]), self.target_table, self.keyed_copy, tag=tag)
-        return self.spark.table(self.target_table).select(*STAGED_COLUMNS)
+        inc = self.spark.table(self.inc_table).where(F.col("extract_date") == F.lit(d)).select(*STAGED_COLUMNS, "op")
+        self.current.replace(changes.upsert(self.target(), inc, [KEY]))
+        return self.target()
 
     def stage_hist(self, d):
         """Close changed open versions at ``d`` and open their successors.
 
-        Only the open partition and ``d``'s partition are rewritten: their new
-        content is written in full to a tagged work table first, then swapped
-        in, so a stop at any point is finished from the work table on restart.
+        Whatever an earlier run of ``d`` changed is taken back first, so a rerun
+        changes nothing and a corrected one replaces the date's versions.  Only
+        the open versions and those closed at ``d`` are read and rewritten.
         """
-        tag = f"{self.log_key}|{d.isoformat()}"
-        if pending_publish(self.spark, self.hist_table, tag) or self.prepare_hist(d, tag):
-            work = work_table_name(self.hist_table)
-            replace_partitions(self.spark.table(work), self.hist_table)
-            # The work table holds the new content of exactly the open and
-            # d's partitions: re-measure those for the final gate.
-            self.history_metrics().refresh(self.spark.table(work), [None, d])
-            drop_table(self.spark, work)
-        return self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
-
-    def prepare_hist(self, d: dt.date, tag: str) -> bool:
-        """Write the new open versions and ``d``'s closed versions to the work table.
-
-        Returns False when the history was written directly instead: on the
-        first load, or once when a history stored in another layout is
-        converted to the partitioned one.
-        """
-        hist = self.history()
         target = self.target()
-        if hist is None:
-            new = changes.extend_history(None, target, [KEY], ATTRIBUTES, d)
-            write_table(new.select(*HISTORY_COLUMNS), self.hist_table, HISTORY_LAYOUT)
-            return False
+        if not self.versions.exists():
+            self.versions.replace(changes.extend_history(None, target, [KEY], ATTRIBUTES, d).select(*HISTORY_COLUMNS))
+            return self.history()
+        self.versions.adopt()
+        touched = self.versions.rows_of([None, d])
         # A customer's latest valid_from is that of its open version.
-        open_v = hist.where(F.col("valid_to").isNull())
-        latest = open_v.agg(F.max("valid_from")).first()[0]
+        latest = touched.where(F.col("valid_to").isNull()).agg(F.max("valid_from")).first()[0]
         if latest is not None and d < latest:
             raise ValueError(f"load date {d} is earlier than the history's latest valid_from {latest}")
-        if partition_columns(self.spark, self.hist_table) != ["valid_to"]:
-            new = changes.extend_history(hist, target, [KEY], ATTRIBUTES, d)
-            publish(new.select(*HISTORY_COLUMNS), self.hist_table, HISTORY_LAYOUT)
-            return False
-        new = changes.extend_open_versions(open_v, target, [KEY], ATTRIBUTES, d).select(*HISTORY_COLUMNS)
-        # Versions a finished earlier run of ``d`` closed stay in d's partition.
-        closed_today = hist.where(F.col("valid_to") == F.lit(d)).select(*HISTORY_COLUMNS)
-        work = work_table_name(self.hist_table)
-        drop_table(self.spark, work)
-        write_table(new.unionByName(closed_today), work, HISTORY_LAYOUT)
-        self.spark.sql(f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}')")
-        return True
-
-    def history_metrics(self) -> PartitionMetrics:
-        """The final gate's metrics of the history, kept per ``valid_to`` partition."""
-        return PartitionMetrics(self.spark, self.hist_table, self.name(HISTORY_METRICS), "valid_to",
-                                HISTORY_COLUMNS, self.rules_for("hist.customers"))
+        before = touched.where(F.col("valid_from") < F.lit(d)).withColumn("valid_to", F.lit(None).cast("date"))
+        new = changes.extend_open_versions(before, target, [KEY], ATTRIBUTES, d)
+        self.versions.replace(new.select(*HISTORY_COLUMNS), [None, d])
+        return self.history()
 
-    def final_check(self, d):
-        """Gate the whole history from per-partition metrics.
+    def history_metrics(self) -> VersionMetrics:
+        """The final gate's metrics of the history, kept for the open versions and each closing date."""
+        return VersionMetrics(self.versions, self.name(HISTORY_METRICS), HISTORY_COLUMNS, self.rules_for("hist.customers"))
 
-        Only the partitions a date rewrote are measured again (in
-        ``stage_hist``); a history written whole is measured whole once.
-        """
-        hist = self.spark.table(self.hist_table).select(*HISTORY_COLUMNS)
-        if not self.rules_for("hist.customers") or partition_columns(self.spark, self.hist_table) != ["valid_to"]:
-            return self.gate("final_check", hist, "hist.customers", d)
-        return self.gate("final_check", hist, "hist.customers", d, report=self.history_metrics().report())
+    def final_check(self, d):
+        """Gate the whole history; only what ``stage_hist`` rewrote since the last check is measured."""
+        report = self.history_metrics().report() if self.rules_for("hist.customers") else None
+        return self.gate("final_check", self.history(), "hist.customers", d, report=report)
 
     # ---------------------------------------------------------------- bulk
     def backfill(self, through, keep_reports: bool = False) -> None:
@@ -268,41 +225,41 @@ class CustomersMart(DailyMart):
 
         The stored critical rules of this mart are NULL-key rules on columns
         the chain never leaves NULL, so no date can be stopped; should a
-        critical gate fail for some date, the backfill refuses.  With
+        critical gate fail for some date, the backfill refuses.  The preload,
+        staging and increment tables hold every date afterwards.  With
         ``keep_reports`` the quarantine table, the reports of all three gates
         and the stage log are written for every date too.
         """
-        from martforge.plans.stages import GateFailed, _as_date
-
         through = _as_date(through)
         ext = self.extract.where(F.col("extract_date") <= F.lit(through))
+        # Target and history stay until their successors are complete.  Their records
+        # go first: should the process end before the last step, all dates load again.
+        self.reset(keep=["dm.customers", "hist.customers"])
+        write_table(ext, self.preload_table, Layout(partition_by=("extract_date",)))
         rows, conflicts = daily_rows(ext)
+        write_table(rows.select(*STAGED_COLUMNS), self.stg_table, self.keyed)
+        rows = self.spark.table(self.stg_table).select(*STAGED_COLUMNS)
         crit = [r for r in self.rules_for("stg.customers") if r.critical]
         if crit:
             bad = quality.evaluate(rows, crit, by=["extract_date"]).where(~F.col("passed")).limit(1).collect()
             if bad:
                 raise GateFailed("stage_check_stg", bad[0]["extract_date"], bad)
-        hist = changes.rebuild_history(rows, [KEY], ATTRIBUTES, "extract_date").select(*HISTORY_COLUMNS)
-        # The target row of a customer is its last change: attributes of the open
-        # version, updated_at and extract_date of the staged row that opened it.
-        opened = rows.join(
-            hist.where(F.col("valid_to").isNull()).select(KEY, F.col("valid_from").alias("extract_date")),
-            [KEY, "extract_date"],
-            "left_semi",
-        )
-        self.reset()
-        publish_version(opened.select(*STAGED_COLUMNS), self.target_table, self.keyed)
-        publish_version(hist, self.hist_table, HISTORY_LAYOUT)
+        self.versions.replace(changes.rebuild_history(rows, [KEY], ATTRIBUTES, "extract_date").select(*HISTORY_COLUMNS))
+        # A date's increment is the staged rows that begin a version on it.
+        first = F.min("valid_from").over(Window.partitionBy(KEY)) == F.col("valid_from")
+        began = self.history().select(KEY, F.col("valid_from").alias("extract_date"), "valid_to", F.when(first, "I").otherwise("U").alias("op"))
+        write_table(rows.join(began, [KEY, "extract_date"]), self.inc_table, self.keyed)
+        # The target row of a customer is its last change.
+        self.current.replace(self.spark.table(self.inc_table).where(F.col("valid_to").isNull()).select(*STAGED_COLUMNS))
         if keep_reports:
             write_table(conflicts, self.quarantine_table, Layout(partition_by=("extract_date",)))
-            self._record_backfill(rows.select(*STAGED_COLUMNS), through)
+            self._record_backfill(rows, through)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
 
     def _record_backfill(self, staged: DataFrame, through: dt.date) -> None:
         """Gate reports and stage log of every date of a backfill, once its history is written."""
         hist = self.history()
-        started = hist.select(KEY, F.col("valid_from").alias("extract_date"))
-        changed = staged.join(started, [KEY, "extract_date"], "left_semi").select(*STAGED_COLUMNS)
+        changed = self.spark.table(self.inc_table).select(*STAGED_COLUMNS)
         # A version is in the history as an open one first, and as a closed one from valid_to on.
         still_open = hist.select("*", F.col("valid_from").alias("since"), F.col("valid_to").alias("until")).withColumn(
             "valid_to", F.lit(None).cast("date"))

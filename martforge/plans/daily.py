@@ -123,10 +123,11 @@ class DailyMart:
         return sorted(self.spark.table(table).columns) == sorted(rows.columns)
 
     # ---------------------------------------------------------------- running
-    def reset(self) -> None:
-        """Drop every table this mart owns.  Nothing else ever does."""
+    def reset(self, keep: Sequence[str] = ()) -> None:
+        """Drop every table this mart owns, but for those named in ``keep``."""
         for t in self.owned_tables:
-            drop_table(self.spark, self.name(t))
+            if t not in keep:
+                drop_table(self.spark, self.name(t))
         drop_table(self.spark, self.log.table)
         drop_table(self.spark, self.reports)
 

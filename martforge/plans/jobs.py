@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martforge.functions import code
 from martforge.operators import graph, quality, tables
 from martforge.operators.tables import Layout
+from martforge.operators.versioned import VersionedTable
 from martforge.operators.versions import current_versions
 from martforge.plans import audits, customers, reports, snapshots
 from martforge.sources import templates
@@ -182,11 +183,11 @@ def learned_range_rules(spark, folder):
 def cust_hist_rebuild(spark, folder):
     """Rebuild the whole customer history in one pass and overwrite hist.customers with it.
 
-    The table gets the daily load's layout (one directory per ``valid_to``),
-    so the next day's load continues it partition by partition.
+    The table is split by ``valid_to`` like the daily load's, so the next day's
+    load continues it.
     """
     hist = customers.rebuild_history(_t(spark, folder, "customer_extract"))
-    tables.write_table(hist, "hist.customers", customers.HISTORY_LAYOUT)
+    VersionedTable(spark, "hist.customers", "valid_to").replace(hist)
     return spark.table("hist.customers").select(*customers.HISTORY_COLUMNS)
 
 

@@ -1,7 +1,7 @@
 """Jobs that load the transactions and customers marts.
 
-* Whole loads bring a new mart's earlier dates in by one pass and run later
-  ones through the daily chain, in order.  They resume from the stage log, so
+* Whole loads bring a new mart's dates in by one pass and run later ones
+  through the daily chain, in order.  They resume from the stage log, so
   running a finished load again is cheap and a stopped load picks up where it
   stopped.
 * A single date's stage runs after the mart has been brought to the state
@@ -76,15 +76,15 @@ def prepare_day(m: DailyMart, day, until: str | None = None):
 def load_all(m: DailyMart) -> DailyMart:
     """Bring every date of a mart's source into it.
 
-    A new mart takes all dates but the last in one pass, which applies every
-    stage to all of them at once and keeps their reports and records; the last
-    date, and any that come later, run through the daily chain.  Should a gate
-    stop that pass, all dates are loaded one by one.
+    A mart without records takes all dates in one pass, which applies every
+    stage to all of them at once and keeps their tables, reports and records;
+    dates that come later run through the daily chain.  Should a gate stop that
+    pass, all dates are loaded one by one.
     """
     dates = m.load_dates()
-    if len(dates) > 1 and not table_exists(m.spark, m.target_table) and not table_exists(m.spark, m.log.table):
+    if dates and not table_exists(m.spark, m.log.table):
         try:
-            m.backfill(dates[-2], keep_reports=True)
+            m.backfill(dates[-1], keep_reports=True)
         except GateFailed:
             m.reset()
     m.run(dates)

@@ -8,14 +8,13 @@
   date, so a stopped load resumes from the first unfinished stage.
 * :func:`run_gate` -- measure a table with stored rules, append the report to
   a report table, and return the verdict.
-* :class:`PartitionMetrics` -- a gate's metrics of a partitioned table, kept
-  per partition, so a load re-measures only the partitions it rewrote.
+* :class:`VersionMetrics` -- a gate's metrics of a versioned table, so that it
+  measures only what changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -27,12 +26,11 @@ from martforge.operators import quality
 from martforge.operators.tables import (
     Layout,
     _flag,
-    publish_version,
     recover_partitions,
     table_exists,
     write_table,
 )
-from martforge.operators.versioned import VersionedTable
+from martforge.operators.versioned import VERSION, VersionedTable
 from martforge.sources import templates
 from martforge.workspace import ensure_schema_of
 
@@ -330,87 +328,35 @@ def append_reports(spark: SparkSession, report_table: str, mart: str, reports: S
         write_table(frame, report_table)
 
 
-# Table property naming the rules and schema kept metrics were measured for.
-FINGERPRINT = "martforge.metrics"
-# Table property, set on both the measured table and its metrics, pairing them.
-MEASURED = "martforge.measured"
-
-
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-
-
-def in_partitions(column: str, values: Sequence) -> F.Column:
-    """Whether ``column`` is one of ``values``, NULL-safely (``None`` matches NULL)."""
-    present = [v for v in values if v is not None]
-    cond = F.coalesce(F.col(column).isin(present), F.lit(False)) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
 @dataclass
-class PartitionMetrics:
-    """A gate's rule metrics of a directory-partitioned table, one row per partition.
-
-    Every metric is a count, sum, minimum or maximum, so the metrics of the
-    partitions combine into the whole table's report
-    (:func:`quality.report_of_parts`): a gate over a large table reads one row
-    per partition, and a load re-measures only the partitions it rewrote.
-    Kept metrics are used only while they match the rules and schema they
-    measured (a fingerprint) and the table itself: a token is set on both, and
-    a whole rewrite of the table recreates it without the token.
+class VersionMetrics:
+    """A gate's rule metrics of a versioned table, one row for each stored version of a part.
+
+    A version never changes, so a gate measures only those that no earlier
+    gate did, and combines the metrics of all (:func:`quality.report_of_parts`).
+    Metrics taken for other rules or columns are measured again.
     """
 
-    spark: SparkSession
-    table: str
+    table: VersionedTable
     metrics_table: str
-    partition: str
     columns: Sequence[str]
     rules: Sequence[quality.Rule]
 
-    def _schema(self) -> T.StructType:
-        return self.spark.table(self.table).select(*self.columns).schema
-
-    def kept(self) -> DataFrame | None:
-        """The kept metrics, when they still describe the table under these rules."""
-        if not table_exists(self.spark, self.metrics_table):
-            return None
-        props = _properties(self.spark, self.metrics_table)
-        if props.get(FINGERPRINT) != quality.metrics_fingerprint(self._schema(), self.rules):
-            return None
-        if props.get(MEASURED) is None or _properties(self.spark, self.table).get(MEASURED) != props.get(MEASURED):
-            return None
-        return self.spark.table(self.metrics_table)
-
-    def store(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        """Measure ``rows`` per partition and keep the result.
-
-        With ``partitions``, ``rows`` is the new content of those partitions
-        (``None`` stands for the NULL partition) and only their metrics are
-        replaced; without, ``rows`` is the whole table.
-        """
-        new = quality.measure(rows.select(*self.columns), self.rules, by=[self.partition])
-        if partitions is not None:
-            old = self.spark.table(self.metrics_table).where(~in_partitions(self.partition, partitions))
-            new = old.unionByName(new)
-        publish_version(new, self.metrics_table, Layout())
-        fp = quality.metrics_fingerprint(self._schema(), self.rules)
-        token = uuid.uuid4().hex
-        self.spark.sql(
-            f"ALTER TABLE {self.metrics_table} SET TBLPROPERTIES ('{FINGERPRINT}' = '{fp}', '{MEASURED}' = '{token}')"
-        )
-        self.spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{MEASURED}' = '{token}')")
-
-    def refresh(self, rows: DataFrame, partitions: Sequence) -> None:
-        """After ``partitions`` were rewritten with ``rows``: update kept metrics, if any."""
-        if self.kept() is not None:
-            self.store(rows, partitions)
+    def metrics(self) -> DataFrame:
+        """The metrics of every version that the table shows."""
+        spark, store = self.table.spark, VersionedTable(self.table.spark, self.metrics_table)
+        taken_for = quality.metrics_fingerprint(self.table.rows().select(*self.columns).schema, self.rules)
+        shown, known = self.table.versions(), set()
+        if store.exists():
+            known = {r[0] for r in store.rows().where(F.col("taken_for") == taken_for).select("version").collect()}
+        if shown - known or not known:
+            rows = self.table.rows_by_version(shown - known).select(F.col(VERSION).alias("version"), *self.columns)
+            new = quality.measure(rows, self.rules, by=["version"]).withColumn("taken_for", F.lit(taken_for))
+            if shown & known:
+                new = new.unionByName(store.rows().where(F.col("version").isin(list(shown))))
+            store.replace(new.coalesce(1))
+        return spark.table(self.metrics_table).where(F.col("version").isin(list(shown)))
 
     def report(self) -> DataFrame:
-        """The whole table's report, measuring all of it first when nothing is kept."""
-        parts = self.kept()
-        if parts is None:
-            self.store(self.spark.table(self.table))
-            parts = self.spark.table(self.metrics_table)
-        return quality.report_of_parts(parts, self._schema(), self.rules)
+        """The whole table's report."""
+        return quality.report_of_parts(self.metrics(), self.table.rows().select(*self.columns).schema, self.rules)

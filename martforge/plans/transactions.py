@@ -11,19 +11,19 @@ Daily chain for load date D (tables shown by logical name):
 3. ``stage_check_stg`` -- gate with the stored rules for ``stg.transactions``.
 4. ``stage_calc_inc``  -- staged transactions new to ``dm.transactions`` (``I``)
    or differing in any column but ``load_date`` (``U``), into ``inc.transactions``;
-   each update also carries ``target_load_date``, the partition of the row it replaces.
+   each update also carries ``target_load_date``, the load date of the row it replaces.
 5. ``stage_check_inc`` -- gate for ``inc.transactions``.
 6. ``stage_MTP``       -- ``dm.transactions`` := target rows not in the increment
-   plus the increment; only the partitions it touches are rewritten, through a
-   work table.
+   plus the increment; only the load dates it touches are rewritten, and one
+   catalog update shows them.
 7. ``final_check``     -- gate for ``dm.transactions``.
 
 Staging, increment and target are bucketed on ``transaction_id`` with the
 same bucket count, so the increment join and the upsert read both sides
-without an exchange, however large the target grows.  The target is also
-partitioned by ``load_date`` (the date of each transaction's last change), so
-a date's move rewrites only the partitions that held a changed transaction
-and the new date's partition, not the whole history.
+without an exchange, however large the target grows.  The target's files are also
+split by ``load_date`` (the date of each transaction's last change), so a
+date's move rewrites only the dates that held a changed transaction and the
+new date, not the whole history.
 """
 
 from __future__ import annotations
@@ -39,31 +39,24 @@ from martforge.operators import changes, quality
 from martforge.operators.tables import (
     Layout,
     default_buckets,
-    drop_table,
-    pending_publish,
     replace_partitions,
-    session_conf,
     table_exists,
     truncate_table,
-    work_table_name,
     write_table,
 )
+from martforge.operators.versioned import VersionedTable, Written
 from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
 from martforge.plans.daily import DailyMart, report_after_each_date
-from martforge.plans.stages import GateFailed, PartitionMetrics, _as_date
+from martforge.plans.stages import GateFailed, VersionMetrics, _as_date
 
 KEY = "transaction_id"
 VALUE_COLUMNS = [c for c in TXN_COLUMNS if c != KEY]
 # Columns whose change makes an update (everything but the key and load date).
 COMPARED = [c for c in TXN_COLUMNS if c not in (KEY, "load_date")]
 FEED_COLUMNS = list(TXN_COLUMNS) + list(DELIVERY_COLUMNS)
-# Partial metrics of the final gate's rules, one row per target partition.
+# Partial metrics of the final gate's rules, one row per stored version of a load date.
 TARGET_METRICS = "ops.transactions_target_metrics"
-# Work table of the one-pass backfill: staged rows of every date.
-BACKFILL_WORK = "stg.transactions_backfill"
-# Work table of the one-pass backfill: each transaction's changes, of every date.
-BACKFILL_CHANGES = "inc.transactions_backfill"
-# Column of the latter: date of the transaction's next change (NULL for its last).
+# Increment column of the one-pass backfill: date of the transaction's next change (NULL for its last).
 UNTIL = "changed_again"
 # Increment column: load date of the target row an update replaces (NULL for inserts).
 PREVIOUS = "target_load_date"
@@ -116,9 +109,6 @@ class TransactionsMart(DailyMart):
         "stg.transactions",
         "inc.transactions",
         "dm.transactions",
-        "dm.transactions__work",
-        BACKFILL_WORK,
-        BACKFILL_CHANGES,
         TARGET_METRICS,
     )
 
@@ -134,7 +124,7 @@ class TransactionsMart(DailyMart):
         self.feed = feed.select(*FEED_COLUMNS)
         self.buckets = buckets or default_buckets(spark)
         self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
-        self.target_layout = Layout(partition_by=("load_date",), bucket_by=(KEY,), num_buckets=self.buckets)
+        self.versions = VersionedTable(spark, self.target_table, "load_date", self.keyed)
 
     # ---------------------------------------------------------------- tables
     @property
@@ -158,8 +148,7 @@ class TransactionsMart(DailyMart):
         return self.name("dm.transactions")
 
     def target(self) -> DataFrame | None:
-        t = self.target_table
-        return self.spark.table(t).select(*TXN_COLUMNS) if table_exists(self.spark, t) else None
+        return self.versions.rows().select(*TXN_COLUMNS) if self.versions.exists() else None
 
     def load_dates(self) -> list[dt.date]:
         """The feed's load dates in order (one value per day, so fetching them is cheap)."""
@@ -202,23 +191,26 @@ class TransactionsMart(DailyMart):
         )
         return {"rows": n, "staged": n, "quarantined": q}
 
+    def staged_on(self, d: dt.date) -> DataFrame:
+        return self.spark.table(self.stg_table).where(F.col("load_date") == F.lit(d)).select(*TXN_COLUMNS)
+
     def stage_check_stg(self, d: dt.date) -> list:
-        return self.gate("stage_check_stg", self.spark.table(self.stg_table), "stg.transactions", d)
+        return self.gate("stage_check_stg", self.staged_on(d), "stg.transactions", d)
 
     def stage_calc_inc(self, d: dt.date) -> DataFrame:
-        staged = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
+        staged = self.staged_on(d)
         target = self.target()
         if target is not None:
             # Probe the target with its key and partition columns only (a
             # bucket-by-bucket semi join, one row per date fetched); the
-            # increment then reads whole rows of just the partitions that hold
+            # increment then reads whole rows of just the dates that hold
             # a staged transaction.
             probe = target.select(KEY, "load_date").join(staged.select(KEY), KEY, "left_semi")
             touched = [r[0] for r in probe.select("load_date").distinct().collect()]
-            target = target.where(F.col("load_date").isin(touched)) if touched else None
+            target = self.versions.rows_of(touched) if touched else None
         obs = Observation("increment")
-        # Each update carries the partition (load date) holding its target row,
-        # so the move finds the partitions it rewrites without scanning the target.
+        # Each update carries the load date of its target row, so the move
+        # finds the dates it rewrites without scanning the target.
         # A date loaded again after later ones must not undo what they changed.
         inc = changes.increment(staged, target, [KEY], COMPARED, carry={"load_date": PREVIOUS})
         inc = inc.where(F.col(PREVIOUS).isNull() | (F.col(PREVIOUS) <= F.lit(d))).observe(
@@ -230,99 +222,49 @@ class TransactionsMart(DailyMart):
         return {"rows": i + u, "inserted": i, "updated": u}
 
     def stage_check_inc(self, d: dt.date) -> list:
-        return self.gate("stage_check_inc", self.spark.table(self.inc_table), "inc.transactions", d)
+        changed = self.spark.table(self.inc_table).where(F.col("load_date") == F.lit(d))
+        return self.gate("stage_check_inc", changed, "inc.transactions", d)
 
     def stage_MTP(self, d: dt.date) -> dict:
-        """Upsert the increment into the target, rewriting only the partitions it touches.
+        """Upsert the increment into the target, rewriting only the dates it touches.
 
-        The new content of every affected partition is first written in full
-        to a tagged work table, with the affected dates recorded on it; then
-        those partitions are swapped in and partitions left empty are dropped.
-        A move stopped at any point is finished from the work table on
-        restart, so the target never loses or doubles a transaction.
+        The new content of every date that held an updated transaction, and of
+        ``d``, is written in full and then shown by one catalog update.  A move
+        stopped before that leaves the target as it was, and is made again.
         """
-        tag = f"{self.log_key}|{d.isoformat()}"
-        if not pending_publish(self.spark, self.target_table, tag):
-            if not self.prepare_move(d, tag):
-                return {}
-        self.apply_move()
+        written = self.write_move(d)
+        self.versions.show(written)
         return {}
 
-    def prepare_move(self, d: dt.date, tag: str) -> bool:
-        """Write the new content of the partitions the move touches to the work table.
-
-        Returns False when the target did not exist yet and was simply created.
-        """
-        inc = self.spark.table(self.inc_table)
+    def write_move(self, d: dt.date) -> Written:
+        """Store the new content of the dates that a move touches, without showing it."""
+        inc = self.spark.table(self.inc_table).where(F.col("load_date") == F.lit(d))
         rows = inc.select(*TXN_COLUMNS)
-        target = self.target()
-        if target is None:
-            drop_table(self.spark, self.metrics_table)  # measured afresh by the final gate
-            write_table(rows, self.target_table, self.target_layout)
-            return False
-        # Partitions holding the current row of an updated transaction, read
-        # off the increment (one row per date is fetched), plus the new date.
+        if not self.versions.exists():
+            return self.versions.write(rows)
+        self.versions.adopt()
+        # Dates holding the current row of an updated transaction, read off the
+        # increment (one row per date is fetched), plus the new date.
         touched = [r[0] for r in inc.where(F.col(PREVIOUS).isNotNull()).select(PREVIOUS).distinct().collect()]
-        affected = sorted(set(touched) | {d})
-        # Only the affected partitions are read (partition pruning); the anti
-        # join pairs buckets of two tables bucketed alike, with no exchange.
-        kept = target.where(F.col("load_date").isin(affected)).join(inc.select(KEY), KEY, "left_anti")
-        work = work_table_name(self.target_table)
-        write_table(kept.unionByName(rows), work, self.target_layout)
-        dates = ",".join(x.isoformat() for x in affected)
-        self.spark.sql(
-            f"ALTER TABLE {work} SET TBLPROPERTIES ('martforge.tag' = '{tag}', 'martforge.dates' = '{dates}')"
-        )
-        return True
-
-    def apply_move(self) -> None:
-        """Swap the work table's partitions into the target; drop affected partitions left empty."""
-        work = work_table_name(self.target_table)
-        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {work}").collect()}
-        affected = [x for x in props.get("martforge.dates", "").split(",") if x]
-        # The work table's partitions come from the catalog, not from a scan.
-        present = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {work}").collect()}
-        # Read bucket by bucket, so each task writes one file per date and bucket.
-        with session_conf(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
-            replace_partitions(self.spark.table(work), self.target_table)
-        for x in affected:
-            if x not in present:
-                self.spark.sql(f"ALTER TABLE {self.target_table} DROP IF EXISTS PARTITION (load_date = DATE '{x}')")
-        self.spark.catalog.refreshTable(self.target_table)
-        # The work table holds the new content of exactly the affected
-        # partitions: re-measure those for the final gate before dropping it.
-        self.metrics().refresh(self.spark.table(work), [dt.date.fromisoformat(x) for x in affected])
-        drop_table(self.spark, work)
+        affected = {*touched, d}
+        # Only the affected dates are read; the anti join pairs buckets of two
+        # tables bucketed alike, with no exchange.
+        kept = self.versions.rows_of(affected).join(inc.select(KEY), KEY, "left_anti").select(*TXN_COLUMNS)
+        return self.versions.write(kept.unionByName(rows), affected)
 
     # ---------------------------------------------------------------- final gate
-    @property
-    def metrics_table(self) -> str:
-        return self.name(TARGET_METRICS)
-
-    def _final_rules(self) -> list:
-        return self.rules_for("dm.transactions")
-
-    def metrics(self) -> PartitionMetrics:
-        """The final gate's metrics of the target, kept per load-date partition."""
-        return PartitionMetrics(self.spark, self.target_table, self.metrics_table, "load_date", TXN_COLUMNS,
-                                self._final_rules())
-
-    def kept_metrics(self) -> DataFrame | None:
-        """The kept per-partition metrics, when they were measured for the current rules and target."""
-        return self.metrics().kept()
+    def metrics(self) -> VersionMetrics:
+        """The final gate's metrics of the target, kept for each stored version of a load date."""
+        return VersionMetrics(self.versions, self.name(TARGET_METRICS), TXN_COLUMNS, self.rules_for("dm.transactions"))
 
     def final_check(self, d: dt.date) -> list:
-        """Gate the whole target from per-partition metrics.
+        """Gate the whole target from the metrics of its parts.
 
-        Counts, sums, minima and maxima of the partitions combine into the
-        target's own, so only the partitions a move rewrote are measured
-        again (in the move); the first check of a target measures all of it.
+        Only the dates that moves rewrote since the last check are measured.
         """
         target = self.spark.table(self.target_table).select(*TXN_COLUMNS)
-        rules = self._final_rules()
-        if not rules:
-            return self.gate("final_check", target, "dm.transactions", d)
-        return self.gate("final_check", target, "dm.transactions", d, report=self.metrics().report())
+        report = self.metrics().report() if self.rules_for("dm.transactions") else None
+        return self.gate("final_check", target, "dm.transactions", d, report=report)
 
     # ---------------------------------------------------------------- bulk
     def backfill(self, through: dt.date, keep_reports: bool = False) -> DataFrame:
@@ -337,37 +279,34 @@ class TransactionsMart(DailyMart):
         fail there, the one-pass result would no longer match, so the
         backfill refuses and the dates must be loaded one by one.
 
+        The preload, staging and increment tables hold every date afterwards.
         With ``keep_reports`` the quarantine table, the reports of all three
-        gates and the stage log are written for every date too, so the mart is
-        left as the daily chain leaves it but for the last date's staging and
-        increment tables.
+        gates and the stage log are written for every date too.
         """
         through = _as_date(through)
         feed = self.feed.where(F.col("load_date") <= F.lit(through))
-        self.reset()
-        # The feed is staged once, into a work table bucketed on the key: the
-        # gates and the change history read it without a further exchange.
-        work, changes_table = self.name(BACKFILL_WORK), self.name(BACKFILL_CHANGES)
-        write_table(stage_rows(feed.where(F.col(KEY).isNotNull())), work, self.keyed)
-        every = self.spark.table(work).select(*TXN_COLUMNS)
+        # The target stays until its successor is complete.  Its records go
+        # first: should the process end before the last step, all dates load again.
+        self.reset(keep=["dm.transactions"])
+        write_table(feed, self.preload_table, Layout(partition_by=("load_date",)))
+        # The feed is staged once, into a table bucketed on the key: the gates
+        # and the change history read it without a further exchange.
+        write_table(stage_rows(feed.where(F.col(KEY).isNotNull())), self.stg_table, self.keyed)
+        every = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
         failing = self._failing_dates(every, "stg.transactions")
         staged = every.where(~F.col("load_date").isin(failing)) if failing else every
         # Rows stay in their bucket's partition, so neither write below shuffles.
-        write_table(history_of_changes(staged), changes_table, replace(self.keyed, prepartitioned=True))
-        changed = self.spark.table(changes_table)
+        write_table(history_of_changes(staged), self.inc_table, replace(self.keyed, prepartitioned=True))
+        changed = self.spark.table(self.inc_table)
         stopped = self._failing_dates(changed, "inc.transactions")
         if stopped:
-            drop_table(self.spark, work)
-            drop_table(self.spark, changes_table)
             raise GateFailed("stage_check_inc", min(stopped), [])
         last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
-        write_table(last, self.target_table, replace(self.target_layout, prepartitioned=True))
+        VersionedTable(self.spark, self.target_table, "load_date", replace(self.keyed, prepartitioned=True)).replace(last)
         if keep_reports:
             self._record_backfill(feed, every, changed, through)
-        drop_table(self.spark, work)
-        drop_table(self.spark, changes_table)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
-        return self.spark.table(self.target_table).select(*TXN_COLUMNS)
+        return self.target()
 
     def _record_backfill(self, feed: DataFrame, staged: DataFrame, changed: DataFrame, through: dt.date) -> None:
         """Quarantine, gate reports and stage log of every date of a backfill."""
@@ -380,7 +319,7 @@ class TransactionsMart(DailyMart):
             by_date = {r["load_date"]: r.asDict() for r in found}
             return {d: {n: by_date.get(d, {}).get(n, 0) for n in what} for d in dates}
 
-        n_staged = counts(self.spark.table(self.name(BACKFILL_WORK)), staged=F.count(F.lit(1)))
+        n_staged = counts(self.spark.table(self.stg_table), staged=F.count(F.lit(1)))
         n_bad = counts(self.spark.table(self.quarantine_table), quarantined=F.count(F.lit(1)))
         n_changed = counts(changed, inserted=F.count_if(F.col("op") == "I"), updated=F.count_if(F.col("op") == "U"))
         calc_stg = {d: {"rows": n_staged[d]["staged"], **n_staged[d], **n_bad[d]} for d in dates}
@@ -389,7 +328,7 @@ class TransactionsMart(DailyMart):
         def by_date(table: str, rows: DataFrame) -> tuple:
             return table, rows, quality.evaluate(rows, self.rules_for(table), by=["load_date"])
 
-        rules, target = self._final_rules(), changed.select(*TXN_COLUMNS, UNTIL)
+        rules, target = self.rules_for("dm.transactions"), changed.select(*TXN_COLUMNS, UNTIL)
         final = by_date("dm.transactions", target)
         if rules:
             final = (*final[:2], report_after_each_date(target, rules, "load_date", UNTIL, through))
@@ -413,7 +352,8 @@ def history_of_changes(staged: DataFrame) -> DataFrame:
     """Staged rows that change their transaction: the first, and any that differ from the previous.
 
     ``op`` is ``I`` for a transaction's first staged row and ``U`` afterwards;
-    ``changed_again`` is the date of the transaction's next change, if any.
+    ``target_load_date`` and ``changed_again`` are the dates of the transaction's
+    change before and after, if any.
     """
     from pyspark.sql import Window
 
@@ -426,7 +366,8 @@ def history_of_changes(staged: DataFrame) -> DataFrame:
         "op",
         F.when(first, F.lit("I")).when(null_safe_differs(prev), F.lit("U")),
     )
-    return marked.where(F.col("op").isNotNull()).withColumn(UNTIL, F.lead("load_date").over(w))
+    changed = marked.where(F.col("op").isNotNull())
+    return changed.withColumn(PREVIOUS, F.lag("load_date").over(w)).withColumn(UNTIL, F.lead("load_date").over(w))
 
 
 # ---------------------------------------------------------------------------

@@ -1,13 +1,15 @@
 """What a load must never lose: earlier sources, stopped dates, second files, and replaced tables."""
 
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martforge.operators import quality
-from martforge.operators.tables import drop_table
+from martforge.operators.tables import drop_table, table_location, write_table
 from martforge.operators.versioned import VersionedTable
+from martforge.plans.mart_jobs import load_all
 from martforge.plans.stages import LoadOptions, sql_to_table
 from martforge.plans.transactions import TransactionsMart
 from martforge.sources import templates
@@ -57,6 +59,62 @@ def test_second_file_of_a_date_is_applied_once(spark):
     assert set(amounts(mart(spark, [line(1, day(1), "1.00")], "ls4"))) == {1, 2}
 
 
+@pytest.mark.parametrize("step", ["_create", "_mark", "stored", "show"])
+def test_target_survives_the_end_of_the_process(spark, monkeypatch, step):
+    rows = [line(1, day(1), "1.00"), line(2, day(1), "2.00"), line(1, day(2), "3.00"), line(3, day(3), "4.00")]
+    m = mart(spark, rows, f"ls5{step.strip('_')}")
+    m.reset()
+
+    def die_in(work):
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, step, lambda *_: exec("raise KeyboardInterrupt"))
+            try:
+                work()
+            except KeyboardInterrupt:
+                pass
+
+    die_in(lambda: m.run([day(1)]))
+    m.run([day(1)])
+    assert amounts(m) == {1: Decimal("1.00"), 2: Decimal("2.00")}
+    die_in(lambda: m.run([day(2)]))
+    assert set(amounts(m)) == {1, 2}
+    m.run([day(2)])
+    assert amounts(m) == {1: Decimal("3.00"), 2: Decimal("2.00")}
+    die_in(lambda: m.backfill(day(3)))
+    assert {1: Decimal("3.00"), 2: Decimal("2.00")}.items() <= amounts(m).items()
+    load_all(m)
+    assert amounts(m) == {1: Decimal("3.00"), 2: Decimal("2.00"), 3: Decimal("4.00")}
+
+
+def test_files_of_a_killed_first_write_do_not_block_the_next(spark):
+    m = mart(spark, [line(1, day(1), "1.00")], "ls6")
+    m.reset()
+    for table in (m.preload_table, m.stg_table, m.inc_table):
+        write_table(spark.range(1), table)
+        folder = table_location(spark, table).removeprefix("file:")
+        drop_table(spark, table)
+        os.makedirs(folder)
+        open(f"{folder}/part-0.parquet", "w").close()
+    assert all(o.ok for o in m.run(m.load_dates()))
+    assert amounts(m) == {1: Decimal("1.00")}
+
+
+def test_whole_load_keeps_the_tables_of_every_date(spark):
+    rows = [line(1, day(1), "1.00"), line(1, day(2), "1.00"), line(2, day(2), "2.00"), line(None, day(2), "9.00"), line(1, day(3), "3.00")]
+    m = mart(spark, rows, "ls7")
+    m.reset()
+    load_all(m)
+
+    def held(table):
+        return sorted((r["load_date"].day, r["transaction_id"] or 0) for r in spark.table(table).collect())
+
+    assert held(m.preload_table) == [(1, 1), (2, 0), (2, 1), (2, 2), (3, 1)]
+    assert held(m.stg_table) == [(1, 1), (2, 1), (2, 2), (3, 1)]
+    assert held(m.inc_table) == [(1, 1), (2, 2), (3, 1)]
+    m.run_stage("stage_MTP", day(3))  # a single stage still finds its date
+    assert amounts(m) == {1: Decimal("3.00"), 2: Decimal("2.00")}
+
+
 @pytest.mark.parametrize("flag", ["do_truncate_table", "do_drop_table"])
 def test_replaced_table_survives_its_own_query(spark, flag):
     drop_table(spark, "kept_rows")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.operators import quality
 from martforge.operators.versions import TXN_COLUMNS
@@ -140,21 +141,15 @@ def test_critical_gate_failure_keeps_target(spark, feed, rules):
     assert {r["rule_id"] for r in report} == {1, 2, 99}  # every rule is reported
 
 
-def test_restart_finishes_from_the_work_table(spark, feed, rules):
+def test_restart_makes_a_stopped_move_again(spark, feed, rules):
     full = TransactionsMart(spark, feed, rules, prefix="tm5", source_id="t5", buckets=4)
     full.run(full.load_dates())
     m = TransactionsMart(spark, feed, rules, prefix="tm6", source_id="t6", buckets=4)
     m.run([day(1), day(2)])
     m.run_day(day(3), stop_before="stage_MTP")
-    from pyspark.sql import functions as F
-
-    from martforge.operators import tables
-
-    tag = f"{m.log_key}|{day(3).isoformat()}"
-    assert m.prepare_move(day(3), tag)
-    work = tables.work_table_name(m.target_table)
-    # Stop after only the new date's partition was swapped in.
-    tables.replace_partitions(spark.table(work).where(F.col("load_date") == F.lit(day(3))), m.target_table)
+    before = _rows(spark.table(m.target_table))
+    m.write_move(day(3))  # stops before the new content is shown
+    assert _rows(spark.table(m.target_table)) == before
     m.run(m.load_dates())
     assert _rows(spark.table(m.target_table)) == _rows(spark.table(full.target_table))
 
@@ -233,8 +228,6 @@ def test_one_pass_customers_load_leaves_the_daily_reports(spark):
 
 
 def test_history_gate_from_kept_metrics_equals_a_full_scan(spark):
-    from martforge.operators import tables
-
     def row(cid, d, name, age):
         return (cid, day(d), name, age, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
 
@@ -254,27 +247,22 @@ def test_history_gate_from_kept_metrics_equals_a_full_scan(spark):
     hist = spark.table(m.hist_table).select(*HISTORY_COLUMNS)
     rules_ = m.rules_for("hist.customers")
     full = sorted(tuple(r) for r in quality.evaluate(hist, rules_).collect())
-    kept = m.history_metrics().kept()
-    # One metrics row per partition: the open versions and each closing day.
-    assert kept is not None and kept.count() == len({r["valid_to"] for r in hist.collect()})
+    kept = m.history_metrics().metrics()
+    # One metrics row for the open versions and one for each closing day.
+    assert kept.count() == len({r["valid_to"] for r in hist.collect()})
     assert sorted(tuple(r) for r in m.gate_report(day(3), "final_check").collect()) == full
-    # Day 2's gate, from metrics updated by the partition-local move, equals a scan of that day's history.
+    # Day 2's gate, from metrics of what that day rewrote, equals a scan of that day's history.
     hist2 = rebuild_history(extract.where(f"extract_date <= DATE'{day(2)}'"))
     assert sorted(tuple(r) for r in m.gate_report(day(2), "final_check").collect()) == sorted(
         tuple(r) for r in quality.evaluate(hist2, rules_).collect()
     )
-    # A whole rewrite of the history (as the one-pass rebuild job does) makes the kept metrics stale.
-    tables.write_table(hist.where("customer_id <> 3"), m.hist_table + "_copy")
-    tables.write_table(spark.table(m.hist_table + "_copy"), m.hist_table,
-                       tables.Layout(partition_by=("valid_to",)))
-    assert m.history_metrics().kept() is None
-
+    # A whole rewrite of the history is measured anew.
+    m.versions.replace(hist.where("customer_id <> 3"))
+    rest = spark.table(m.hist_table).select(*HISTORY_COLUMNS)
+    assert sorted(map(tuple, m.history_metrics().report().collect())) == sorted(map(tuple, quality.evaluate(rest, rules_).collect()))
 
-def test_history_day_rewrites_only_open_and_closing_partitions(spark):
-    import os
-
-    from martforge.operators import tables
 
+def test_history_day_rewrites_only_open_and_closing_versions(spark):
     def row(cid, d, name):
         return (cid, day(d), name, 30, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
 
@@ -288,19 +276,19 @@ def test_history_day_rewrites_only_open_and_closing_partitions(spark):
     extract = spark.createDataFrame(rows, EXTRACT_SCHEMA)
     m = CustomersMart(spark, extract, None, prefix="cm3", source_id="c3", buckets=4)
     m.run([day(1), day(2), day(3)])
-    assert tables.partition_columns(spark, m.hist_table) == ["valid_to"]
-    root = tables.table_location(spark, m.hist_table).replace("file:", "")
 
     def files():
-        return {p: sorted(os.listdir(os.path.join(root, p))) for p in os.listdir(root) if p.startswith("valid_to=")}
+        found = {}
+        for valid_to, path in m.versions.rows().select("valid_to", F.input_file_name()).distinct().collect():
+            found.setdefault(valid_to, set()).add(path)
+        return found
 
     before = files()
     m.run_day(day(4))
     after = files()
-    # Closed partitions of earlier days keep their files; day 4 closes customer 1's version.
-    assert after["valid_to=2026-09-02"] == before["valid_to=2026-09-02"]
-    assert after["valid_to=2026-09-03"] == before["valid_to=2026-09-03"]
-    assert "valid_to=2026-09-04" in after and "valid_to=2026-09-04" not in before
+    # Versions closed on earlier days keep their files; day 4 closes customer 1's version.
+    assert after[day(2)] == before[day(2)] and after[day(3)] == before[day(3)]
+    assert day(4) in after and day(4) not in before
     expected = sorted(tuple(r) for r in rebuild_history(extract).collect())
     hist = lambda: sorted(tuple(r) for r in spark.table(m.hist_table).select(*HISTORY_COLUMNS).collect())
     assert hist() == expected
@@ -309,34 +297,48 @@ def test_history_day_rewrites_only_open_and_closing_partitions(spark):
     m.stage_hist(day(4))
     assert hist() == expected
 
-    # A stop after the work table was written: the next run finishes from it.
+    # A stop before the new content is shown: the next run makes it again.
     n = CustomersMart(spark, extract, None, prefix="cm4", source_id="c4", buckets=4)
     n.run([day(1), day(2), day(3)])
     n.run_day(day(4), stop_before="stage_hist")
-    assert n.prepare_hist(day(4), f"{n.log_key}|{day(4).isoformat()}")
+    n.versions.write(n.history().limit(1), [None, day(4)])
     n.run_day(day(4))
     assert sorted(tuple(r) for r in spark.table(n.hist_table).select(*HISTORY_COLUMNS).collect()) == expected
-    assert not tables.table_exists(spark, tables.work_table_name(n.hist_table))
 
 
-def test_move_rewrites_only_touched_partitions(spark, feed, rules):
-    import os
+def test_corrected_rerun_replaces_the_versions_of_its_date(spark):
+    def row(cid, d, name):
+        return (cid, day(d), name, 30, None, "Ulm", "RETAIL", "ACTIVE", Decimal("1.00"), ts(d))
+
+    # Made-up extracts; day 2 is delivered again with other names.
+    def load(second):
+        extract = spark.createDataFrame([row(1, 1, "A"), row(2, 1, "B"), *second], EXTRACT_SCHEMA)
+        return CustomersMart(spark, extract, None, prefix="cm7", source_id="c7", buckets=4), extract
+
+    m, _ = load([row(1, 2, "A2"), row(2, 2, "B2"), row(3, 2, "C")])
+    m.run(m.load_dates())
+    corrected, extract = load([row(1, 2, "A3"), row(2, 2, "B"), row(3, 2, "C3")])
+    assert corrected.run_day(day(2), force=True).ok
+    got = sorted(map(tuple, corrected.history().collect()))
+    assert got == sorted(map(tuple, rebuild_history(extract).collect()))
 
-    from martforge.operators import tables
 
+def test_move_rewrites_only_touched_dates(spark, feed, rules):
     m = TransactionsMart(spark, feed, rules, prefix="tm7", source_id="t7", buckets=4)
     m.run([day(1), day(2)])
-    root = tables.table_location(spark, m.target_table).replace("file:", "")
 
     def files():
-        return {p: sorted(os.listdir(os.path.join(root, p))) for p in os.listdir(root) if p.startswith("load_date=")}
+        found = {}
+        for load_date, path in m.versions.rows().select("load_date", F.input_file_name()).distinct().collect():
+            found.setdefault(load_date, set()).add(path)
+        return found
 
     before = files()
-    # Day 3 changes transaction 1 (its row sits in day 2's partition) and adds transaction 4.
+    # Day 3 changes transaction 1 (its row is in day 2's files) and adds transaction 4.
     m.run_day(day(3))
     after = files()
-    assert after["load_date=2026-09-01"] == before["load_date=2026-09-01"]  # untouched: same files
-    assert "load_date=2026-09-03" in after
+    assert after[day(1)] == before[day(1)] and not after[day(2)] & before[day(2)]
+    assert day(3) in after
     moved = {r["transaction_id"]: r["load_date"] for r in spark.table(m.target_table).collect()}
     assert moved == {1: day(3), 2: day(1), 3: day(2), 4: day(3)}
 
@@ -351,8 +353,8 @@ def test_final_gate_from_kept_metrics_equals_a_full_scan(spark, feed, rules):
     target = spark.table(m.target_table).select(*TXN_COLUMNS)
     rules_ = m.rules_for("dm.transactions")
     full = sorted(tuple(r) for r in quality.evaluate(target, rules_).collect())
-    kept = m.kept_metrics()
-    assert kept is not None and kept.count() == len({r["load_date"] for r in target.collect()})
+    kept = m.metrics().metrics()
+    assert kept.count() == len({r["load_date"] for r in target.collect()})
     assert sorted(tuple(r) for r in quality.report_of_parts(kept, target.schema, rules_).collect()) == full
     gated = m.gate_report(day(4), "final_check").collect()
     assert sorted(tuple(r) for r in gated) == full
@@ -374,9 +376,9 @@ def test_history_in_another_layout_is_converted_once(spark):
     tables.write_table(hist, m.hist_table + "_old")
     tables.write_table(spark.table(m.hist_table + "_old"), m.hist_table,
                        tables.Layout(bucket_by=("customer_id",), num_buckets=4))
-    assert tables.partition_columns(spark, m.hist_table) == []
+    assert tables.table_type(spark, m.hist_table) == "MANAGED"
     m.run_day(day(2))
-    assert tables.partition_columns(spark, m.hist_table) == ["valid_to"]
+    assert m.versions.parts() == {"", "2026-09-02"}
     got = sorted(tuple(r) for r in spark.table(m.hist_table).select(*HISTORY_COLUMNS).collect())
     assert got == sorted(tuple(r) for r in rebuild_history(extract).collect())
 
