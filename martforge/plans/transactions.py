@@ -45,7 +45,7 @@ from martforge.operators.tables import (
     write_table,
 )
 from martforge.operators.versioned import VersionedTable, Written
-from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key
+from martforge.operators.versions import DELIVERY_COLUMNS, TXN_COLUMNS, latest_per_key_in_place
 from martforge.plans.daily import DailyMart, report_after_each_date
 from martforge.plans.stages import GateFailed, VersionMetrics, _as_date
 
@@ -62,15 +62,17 @@ UNTIL = "changed_again"
 PREVIOUS = "target_load_date"
 
 
-def stage_rows(lines: DataFrame) -> DataFrame:
+def stage_rows(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """One cleaned, latest row per transaction and load date from delivered lines.
 
     Latest by ``(ingested_at, source_file, line_no)``; exact repeats are one
     line.  ``txn_type`` and ``currency`` are trimmed and upper-cased; every
-    other column is copied unchanged.
+    other column is copied unchanged.  The lines are shuffled once, to the
+    bucket of their key, and stay there.
     """
-    latest = latest_per_key(
-        lines,
+    keyed = lines.where(F.col(KEY).isNotNull())
+    latest = latest_per_key_in_place(
+        keyed.repartition(buckets, KEY) if buckets else keyed.repartition(KEY),
         [KEY, "load_date"],
         ["ingested_at", "source_file", "line_no"],
         [c for c in VALUE_COLUMNS if c != "load_date"],
@@ -182,8 +184,8 @@ class TransactionsMart(DailyMart):
         else:
             write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
         s_obs = Observation("staged")
-        staged = stage_rows(lines.where(F.col(KEY).isNotNull())).observe(s_obs, F.count(F.lit(1)).alias("n"))
-        write_table(staged, self.stg_table, self.keyed)
+        staged = stage_rows(lines, self.buckets).observe(s_obs, F.count(F.lit(1)).alias("n"))
+        write_table(staged, self.stg_table, replace(self.keyed, prepartitioned=True))
         n = observed(s_obs, "n", lambda: self.spark.table(self.stg_table).count())
         q = observed(
             q_obs, "n",
@@ -291,7 +293,7 @@ class TransactionsMart(DailyMart):
         write_table(feed, self.preload_table, Layout(partition_by=("load_date",)))
         # The feed is staged once, into a table bucketed on the key: the gates
         # and the change history read it without a further exchange.
-        write_table(stage_rows(feed.where(F.col(KEY).isNotNull())), self.stg_table, self.keyed)
+        write_table(stage_rows(feed, self.buckets), self.stg_table, replace(self.keyed, prepartitioned=True))
         every = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
         failing = self._failing_dates(every, "stg.transactions")
         staged = every.where(~F.col("load_date").isin(failing)) if failing else every

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.operators import asof, graph, joins
-from martforge.operators.versions import latest_per_key, latest_unique_per_key
+from martforge.operators.versions import latest_per_key, latest_per_key_in_place, latest_unique_per_key
 
 
 def test_latest_per_key_brute_force(spark):
@@ -225,3 +226,26 @@ pipeline:
         "stage_calc_stg": {"params": {"query": "SELECT 1", "table_schema": "s", "table_name": "t"}}}}}
     with pytest.raises(ValueError):
         spec.run_spec(spark, dup)
+
+
+def test_latest_in_place_equals_the_aggregate(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice([1, 2, 3, None]), rnd.choice([0, 1, None]), rnd.choice([None, 0.0, float("nan"), 2.0])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "k int, a int, v double")
+    want = latest_per_key(df, ["k"], ["a"], ["a", "v"]).collect()
+    got = latest_per_key_in_place(df.repartition("k"), ["k"], ["a"], ["a", "v"]).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want)) and len(got) == 3
+
+
+def test_transactions_are_staged_with_one_shuffle(spark):
+    from martforge.plans.transactions import stage_rows
+
+    lines = spark.createDataFrame(
+        [], "transaction_id bigint, account_id bigint, customer_id bigint, merchant_id bigint, counterparty_account_id bigint, "
+        "txn_ts timestamp_ntz, txn_type string, amount decimal(18,2), currency string, fee double, status string, channel string, "
+        "description string, load_date date, source_file string, line_no int, ingested_at timestamp_ntz")
+    lines = lines.unionByName(lines.sparkSession.range(5).selectExpr(
+        *[f"CAST({'id' if f.name == 'transaction_id' else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in lines.schema])
+        .withColumn("load_date", F.current_date()))
+    plan = stage_rows(lines, 4)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
