@@ -255,30 +255,40 @@ def check_report(df: DataFrame, rule: quality.Rule, check: str | None = None) ->
     return rep
 
 
+def _as_text(column: T.StructField) -> Column:
+    """A value as text, different for every two values that differ."""
+    c, kind = F.col(f"`{column.name}`"), column.dataType
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0).cast(kind)  # minus zero equals zero
+    elif isinstance(kind, T.TimestampType):
+        c = F.unix_micros(c)  # local times repeat when clocks go back
+    elif isinstance(kind, T.BinaryType):
+        c = F.hex(c)
+    elif isinstance(kind, (T.ArrayType, T.StructType)):
+        c = F.when(c.isNotNull(), F.to_json(F.struct(c), {"ignoreNullFields": "false"}))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """NULLs, non-NULL values, exact distinct values and NaNs of every column, in one scan."""
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            F.count(c).alias(f"{f.name}__values"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("long")).alias(f"{f.name}__nan"),
-        ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"{f.name}__nulls").cast("long").alias("null_count"),
-            F.col(f"{f.name}__values").cast("long").alias("non_null_count"),
-            F.col(f"{f.name}__distinct").cast("long").alias("distinct_count"),
-            F.col(f"{f.name}__nan").cast("long").alias("nan_count"),
-        )
-        for f in df.schema.fields
-    ]
-    return one.select(F.inline(F.array(*rows)))
+    """NULLs, non-NULL values, exact distinct values and NaNs of every column, in one scan.
+
+    Values are counted as pairs of column and text.  Such a row holds one value,
+    so a task keeps far less than with a distinct count of each column, whose
+    rows hold all columns.
+    """
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    pairs = [F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("value")) for f in df.schema.fields]
+    counted = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A table without rows still has a line for each column.
+    none = df.sparkSession.createDataFrame([(f.name, None, 0) for f in df.schema.fields], counted.schema)
+    n, missing = F.col("n"), F.col("value").isNull()
+    is_nan = F.col("column_name").isin(floats) & F.col("value").eqNullSafe("NaN")
+    return counted.unionByName(none).groupBy("column_name").agg(
+        F.sum(F.when(missing, n).otherwise(0)).alias("null_count"),
+        F.sum(F.when(missing, 0).otherwise(n)).alias("non_null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.when(is_nan, n).otherwise(0)).alias("nan_count"),
+    )
 
 
 def learned_range_rules(

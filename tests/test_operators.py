@@ -249,3 +249,15 @@ def test_transactions_are_staged_with_one_shuffle(spark):
         .withColumn("load_date", F.current_date()))
     plan = stage_rows(lines, 4)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
+
+
+def test_column_profile_counts_values_not_rows(spark):
+    from martforge.plans.audits import column_profile
+
+    rows = [(1, "a", 0.0), (1, "A", -0.0), (None, "NaN", float("nan")), (2, None, float("nan")), (3, "a", None)]
+    df = spark.createDataFrame(rows, "i int, s string, d double")
+    profile = column_profile(df)
+    assert {tuple(r) for r in profile.collect()} == {("i", 1, 4, 3, 0), ("s", 1, 4, 3, 0), ("d", 1, 4, 2, 2)}
+    assert {tuple(r) for r in column_profile(df.limit(0)).collect()} == {(c, 0, 0, 0, 0) for c in "isd"}
+    # One row for each column's distinct count would hold every column.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
