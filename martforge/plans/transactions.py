@@ -127,6 +127,8 @@ class TransactionsMart(DailyMart):
         self.buckets = buckets or default_buckets(spark)
         self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
         self.versions = VersionedTable(spark, self.target_table, "load_date", self.keyed)
+        # The same table, for rows that are read bucket by bucket and stay in their bucket.
+        self.in_place = VersionedTable(spark, self.target_table, "load_date", replace(self.keyed, prepartitioned=True))
 
     # ---------------------------------------------------------------- tables
     @property
@@ -207,9 +209,11 @@ class TransactionsMart(DailyMart):
             # bucket-by-bucket semi join, one row per date fetched); the
             # increment then reads whole rows of just the dates that hold
             # a staged transaction.
-            probe = target.select(KEY, "load_date").join(staged.select(KEY), KEY, "left_semi")
+            # The date's keys are hashed, so the target is never sorted.
+            keys = staged.select(KEY).hint("shuffle_hash")
+            probe = target.select(KEY, "load_date").join(keys, KEY, "left_semi")
             touched = [r[0] for r in probe.select("load_date").distinct().collect()]
-            target = self.versions.rows_of(touched) if touched else None
+            target = self.versions.rows_of(touched).join(keys, KEY, "left_semi") if touched else None
         obs = Observation("increment")
         # Each update carries the load date of its target row, so the move
         # finds the dates it rewrites without scanning the target.
@@ -243,7 +247,7 @@ class TransactionsMart(DailyMart):
         inc = self.spark.table(self.inc_table).where(F.col("load_date") == F.lit(d))
         rows = inc.select(*TXN_COLUMNS)
         if not self.versions.exists():
-            return self.versions.write(rows)
+            return self.in_place.write(rows)
         self.versions.adopt()
         # Dates holding the current row of an updated transaction, read off the
         # increment (one row per date is fetched), plus the new date.
@@ -251,8 +255,8 @@ class TransactionsMart(DailyMart):
         affected = {*touched, d}
         # Only the affected dates are read; the anti join pairs buckets of two
         # tables bucketed alike, with no exchange.
-        kept = self.versions.rows_of(affected).join(inc.select(KEY), KEY, "left_anti").select(*TXN_COLUMNS)
-        return self.versions.write(kept.unionByName(rows), affected)
+        kept = self.versions.rows_of(affected).join(inc.select(KEY).hint("shuffle_hash"), KEY, "left_anti")
+        return self.in_place.write(kept.select(*TXN_COLUMNS).unionByName(rows), affected)
 
     # ---------------------------------------------------------------- final gate
     def metrics(self) -> VersionMetrics:
@@ -290,7 +294,8 @@ class TransactionsMart(DailyMart):
         # The target stays until its successor is complete.  Its records go
         # first: should the process end before the last step, all dates load again.
         self.reset(keep=["dm.transactions"])
-        write_table(feed, self.preload_table, Layout(partition_by=("load_date",)))
+        # Lines are landed by the tasks that read them; only staging deals them out.
+        write_table(feed, self.preload_table, Layout(partition_by=("load_date",), prepartitioned=True))
         # The feed is staged once, into a table bucketed on the key: the gates
         # and the change history read it without a further exchange.
         write_table(stage_rows(feed, self.buckets), self.stg_table, replace(self.keyed, prepartitioned=True))
@@ -304,7 +309,7 @@ class TransactionsMart(DailyMart):
         if stopped:
             raise GateFailed("stage_check_inc", min(stopped), [])
         last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
-        VersionedTable(self.spark, self.target_table, "load_date", replace(self.keyed, prepartitioned=True)).replace(last)
+        self.in_place.replace(last)
         if keep_reports:
             self._record_backfill(feed, every, changed, through)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")

@@ -400,3 +400,21 @@ def test_specifications_load_every_mart(spark, data_dir):
     want = customers.rebuild_history(read_table(spark, folder, "customer_extract")).where("valid_to IS NULL").select(columns)
     got = spark.table("spec_dm.customers").select(columns)
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_landing_every_date_does_not_shuffle_the_lines(spark, feed, rules, monkeypatch):
+    from martforge.operators import tables
+
+    landed, deal = [], tables.distribute
+
+    def watch(df, layout):
+        out = deal(df, layout)
+        if layout.partition_by == ("load_date",):
+            landed.append(out is df)
+        return out
+
+    monkeypatch.setattr(tables, "distribute", watch)
+    m = TransactionsMart(spark, feed, rules, prefix="landed")
+    m.backfill(m.load_dates()[-1])
+    assert landed == [True]
+    assert spark.table(m.preload_table).count() == feed.count()
