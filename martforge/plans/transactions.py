@@ -29,6 +29,7 @@ new date, not the whole history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -294,14 +295,7 @@ class TransactionsMart(DailyMart):
         # The target stays until its successor is complete.  Its records go
         # first: should the process end before the last step, all dates load again.
         self.reset(keep=["dm.transactions"])
-        # Lines are landed by the tasks that read them; only staging deals them out.
-        write_table(feed, self.preload_table, Layout(partition_by=("load_date",), prepartitioned=True))
-        # The feed is staged once, into a table bucketed on the key: the gates
-        # and the change history read it without a further exchange.
-        write_table(stage_rows(feed, self.buckets), self.stg_table, replace(self.keyed, prepartitioned=True))
-        every = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
-        failing = self._failing_dates(every, "stg.transactions")
-        staged = every.where(~F.col("load_date").isin(failing)) if failing else every
+        every, staged = self._stage_together(feed)
         # Rows stay in their bucket's partition, so neither write below shuffles.
         write_table(history_of_changes(staged), self.inc_table, replace(self.keyed, prepartitioned=True))
         changed = self.spark.table(self.inc_table)
@@ -311,15 +305,74 @@ class TransactionsMart(DailyMart):
         last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
         self.in_place.replace(last)
         if keep_reports:
-            self._record_backfill(feed, every, changed, through)
+            dates = [r[0] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
+            self._record_together(dates, feed, every, changed, through)
         self.log.record(self.log_key, through, "backfill", "SUCCESS")
         return self.target()
 
-    def _record_backfill(self, feed: DataFrame, staged: DataFrame, changed: DataFrame, through: dt.date) -> None:
-        """Quarantine, gate reports and stage log of every date of a backfill."""
+    def catch_up(self, dates: Iterable[dt.date]) -> None:
+        """Load missed dates together into the filled target, as the daily chain would one by one.
+
+        Each stage runs once for all of them, and the gates, reports and stage
+        log cover every date.  A transaction's target row counts as its version
+        before these dates, so only rows that differ from it are changes.  The
+        dates are loaded one by one where some are not later than all loaded
+        ones, or where a critical rule fails on a date's increment.
+        """
+        dates = sorted(_as_date(d) for d in dates)
+        recorded = {*map(str, self.finished_by_date()), *map(str, self.stopped_by_date())}
+        self.versions.adopt()
+        if not dates or not self.versions.exists() or str(dates[0]) <= max(self.versions.parts() | recorded, default=""):
+            self.run(dates)
+            return
+        # From here on the staging tables no longer hold the date loaded last.
+        self.log.record(self.log_key, dates[-1], "stage_preload", "STARTED")
+        feed, before = self.feed.where(F.col("load_date").isin(dates)), self.target()
+        every, staged = self._stage_together(feed)
+        known = before.join(staged.select(KEY).hint("shuffle_hash"), KEY, "left_semi").select(*TXN_COLUMNS)
+        changes_since = history_of_changes(staged.unionByName(known).repartition(self.buckets, KEY))
+        write_table(changes_since.where(F.col("load_date").isin(dates)), self.inc_table, replace(self.keyed, prepartitioned=True))
+        changed = self.spark.table(self.inc_table)
+        if self._failing_dates(changed, "inc.transactions"):
+            self.run(dates)
+            return
+        # The first change of each transaction that the target held; the others are among these dates.
+        replaced = changed.where(F.col(PREVIOUS) < F.lit(dates[0]))
+        touched = {r[0] for r in replaced.select(PREVIOUS).distinct().collect()}
+        kept = self.versions.rows_of(touched).join(replaced.select(KEY).hint("shuffle_hash"), KEY, "left_anti")
+        last = changed.where(F.col(UNTIL).isNull()).select(*TXN_COLUMNS)
+        self.in_place.replace(kept.select(*TXN_COLUMNS).unionByName(last), touched | set(dates))
+        ended = before.join(replaced.select(KEY, F.col("load_date").alias(UNTIL)), KEY, "left")
+        self._record_together(dates, feed, every, changed, dates[-1], ended.select(*TXN_COLUMNS, UNTIL))
+
+    def _stage_together(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Land and stage lines of any number of dates; returns the staged rows, and those of dates that pass the gate."""
+        # Lines are landed by the tasks that read them; only staging deals them out.
+        write_table(lines, self.preload_table, Layout(partition_by=("load_date",), prepartitioned=True))
+        # The lines are staged once, into a table bucketed on the key: the gates
+        # and the change history read it without a further exchange.
+        write_table(stage_rows(lines, self.buckets), self.stg_table, replace(self.keyed, prepartitioned=True))
+        every = self.spark.table(self.stg_table).select(*TXN_COLUMNS)
+        failing = self._failing_dates(every, "stg.transactions")
+        return every, every.where(~F.col("load_date").isin(failing)) if failing else every
+
+    def _set_aside(self, feed: DataFrame, dates: list[dt.date]) -> None:
+        """Quarantine the dates' lines without a key, in place of what was kept for these dates."""
         bad = feed.where(F.col(KEY).isNull()).dropDuplicates(["source_file", "line_no", "load_date"])
-        write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
-        dates = [r[0] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
+        if not table_exists(self.spark, self.quarantine_table):
+            write_table(bad, self.quarantine_table, Layout(partition_by=("load_date",)))
+            return
+        held = ", ".join(f"PARTITION (load_date = DATE '{d}')" for d in dates if d is not None)
+        self.spark.sql(f"ALTER TABLE {self.quarantine_table} DROP IF EXISTS {held}")
+        replace_partitions(bad, self.quarantine_table)
+
+    def _record_together(self, dates: list[dt.date], feed: DataFrame, staged: DataFrame, changed: DataFrame,
+                         through: dt.date, before: DataFrame | None = None) -> None:
+        """Quarantine, gate reports and stage log of dates that were loaded together.
+
+        ``before`` holds the rows that the target had, each with the date of its change, if any.
+        """
+        self._set_aside(feed, dates)
 
         def counts(rows: DataFrame, **what) -> dict:
             found = rows.groupBy("load_date").agg(*[c.alias(n) for n, c in what.items()]).collect()
@@ -336,6 +389,7 @@ class TransactionsMart(DailyMart):
             return table, rows, quality.evaluate(rows, self.rules_for(table), by=["load_date"])
 
         rules, target = self.rules_for("dm.transactions"), changed.select(*TXN_COLUMNS, UNTIL)
+        target = target if before is None else target.unionByName(before)
         final = by_date("dm.transactions", target)
         if rules:
             final = (*final[:2], report_after_each_date(target, rules, "load_date", UNTIL, through))

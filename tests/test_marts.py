@@ -117,6 +117,32 @@ def test_one_pass_load_leaves_what_the_daily_chain_leaves(spark, feed, rules):
         assert a == b
 
 
+def test_missed_dates_load_together_as_one_by_one(spark, feed, rules, monkeypatch):
+    extra = {
+        "stg.transactions": [quality.numeric("amount", max=29, critical=True, rule_id=98)],  # stops the second date
+        "dm.transactions": [quality.numeric("amount", min=11, max=15, rule_id=96)],  # extremes come and go
+    }
+    chain = TransactionsMart(spark, feed, rules, prefix="cu1", source_id="c", buckets=4, extra_rules=extra)
+    chain.run(chain.load_dates())
+    late = TransactionsMart(spark, feed, rules, prefix="cu2", source_id="c", buckets=4, extra_rules=extra)
+    late.run([day(1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(TransactionsMart, "run_day", None)  # no date runs through the chain alone
+        late.catch_up([day(2), day(3), day(4)])
+
+    def left(m):
+        reports = spark.table(m.reports).select("load_date", "gate", *quality.REPORT_COLUMNS).collect()
+        log = spark.table(m.log.table).where("status <> 'STARTED'").select("load_date", "stage", "status", "rows_written", "counts")
+        bad = spark.table(m.quarantine_table).select("load_date", "source_file", "line_no").collect()
+        return [sorted(map(repr, map(tuple, rows))) for rows in (reports, log.collect(), bad)] + [_rows(spark.table(m.target_table))]
+
+    assert late.stopped_by_date() == {day(2): "stage_check_stg"}
+    for a, b in zip(left(chain), left(late)):
+        assert a == b
+    late.catch_up([day(2), day(3), day(4)])
+    assert _rows(spark.table(late.target_table)) == _rows(spark.table(chain.target_table))
+
+
 def test_rerun_of_a_finished_day_changes_nothing(spark, feed, rules):
     m = TransactionsMart(spark, feed, rules, prefix="tm3", source_id="t3", buckets=4)
     m.run(m.load_dates())
