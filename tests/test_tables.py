@@ -163,3 +163,18 @@ def test_sql_to_table_keeps_old_table_when_the_query_fails(spark):
     grow = LoadOptions(query="SELECT id + 10 AS id FROM t_stg.s2t UNION ALL SELECT id FROM t_stg.s2t",
                        table_schema="t_stg", table_name="s2t")
     assert sql_to_table(spark, grow).count() == 10
+
+
+def test_tables_are_packed_with_zstandard_unless_told_otherwise(spark):
+    from martforge.operators.versioned import VersionedTable
+
+    df = spark.range(100).selectExpr("id", "id % 2 AS p")
+    tables.write_table(df, "tt.packed")
+    VersionedTable(spark, "tt.packed_versions").replace(df)
+    tables.write_table(df, "tt.plain", tables.Layout(options={"compression": "none"}))
+
+    def names(table):
+        return [f.rsplit("/", 1)[1] for f in spark.table(table).inputFiles()]
+
+    assert all(".zstd." in n for n in names("tt.packed") + names("tt.packed_versions"))
+    assert not any(".zstd." in n for n in names("tt.plain"))
