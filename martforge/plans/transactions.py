@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from martforge.functions import code
 from martforge.operators import changes, quality
 from martforge.operators.tables import (
+    BUCKETS_CONF,
     Layout,
     default_buckets,
     replace_partitions,
@@ -61,6 +62,8 @@ TARGET_METRICS = "ops.transactions_target_metrics"
 UNTIL = "changed_again"
 # Increment column: load date of the target row an update replaces (NULL for inserts).
 PREVIOUS = "target_load_date"
+# A task sorts the lines of one bucket in memory; with more of them it would spill.
+LINES_PER_BUCKET = 1_000_000
 
 
 def stage_rows(lines: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -125,11 +128,17 @@ class TransactionsMart(DailyMart):
     ):
         super().__init__(spark, rules, **kw)
         self.feed = feed.select(*FEED_COLUMNS)
-        self.buckets = buckets or default_buckets(spark)
-        self.keyed = Layout(bucket_by=(KEY,), num_buckets=self.buckets)
-        self.versions = VersionedTable(spark, self.target_table, "load_date", self.keyed)
+        self.fixed_buckets = bool(buckets or spark.conf.get(BUCKETS_CONF, None))
+        stored = None if self.fixed_buckets else VersionedTable(spark, self.target_table).buckets()
+        self._deal_into(buckets or stored or default_buckets(spark))
+
+    def _deal_into(self, buckets: int) -> None:
+        """Let staging, increment and target tables written from now on have so many buckets."""
+        self.buckets = buckets
+        self.keyed = Layout(bucket_by=(KEY,), num_buckets=buckets)
+        self.versions = VersionedTable(self.spark, self.target_table, "load_date", self.keyed)
         # The same table, for rows that are read bucket by bucket and stay in their bucket.
-        self.in_place = VersionedTable(spark, self.target_table, "load_date", replace(self.keyed, prepartitioned=True))
+        self.in_place = VersionedTable(self.spark, self.target_table, "load_date", replace(self.keyed, prepartitioned=True))
 
     # ---------------------------------------------------------------- tables
     @property
@@ -295,7 +304,7 @@ class TransactionsMart(DailyMart):
         # The target stays until its successor is complete.  Its records go
         # first: should the process end before the last step, all dates load again.
         self.reset(keep=["dm.transactions"])
-        every, staged = self._stage_together(feed)
+        every, staged = self._stage_together(feed, anew=True)
         # Rows stay in their bucket's partition, so neither write below shuffles.
         write_table(history_of_changes(staged), self.inc_table, replace(self.keyed, prepartitioned=True))
         changed = self.spark.table(self.inc_table)
@@ -345,10 +354,19 @@ class TransactionsMart(DailyMart):
         ended = before.join(replaced.select(KEY, F.col("load_date").alias(UNTIL)), KEY, "left")
         self._record_together(dates, feed, every, changed, dates[-1], ended.select(*TXN_COLUMNS, UNTIL))
 
-    def _stage_together(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Land and stage lines of any number of dates; returns the staged rows, and those of dates that pass the gate."""
+    def _stage_together(self, lines: DataFrame, anew: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Land and stage lines of any number of dates; returns the staged rows, and those of dates that pass the gate.
+
+        For a target built ``anew`` the number of lines sets the number of
+        buckets, unless one was asked for.
+        """
         # Lines are landed by the tasks that read them; only staging deals them out.
-        write_table(lines, self.preload_table, Layout(partition_by=("load_date",), prepartitioned=True))
+        landed = Observation("landed")
+        write_table(lines.observe(landed, F.count(F.lit(1)).alias("n")), self.preload_table,
+                    Layout(partition_by=("load_date",), prepartitioned=True))
+        if anew and not self.fixed_buckets:
+            n = observed(landed, "n", lambda: self.spark.table(self.preload_table).count())
+            self._deal_into(max(default_buckets(self.spark), -(-n // LINES_PER_BUCKET)))
         # The lines are staged once, into a table bucketed on the key: the gates
         # and the change history read it without a further exchange.
         write_table(stage_rows(lines, self.buckets), self.stg_table, replace(self.keyed, prepartitioned=True))

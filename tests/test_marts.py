@@ -444,3 +444,19 @@ def test_landing_every_date_does_not_shuffle_the_lines(spark, feed, rules, monke
     m.backfill(m.load_dates()[-1])
     assert landed == [True]
     assert spark.table(m.preload_table).count() == feed.count()
+
+
+def test_buckets_grow_with_the_lines_of_a_bulk_load(spark, feed, rules, monkeypatch):
+    monkeypatch.setattr("martforge.plans.transactions.LINES_PER_BUCKET", 1)
+    m = TransactionsMart(spark, feed, rules, prefix="grow", source_id="g")
+    m.backfill(day(3))
+    lines = feed.where(F.col("load_date") <= F.lit(day(3))).count()
+    assert lines > 8 and m.versions.buckets() == lines
+    # Later dates are loaded into the same buckets, whatever mart object loads them.
+    later = TransactionsMart(spark, feed, rules, prefix="grow", source_id="g")
+    assert later.buckets == lines
+    assert later.run_day(day(4)).ok and later.versions.buckets() == lines
+    fixed = TransactionsMart(spark, feed, rules, prefix="grow2", source_id="g", buckets=4)
+    fixed.backfill(day(4))
+    assert fixed.versions.buckets() == 4
+    assert _rows(later.target()) == _rows(fixed.target())
